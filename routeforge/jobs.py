@@ -309,3 +309,142 @@ def check_constraints(spark, root):
 
 def validate_canonical(spark, root, fail_on_warn: bool = False):
     return v.verdict(v.issues(_canon(spark, root)), fail_on_warn)
+
+
+# --- serving queries and analytics ----------------------------------------------
+
+def _serving(spark, root) -> Serving:
+    return Serving(_net(spark, root))
+
+
+def search_route_prefix(spark, root, k: int = 50):
+    from routeforge.plans.queries import search_route_prefix as f
+
+    s = _serving(spark, root)
+    return f(s, s.net.feed.raw("search_requests"), k)
+
+
+def find_routes(spark, root, route_short_name: str = "88X"):
+    from routeforge.plans.queries import find_routes as f
+
+    return f(_serving(spark, root), route_short_name)
+
+
+def list_route_stops(spark, root, route_short_name: str = "88X", operator_code: str | None = None):
+    from routeforge.plans.queries import list_route_stops as f
+
+    return f(_serving(spark, root), route_short_name, operator_code)
+
+
+def list_route_fares(spark, root, route_short_name: str = "88X", operator_code: str | None = None):
+    from routeforge.plans.queries import list_route_fares as f
+
+    return f(_serving(spark, root), route_short_name, operator_code)
+
+
+def enrich_violations(spark, root):
+    return v.enrich_violations(_net(spark, root))
+
+
+def sample_violations(spark, root, n: int = 100):
+    return v.sample_violations(_net(spark, root), n)
+
+
+def network_summary_by_operator(spark, root):
+    from routeforge.plans.queries import network_summary_by_operator as f
+
+    return f(_serving(spark, root))
+
+
+def daily_departures_per_pattern(spark, root):
+    from routeforge.plans.queries import daily_departures_per_pattern as f
+
+    return f(_serving(spark, root))
+
+
+def stop_interchange_ranking(spark, root, k: int = 100):
+    from routeforge.plans.queries import stop_interchange_ranking as f
+
+    return f(_serving(spark, root), k)
+
+
+def fare_quotes_by_route_day(spark, root):
+    from routeforge.plans.queries import fare_quotes_by_route_day as f
+
+    s = _serving(spark, root)
+    return f(s, s.net.feed.raw("journey_requests"))
+
+
+def approx_distinct_journey_pairs(spark, root):
+    from routeforge.plans.approx import approx_distinct_journey_pairs as f
+
+    return f(Feed(spark, root).raw("journey_requests"))
+
+
+def approx_fare_quantiles(spark, root):
+    from routeforge.plans.approx import approx_fare_quantiles as f
+
+    s = _serving(spark, root)
+    return f(s, s.net.feed.raw("journey_requests"))
+
+
+def approx_top_requested_routes(spark, root, min_share: float = 0.01):
+    from routeforge.plans.approx import top_requested_routes as f
+
+    return f(Feed(spark, root).raw("journey_requests"), min_share)
+
+
+def served_stops(s: Serving) -> DataFrame:
+    """Pattern stops with a place, on patterns of served routes."""
+    pats = s.net.route_patterns("quarantine").select("pattern_id", "route_id").join(
+        s.routes().select("route_id"), "route_id"
+    )
+    return s.net.pattern_stops(only_routed=False).where(F.col("place_id").isNotNull()).join(pats, "pattern_id")
+
+
+def min_boardings_from_place(spark, root, origin: int | None = None, max_boardings: int = 4):
+    from routeforge.operators.graph import least_boardings
+    from routeforge.plans.queries import stop_interchange_ranking as rank
+
+    s = _serving(spark, root)
+    if origin is None:
+        top = rank(s, 1).select("place_id").collect()
+        if not top:
+            return spark.createDataFrame([], "place_id bigint, boardings int")
+        origin = top[0]["place_id"]
+    return least_boardings(served_stops(s), origin, max_boardings)
+
+
+def stop_network_components(spark, root):
+    from pyspark.sql import Window as W
+
+    from routeforge.operators.graph import connected_components
+
+    s = _serving(spark, root)
+    stops = s.net.pattern_stops(only_routed=False).select("pattern_id", "seq", "place_id")
+    nxt = F.lead("place_id").over(W.partitionBy("pattern_id").orderBy("seq"))
+    nseq = F.lead("seq").over(W.partitionBy("pattern_id").orderBy("seq"))
+    edges = stops.select("place_id", nxt.alias("b"), "seq", nseq.alias("nseq")).where(
+        F.col("place_id").isNotNull() & F.col("b").isNotNull() & (F.col("nseq") == F.col("seq") + 1)
+    ).select(F.col("place_id").alias("a"), "b")
+    nodes = s.places().select(F.col("place_id").alias("node"))
+    cc = connected_components(nodes, edges)
+    return cc.select(F.col("node").alias("place_id"), F.col("component").alias("component_id"), "size")
+
+
+def stop_zone_clusters(spark, root, k: int = 8):
+    from routeforge.plans.models import stop_zone_clusters as f
+
+    return f(_serving(spark, root), k)
+
+
+def fare_price_model(spark, root):
+    from routeforge.plans.models import fare_price_model as f
+
+    return f(_serving(spark, root))
+
+
+def request_demand_forecast(spark, root):
+    from routeforge.plans.models import request_demand_forecast as f
+
+    return f(Feed(spark, root).raw("journey_requests"))

@@ -301,3 +301,30 @@ def verdict(issue_rows: DataFrame, fail_on_warn: bool = False) -> DataFrame:
         F.bool_and("passed").alias("passed"),
     ).select(F.lit("overall").alias("source"), "errors", "warnings", "passed")
     return per.unionByName(overall)
+
+
+def enrich_violations(net: Network, hint_columns: tuple[str, ...] = ("source", "source_file", "source_row")) -> DataFrame:
+    """Repeated route and place keys with the first source record of each id."""
+    maps = net.source_maps().where(F.col("kind").isin("route", "place"))
+    hint = F.struct(*[F.col(c) for c in hint_columns])
+    g = maps.groupBy("kind", "id", "key").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.min_by(hint, F.struct("source_file", "source_row")).alias("h"),
+    ).where(F.col("entries") > 1)
+    names = {"source": "_src_source", "source_file": "_src_file", "source_row": "_src_row"}
+    return g.select(
+        "kind", "id", "key", F.col("entries").cast("bigint"),
+        *[F.col(f"h.{c}").alias(names.get(c, f"_src_{c}")) for c in hint_columns],
+    )
+
+
+def sample_violations(net: Network, n: int = 100) -> DataFrame:
+    """The first ``n`` rows holding a repeated route key or place key, as JSON samples."""
+    parts = []
+    for table, df, key in (("routes", net.routes_raw, "route_key"), ("places", net.places_raw, "place_key")):
+        rows = df.select(F.col(key).alias("key"), "source_file", "source_row")
+        dup = q.duplicate_keys(rows, ["key"]).select("key")
+        offending = rows.join(dup, "key", "left_semi")
+        s = q.sample_rows(offending, ["key", "source_file", "source_row"], n, ["key", "source_file", "source_row"])
+        parts.append(s.select(F.lit(table).alias("table"), "rank", "sample"))
+    return parts[0].unionByName(parts[1])

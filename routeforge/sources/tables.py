@@ -26,9 +26,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def dedupe_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One row per record: rows equal in the lineage columns are copies."""
-    return df.dropDuplicates(keys or LINEAGE)
+def dedupe_records(df: DataFrame) -> DataFrame:
+    """One row per record.
+
+    Rows equal in the lineage columns are whole copies of one record, so a
+    plain ``distinct`` (a hash aggregate with map-side combine) gives the
+    same rows as de-duplicating on the lineage key, without the sort-based
+    ``first`` aggregation that string columns would otherwise need.
+    """
+    return df.distinct()
 
 
 class Feed:
