@@ -448,3 +448,44 @@ def request_demand_forecast(spark, root):
     from routeforge.plans.models import request_demand_forecast as f
 
     return f(Feed(spark, root).raw("journey_requests"))
+
+
+# --- feed files ------------------------------------------------------------------
+
+def ingest_feed_files(spark, root, snapshot: str | None = None):
+    from routeforge.sources import feed_files as ff
+
+    return ff.file_report(ff.snapshot_files(Feed(spark, root).raw("feed_files"), snapshot))
+
+
+def ingest_xml_records(spark, root, snapshot: str | None = None):
+    from routeforge.sources import feed_files as ff
+
+    return ff.xml_field_rows(ff.snapshot_files(Feed(spark, root).raw("feed_files"), snapshot))
+
+
+def build_file_manifest(spark, root, snapshot: str | None = None):
+    from routeforge.sources import feed_files as ff
+
+    return ff.manifest(ff.snapshot_files(Feed(spark, root).raw("feed_files"), snapshot))
+
+
+def verify_file_manifest(spark, root, old: str | None = None, new: str | None = None):
+    from routeforge.sources import feed_files as ff
+
+    files = Feed(spark, root).raw("feed_files")
+    old_m = ff.manifest(ff.snapshot_files(files, old, pick="min"))
+    return ff.verify(old_m, ff.snapshot_files(files, new, pick="max"))
+
+
+PROFILED = [
+    "operator_records", "route_records", "stop_records", "route_stop_records", "fare_records",
+    "calendar_records", "trip_records", "frequency_records", "feed_files", "journey_requests", "search_requests",
+]
+
+
+def profile_tables(spark, root):
+    from routeforge.operators.integrity import profile_tables as f
+
+    feed = Feed(spark, root)
+    return f({t: feed.raw(t) for t in PROFILED})
