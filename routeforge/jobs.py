@@ -489,3 +489,29 @@ def profile_tables(spark, root):
 
     feed = Feed(spark, root)
     return f({t: feed.raw(t) for t in PROFILED})
+
+
+# --- streaming ---------------------------------------------------------------------
+
+def stream_fare_quotes(spark, root):
+    from routeforge.streaming.jobs import stream_fare_quotes as f
+
+    return f(spark, root)
+
+
+def stream_request_volume(spark, root):
+    from routeforge.streaming.jobs import stream_request_volume as f
+
+    return f(spark, root)
+
+
+def stream_search_requests(spark, root):
+    from routeforge.streaming.jobs import stream_search_requests as f
+
+    return f(spark, root)
+
+
+def stream_ingest_feed_files(spark, root):
+    from routeforge.streaming.jobs import stream_ingest_feed_files as f
+
+    return f(spark, root)

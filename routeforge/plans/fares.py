@@ -170,7 +170,7 @@ def expand_fare_segments(segments: DataFrame) -> DataFrame:
     return e.select("route_id", "fare_product_id", "origin_seq", "destination_seq", "amount_cents")
 
 
-def quote_requests(requests: DataFrame, net: Network, fares: Fares) -> DataFrame:
+def quote_requests(requests: DataFrame, net: Network, fares: Fares, dedupe: bool = True) -> DataFrame:
     """Fare quote of each journey request (request_id once) from the fare segments.
 
     The route is the mode's route with the same zero-stripped id (least
@@ -178,7 +178,7 @@ def quote_requests(requests: DataFrame, net: Network, fares: Fares) -> DataFrame
     of the segment of that route, product and origin containing the
     destination. Any missing piece gives a NULL amount.
     """
-    req = requests.dropDuplicates(["request_id"]).select(
+    req = (requests.dropDuplicates(["request_id"]) if dedupe else requests).select(
         "request_id", canonical_mode("mode").alias("mode"),
         norm_route_id("route_id").alias("route_id_norm"),
         F.col("origin_seq").cast("bigint").alias("origin_seq"),

@@ -82,58 +82,70 @@ def _xml_helpers():
     def field_batches(batches):
         for pdf in batches:
             out = []
-            for path, tag, content in zip(pdf["path"], pdf["record_tag"], pdf["content"]):
+            for key, path, tag, content in zip(pdf["_k"], pdf["path"], pdf["record_tag"], pdf["content"]):
                 try:
                     recs = list(records(bytes(content), tag))
                 except ET.ParseError:
                     continue
                 for no, fields in recs:
                     for f, v in fields.items():
-                        out.append((path, tag, no, f, v))
-            yield pd.DataFrame(out, columns=["path", "record_tag", "record_no", "field", "value"])
+                        out.append((key, path, tag, no, f, v))
+            yield pd.DataFrame(out, columns=["_k", "path", "record_tag", "record_no", "field", "value"])
 
     def count_batches(batches):
         for pdf in batches:
             out = []
-            for path, tag, content in zip(pdf["path"], pdf["record_tag"], pdf["content"]):
+            for key, tag, content in zip(pdf["_k"], pdf["record_tag"], pdf["content"]):
                 try:
-                    out.append((path, sum(1 for _ in records(bytes(content), tag)), "ok"))
+                    out.append((key, sum(1 for _ in records(bytes(content), tag)), "ok"))
                 except ET.ParseError:
-                    out.append((path, None, "error"))
-            yield pd.DataFrame(out, columns=["path", "records", "status"])
+                    out.append((key, None, "error"))
+            yield pd.DataFrame(out, columns=["_k", "records", "status"])
 
     return field_batches, count_batches
 
 
 def _spread(df: DataFrame) -> DataFrame:
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, "path")
+    return df.repartition(n, "_k")
 
 
-def xml_field_rows(files: DataFrame) -> DataFrame:
-    """One row per record and child tag of the recognised XML files."""
-    xml = classify(files).where(F.col("kind").isin("mode_xml", "company_code_xml")).select("path", "record_tag", "content")
+def _keyed(files: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Classified files with ``_k``, one text key over the identifying columns."""
+    return classify(files).withColumn("_k", F.concat_ws("\u0001", *[F.col(k) for k in keys]))
+
+
+def xml_field_rows(files: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
+    """One row per record and child tag of the recognised XML files; extra
+    identifying columns in ``keys`` (such as a snapshot) are carried along."""
+    c = _keyed(files, keys)
+    xml = c.where(F.col("kind").isin("mode_xml", "company_code_xml")).select("_k", "path", "record_tag", "content")
     field_batches, _ = _xml_helpers()
-    return _spread(xml).mapInPandas(
-        field_batches, "path string, record_tag string, record_no bigint, field string, value string"
+    rows = _spread(xml).mapInPandas(
+        field_batches, "_k string, path string, record_tag string, record_no bigint, field string, value string"
     )
+    extra = [k for k in keys if k != "path"]
+    if extra:
+        rows = rows.join(c.select("_k", *extra), "_k")
+    return rows.select(*extra, "path", "record_tag", "record_no", "field", "value")
 
 
-def file_report(files: DataFrame) -> DataFrame:
+def file_report(files: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
     """Per file: name, kind, mode, records and status (ok, ignored or error)."""
-    c = classify(files)
-    xml = c.where(F.col("kind").isin("mode_xml", "company_code_xml")).select("path", "record_tag", "content")
+    c = _keyed(files, keys)
+    xml = c.where(F.col("kind").isin("mode_xml", "company_code_xml")).select("_k", "record_tag", "content")
     _, count_batches = _xml_helpers()
-    xml_counts = _spread(xml).mapInPandas(count_batches, "path string, records bigint, status string")
+    xml_counts = _spread(xml).mapInPandas(count_batches, "_k string, records bigint, status string")
     text = c.where(F.col("kind").isin("freshness_csv", "gtfs_txt")).select(
-        "path", csv_data_lines(F.col("content")).alias("records"), F.lit("ok").alias("status")
+        "_k", csv_data_lines(F.col("content")).alias("records"), F.lit("ok").alias("status")
     )
     other = c.where(F.col("kind").isin("ignored", "error")).select(
-        "path", F.lit(None).cast("bigint").alias("records"), F.col("kind").alias("status")
+        "_k", F.lit(None).cast("bigint").alias("records"), F.col("kind").alias("status")
     )
     parsed = xml_counts.unionByName(text).unionByName(other)
-    meta = c.select("path", "name", "kind", "mode")
-    return meta.join(parsed, "path").select("path", "name", "kind", "mode", "records", "status")
+    extra = [k for k in keys if k != "path"]
+    meta = c.select("_k", *extra, "path", "name", "kind", "mode")
+    return meta.join(parsed, "_k").select(*extra, "path", "name", "kind", "mode", "records", "status")
 
 
 def content_type(path: Column) -> Column:
