@@ -515,3 +515,44 @@ def stream_ingest_feed_files(spark, root):
     from routeforge.streaming.jobs import stream_ingest_feed_files as f
 
     return f(spark, root)
+
+
+# --- bundles -----------------------------------------------------------------------
+
+def commit_bundle(spark, root, headway_mode: str = "partial"):
+    from routeforge.plans.bundle import commit_bundle as f
+    from routeforge.session import scratch_path
+
+    counts = f(_net(spark, root), scratch_path(spark, "commit_bundle"), headway_mode)
+    return spark.createDataFrame(list(counts.items()), "table string, rows bigint")
+
+
+def build_serving_bundle(spark, root):
+    from routeforge.plans.bundle import build_serving
+    from routeforge.session import scratch_path
+
+    return build_serving(_net(spark, root), scratch_path(spark, "serving_bundle")).select("table", "rows")
+
+
+def publish_bundle(spark, root, version: str = "2026-03-02", fail_on_warn: bool = False):
+    from routeforge.plans.bundle import build_serving, commit_bundle as commit, publish
+    from routeforge.session import scratch_path
+
+    net = _net(spark, root)
+    verdict = v.verdict(v.issues(v.Canonical(net)), fail_on_warn)
+    base = scratch_path(spark, "publish_bundle")
+    overall = verdict.where(F.col("source") == "overall").collect()[0]
+    if overall["errors"] > 0 or (fail_on_warn and overall["warnings"] > 0):
+        from routeforge.plans.bundle import VerdictFailed
+
+        raise VerdictFailed("publish_bundle: validation verdict failed; nothing published")
+    commit(net, f"{base}/.staging-{version}/canonical")
+    build_serving(net, f"{base}/.staging-{version}/serving")
+    return publish(spark, verdict, f"{base}/.staging-{version}", f"{base}/published", version, fail_on_warn)
+
+
+def run_snapshot_build(spark, root, version: str = "2026-03-02"):
+    from routeforge.plans.bundle import run_snapshot_build as f
+    from routeforge.session import scratch_path
+
+    return f(spark, root, scratch_path(spark, "snapshot_build"), version)
