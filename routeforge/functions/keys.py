@@ -21,15 +21,18 @@ def canonical_mode(c) -> Column:
 
 
 def file_name(c) -> Column:
-    """Last path segment of a file path."""
-    return F.regexp_extract(col_(c), r"([^/\\]*)$", 1)
+    """Last path segment of a file path (``/`` or ``\\`` separated)."""
+    return F.substring_index(F.substring_index(col_(c), "/", -1), "\\", -1)
 
 
 def mode_from_file(c) -> Column:
     """Mode of a per-mode feed file: the text after the first underscore of
-    the file stem, lower-cased (``ROUTE_PTRAM.xml`` gives ``peak_tram``)."""
-    stem = F.regexp_replace(file_name(c), r"\.[^.]*$", "")
-    rest = F.regexp_extract(stem, r"^[^_]*_(.*)$", 1)
+    the file stem, lower-cased (``ROUTE_PTRAM.xml`` gives ``peak_tram``).
+    Plain string functions, no regular expressions: this runs on every record."""
+    name = file_name(c)
+    ext = F.substring_index(name, ".", -1)
+    stem = F.when(name.contains("."), F.substring(name, F.lit(1), F.length(name) - F.length(ext) - 1)).otherwise(name)
+    rest = F.substring(stem, F.instr(stem, "_") + 1, F.lit(1 << 20))
     return F.when(stem.contains("_"), canonical_mode(rest))
 
 

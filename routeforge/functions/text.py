@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 # Unicode white space as Python's str.isspace() sees it: Java's Unicode \s
 # plus the four ASCII information separators U+001C..U+001F.
 WS_CLASS = r"[\s\x1c-\x1f]"
-_STRIP_RE = r"(?U)^" + WS_CLASS + r"+|" + WS_CLASS + r"+\z"
 _RUNS_RE = r"(?U)" + WS_CLASS + r"+"
 
 # The CJK Unified Ideographs block used for segmentation.
@@ -29,9 +28,17 @@ def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Every character Python's str.isspace() accepts (29 code points), built by rule.
+WHITE_SPACE = "".join(chr(cp) for cp in range(0x3100) if chr(cp).isspace())
+
+
 def strip_ws(c) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col_(c), _STRIP_RE, "")
+    """Remove leading and trailing Unicode white space.
+
+    ``btrim`` with an explicit character set is a plain scan of both ends,
+    much cheaper per row than a regular expression.
+    """
+    return F.btrim(col_(c), F.lit(WHITE_SPACE))
 
 
 def clean(c) -> Column:

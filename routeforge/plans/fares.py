@@ -12,6 +12,7 @@ from routeforge.functions.text import strip_ws
 from routeforge.operators.ids import assign_dense_ids
 from routeforge.operators.ranges import compress_ranges, expand_ranges, lookup_in_ranges
 from routeforge.plans.network import SOURCE, Network
+from routeforge.session import materialize
 from routeforge.sources.staging import staged
 
 
@@ -85,7 +86,7 @@ class Fares:
 
     def __init__(self, net: Network, strict: bool = False):
         self.net = net
-        self.rows = build_fare_tables(net, strict)
+        self.rows = materialize(build_fare_tables(net, strict))
         self._ids = None
 
     @property

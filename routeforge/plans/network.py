@@ -14,6 +14,7 @@ from routeforge.functions.geo import add_wgs84
 from routeforge.functions.keys import mode_from_file, mode_key, operator_key
 from routeforge.functions.text import clean, strip_ws
 from routeforge.operators.ids import assign_dense_ids
+from routeforge.session import materialize
 from routeforge.sources.tables import Feed
 
 SOURCE = "routes_fares_xml"
@@ -222,14 +223,26 @@ class Network:
         self.feed = feed
         self._ids = None
         self._patterns = None
+        self._routes = None
+        self._places = None
         self.operators = normalize_operators(feed)
-        self.routes_raw = normalize_routes(feed)
-        self.places_raw = normalize_places(feed)
+
+    @property
+    def routes_raw(self) -> DataFrame:
+        if self._routes is None:
+            self._routes = materialize(normalize_routes(self.feed))
+        return self._routes
+
+    @property
+    def places_raw(self) -> DataFrame:
+        if self._places is None:
+            self._places = materialize(normalize_places(self.feed))
+        return self._places
 
     @property
     def patterns_raw(self) -> DataFrame:
         if self._patterns is None:
-            self._patterns = derive_patterns(self.feed, self.routes_raw)
+            self._patterns = materialize(derive_patterns(self.feed, self.routes_raw))
         return self._patterns
 
     @property

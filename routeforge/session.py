@@ -31,3 +31,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one job's outputs."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/routeforge/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediates that several parts of one job read (the typed
+    network and the matched fares), so that their parsing and joins run once;
+    a reliable checkpoint survives the loss of the executors that made it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
