@@ -117,8 +117,16 @@ def search(
     idf = F.when(idf > 0, idf).otherwise(F.lit(1e-6))
     norm = F.lit(1.2) * (F.lit(0.25) + F.lit(0.75) * F.col("doc_len") / F.lit(float(avg_len) if avg_len else 1.0))
     contrib = idf * F.col("f") * 2.2 / (F.col("f") + norm)
-    agg = per.groupBy("request_id", "doc_id").agg(
-        F.count_distinct("term_no").alias("_hit"), (-F.sum(contrib)).alias("score")
+    # Sum the per-term contributions in query-term order, so the score does
+    # not depend on the order rows reach the aggregate (bounded by the
+    # request's term count).
+    terms = per.groupBy("request_id", "doc_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("term_no"), contrib.alias("c")))).alias("_cs")
+    )
+    agg = terms.select(
+        "request_id", "doc_id",
+        F.size(F.array_distinct(F.transform("_cs", lambda x: x["term_no"]))).alias("_hit"),
+        (-F.aggregate("_cs", F.lit(0.0), lambda acc, x: acc + x["c"])).alias("score"),
     )
     matched = agg.join(need, "request_id").where(F.col("_hit") == F.col("_terms"))
     kinds = requests.select("request_id", F.col("kind").alias("_qkind"))
