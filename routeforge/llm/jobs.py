@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from routeforge.llm import bpe, licenses, linerules, tokenstore
+from routeforge.llm import bpe, contextmix, decontaminate, jaccard, licenses, linequality, linerules, tokenstore
 from routeforge.session import scratch_path
 from routeforge.sources.tables import read_table
 
@@ -29,3 +30,31 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
 def clean_lines(spark: SparkSession, root: str) -> DataFrame:
     """Judge all documents by line rules; returns the counts that the rules use and the verdict."""
     return linerules.apply_line_rules(read_table(spark, root, "documents"), with_text=False)
+
+
+def held_out(column: str, parts: int) -> Column:
+    """Whether a row is kept from training: a share of the ids picked by their checksum."""
+    return F.coalesce(F.crc32(F.col(column).cast("string")) % parts == 2, F.lit(False))
+
+
+def classify_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents by a field fitted on three quarters of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    labels = read_table(spark, root, "labels").where(~held_out("doc_id", 4))
+    field = linequality.train_quality(docs, labels)
+    return linequality.score_quality(docs, field, keep=("doc_id", held_out("doc_id", 4).alias("held_out")))
+
+
+def score_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents by a language model learned from six sevenths of them."""
+    return contextmix.score_texts(read_table(spark, root, "documents"), ~held_out("doc_id", 7), scratch_path(spark, "language-model"))
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """List the benchmark items that documents hold, edited copies included."""
+    return decontaminate.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def group_similar(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents that share three quarters of their five-word runs."""
+    return jaccard.group_similar(read_table(spark, root, "documents"), scratch_path(spark, "similar"))
