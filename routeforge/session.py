@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,20 +12,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     The folder must be visible to every executor; jobs that cut lineage or
-    write intermediate tables put them under it. The session setting is
-    read, never invented: a session without it is a configuration error.
+    write intermediate tables put them under it. Only a local session, whose
+    tasks run on this machine, gets a folder of its own when the setting is
+    missing; on a cluster that is a configuration error.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if current is None:
-        if not configured:
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
             )
+        configured = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
-        current = sc.getCheckpointDir()
-    return configured or current
+    return configured
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
