@@ -131,12 +131,14 @@ class WordCache:
         self._library.no_padding()
         if self._library.encode(" \n a \t ", add_special_tokens=False).ids != self._library.encode("a", add_special_tokens=False).ids:
             raise ValueError(f"{path} keeps white space")
+        self._lowers = self._library.encode("Ab", add_special_tokens=False).ids == self._library.encode("ab", add_special_tokens=False).ids
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         known = self._known
         if len(known) > self._size:
             known.clear()
-        words = [text.split() for text in texts]
+        # one entry serves both cases; texts that may hold a special token are left alone, as its case counts
+        words = [(text.lower() if self._lowers and b"<" not in text else text).split() for text in texts]
         new = list(set().union(*words).difference(known))
         for word, found in zip(new, self._library.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
             known[word] = np.array(found.ids, "<u4").tobytes()
