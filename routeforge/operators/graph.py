@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from routeforge.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every node: (node, component = least node id in it, size).
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
@@ -50,12 +50,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             F.col("a") != F.col("b")
         ).distinct()
 
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         nxt = small_star(large_star(e)).checkpoint()
         changed = nxt.join(e, ["a", "b"], "left_anti").limit(1).count() + e.join(nxt, ["a", "b"], "left_anti").limit(1).count()
         e = nxt
-        if changed == 0:
-            break
     label = both(e).groupBy("u").agg(F.min("v").alias("m")).select(
         F.col("u").alias("node"), F.least("u", "m").alias("component")
     )

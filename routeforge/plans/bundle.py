@@ -235,9 +235,8 @@ def run_snapshot_build(spark: SparkSession, root: str, out: str, version: str, s
                        fail_on_warn: bool = False) -> DataFrame:
     """Run the stages in order, stopping at the first failure.
 
-    Each stage writes under ``out/<layer>/<version>`` and marks completion
-    with a ``_COMPLETE`` file, so a rerun reuses complete stages and never
-    reads partial ones.
+    Stages write to a staging folder under ``out``; only publishing moves
+    their tables to where readers look, so nobody reads a partial build.
     """
     from routeforge.sources import staging
 
@@ -278,5 +277,5 @@ def run_snapshot_build(spark: SparkSession, root: str, out: str, version: str, s
             status.append((name, "ok", None))
         except Exception as ex:  # a stage fails exactly when one of its contracts says so
             failed = True
-            status.append((name, "failed", f"{type(ex).__name__}: {str(ex).splitlines()[0][:300]}"))
+            status.append((name, "failed", f"{type(ex).__name__}: {ex}"))
     return spark.createDataFrame(status, "stage string, status string, failed_reason string")

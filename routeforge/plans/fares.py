@@ -86,9 +86,17 @@ class Fares:
 
     def __init__(self, net: Network, strict: bool = False):
         self.net = net
-        self.rows = materialize(build_fare_tables(net, strict))
+        self.strict = strict
+        self._rows = None
         self._ids = None
 
+    @property
+    def rows(self) -> DataFrame:
+        """Matched fare rows; parsed and joined on first use, since many jobs need none."""
+        if self._rows is None:
+            self._rows = materialize(build_fare_tables(self.net, self.strict))
+        return self._rows
+
     @property
     def ids(self) -> DataFrame:
         """Dense ids of product keys and rule keys: (kind, key, id)."""

@@ -16,12 +16,20 @@ from routeforge.plans.headways import pick_longest_pattern
 from routeforge.plans.queries import request_route
 from routeforge.plans.serving import Serving
 
+# The area for which the HK1980 grid is defined, in degrees.
+GRID_LAT, GRID_LON = (22.0, 22.7), (113.7, 114.6)
+
 
 def stop_zone_clusters(s: Serving, k: int = 8, seed: int = 7) -> DataFrame:
-    """Places grouped into ``k`` zones by k-means on their coordinates."""
-    places = s.places().where(F.col("lat_e7").isNotNull() & F.col("lon_e7").isNotNull()).select(
-        "place_id", (F.col("lat_e7") / 1e7).alias("lat"), (F.col("lon_e7") / 1e7).alias("lon")
-    )
+    """Places grouped into ``k`` zones by k-means on their coordinates.
+
+    A place without coordinates, or with some outside the area of the feed's
+    grid (a grid value of 0 stands for "unknown"), has a null zone.
+    """
+    lat, lon = F.col("lat_e7") / 1e7, F.col("lon_e7") / 1e7
+    known = F.coalesce(lat.between(*GRID_LAT) & lon.between(*GRID_LON), F.lit(False))
+    everywhere = s.places().select("place_id", F.when(known, lat).alias("lat"), F.when(known, lon).alias("lon"))
+    places = everywhere.where("lat is not null")
     feats = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(places)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="zone").fit(feats)
     centers = model.clusterCenters()
@@ -30,7 +38,10 @@ def stop_zone_clusters(s: Serving, k: int = 8, seed: int = 7) -> DataFrame:
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(centers)], "zone int, center_lat double, center_lon double"
     )
     out = model.transform(feats).select("place_id", F.col("zone").cast("int"), "lat", "lon")
-    return out.join(F.broadcast(cdf), "zone").select("place_id", "zone", "lat", "lon", "center_lat", "center_lon")
+    unknown = everywhere.where("lat is null").select("place_id", F.lit(None).cast("int").alias("zone"), "lat", "lon")
+    return out.unionByName(unknown).join(F.broadcast(cdf), "zone", "left").select(
+        "place_id", "zone", "lat", "lon", "center_lat", "center_lon"
+    )
 
 
 def fare_examples(s: Serving) -> DataFrame:
@@ -85,17 +96,22 @@ def hourly_counts(requests: DataFrame) -> DataFrame:
 
 def request_demand_forecast(
     requests: DataFrame, split: str = "2026-03-25 00:00:00", end: str = "2026-04-01 00:00:00",
-    min_requests: int = 24, weeks: int = 3,
+    min_requests: int = 24, weeks: int | None = None,
 ) -> DataFrame:
     """Hourly forecast per route for [split, end) from the hours before split.
 
     The forecast of an hour is the mean count of the same hour of the week
-    over the last ``weeks`` training weeks, hours without requests counting 0.
+    over the last ``weeks`` training weeks (by default all of them), hours
+    without requests counting 0.
     """
     counts = hourly_counts(requests)
     split_ts = F.to_timestamp_ntz(F.lit(split))
     end_ts = F.to_timestamp_ntz(F.lit(end))
     train = counts.where(F.col("hour") < split_ts)
+    # the span of the training hours is two values, whatever the number of rows
+    first = train.agg(F.min("hour")).first()[0]
+    if weeks is None:
+        weeks = train.agg(F.ceil(F.date_diff(split_ts, F.min("hour")) / 7)).first()[0] or 1
     routes = train.groupBy("route").agg(F.sum("n").alias("total")).where(F.col("total") >= min_requests).select("route")
     grid = routes.select(
         "route",
@@ -106,12 +122,12 @@ def request_demand_forecast(
     ).withColumn("past", F.col("hour") - F.make_dt_interval(F.col("w") * 7))
     # The same hour w weeks back may itself fall in the forecast window; only
     # training hours are used.
-    lags = lags.where(F.col("past") < split_ts)
+    lags = lags.where((F.col("past") < split_ts) & (F.col("past") >= F.lit(first)))
     hist = lags.join(
         train.select("route", F.col("hour").alias("past"), "n"), ["route", "past"], "left"
     ).withColumn("n", F.coalesce("n", F.lit(0)))
     return hist.groupBy("route", "hour").agg(F.avg("n").alias("forecast")).select(
-        "route", "hour", F.greatest(F.col("forecast"), F.lit(0.0)).alias("forecast")
+        "route", F.col("hour").cast("timestamp").alias("hour"), F.greatest(F.col("forecast"), F.lit(0.0)).alias("forecast")
     )
 
 

@@ -221,7 +221,7 @@ class Network:
 
     def __init__(self, feed: Feed):
         self.feed = feed
-        self._ids = None
+        self._ids: dict[str, DataFrame] = {}
         self._patterns = None
         self._routes = None
         self._places = None
@@ -245,22 +245,25 @@ class Network:
             self._patterns = materialize(derive_patterns(self.feed, self.routes_raw))
         return self._patterns
 
+    def kind_ids(self, kind: str) -> DataFrame:
+        """Dense ids of one kind's keys: (kind, key, id). Each kind reads its own tables only."""
+        if kind not in self._ids:
+            keys = {
+                "place": lambda: self.places_raw.select(F.col("place_key").alias("key")),
+                "route": lambda: self.routes_raw.select(F.col("route_key").alias("key")),
+                "pattern": lambda: self.patterns_raw.select(F.col("pattern_key").alias("key")),
+            }[kind]()
+            self._ids[kind] = assign_dense_ids(keys.withColumn("kind", F.lit(kind)), "key", "id", by=["kind"])
+        return self._ids[kind]
+
     @property
     def ids(self) -> DataFrame:
         """Dense ids of place, route and pattern keys: (kind, key, id)."""
-        if self._ids is None:
-            keys = (
-                self.places_raw.select(F.lit("place").alias("kind"), F.col("place_key").alias("key"))
-                .unionByName(self.routes_raw.select(F.lit("route").alias("kind"), F.col("route_key").alias("key")))
-                .unionByName(self.patterns_raw.select(F.lit("pattern").alias("kind"), F.col("pattern_key").alias("key")))
-            )
-            self._ids = assign_dense_ids(keys, "key", "id", by=["kind"])
-        return self._ids
+        place, route, pattern = map(self.kind_ids, ("place", "route", "pattern"))
+        return place.unionByName(route).unionByName(pattern)
 
     def id_map(self, kind: str, key_name: str, id_name: str) -> DataFrame:
-        return self.ids.where(F.col("kind") == kind).select(
-            F.col("key").alias(key_name), F.col("id").alias(id_name)
-        )
+        return self.kind_ids(kind).select(F.col("key").alias(key_name), F.col("id").alias(id_name))
 
     # canonical tables -----------------------------------------------------
 

@@ -32,7 +32,7 @@ NOT_NULL = {
     "pattern_stops": ["pattern_id", "seq", "place_id"],
     "fare_products": ["fare_product_id"],
     "fare_rules": ["fare_rule_id"],
-    "fare_amounts": ["fare_rule_id"],
+    "fare_amounts": ["fare_rule_id", "fare_product_id"],
     "service_calendars": ["service_id"],
     "headway_trips": ["trip_id", "upstream_route_id", "service_id"],
     "headway_frequencies": ["upstream_route_id", "service_id", "start_time", "end_time", "headway_secs"],

@@ -35,6 +35,34 @@ def event_time(c: str) -> Column:
     return F.col(c).cast("timestamp")
 
 
+def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """An output folder, or no rows if no batch has written to it yet; any other fault is raised."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def first_arrivals(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """The batch's requests that no earlier batch has handled, each once, whatever their age.
+
+    The ids handled are kept under ``path`` by batch and by the day of
+    ``received_at``, which all copies of a request share, so only the batch's
+    own days are read. A batch replayed after a restart ignores what it wrote
+    itself and so gives the same requests again.
+    """
+    spark = batch.sparkSession
+    day = F.to_date("received_at")
+    once = batch.dropDuplicates(["request_id"]).withColumn("_day", day)
+    days = [r[0] for r in batch.select(day).distinct().collect()]
+    seen = read_output(spark, path, "request_id bigint, batch_id bigint, _day date").where(
+        (F.col("batch_id") < batch_id) & (F.col("_day").isin(days) | F.col("_day").isNull())
+    )
+    fresh = once.join(seen.select("request_id"), "request_id", "left_anti").persist()
+    fresh.select("request_id", "_day").write.mode("overwrite").partitionBy("_day").parquet(f"{path}/batch_id={batch_id}")
+    return fresh.drop("_day")
+
+
 def work_dir(spark: SparkSession, name: str, path: str | None) -> str:
     return path or scratch_path(spark, name)
 

@@ -13,27 +13,28 @@ from routeforge.plans.network import Network
 from routeforge.plans.queries import request_route
 from routeforge.plans.serving import SEARCH_FIELDS, Serving
 from routeforge.sources.tables import Feed
-from routeforge.streaming.common import batch_writer, event_time, run_to_end, table_stream, work_dir
+from routeforge.streaming.common import batch_writer, event_time, first_arrivals, read_output, run_to_end, table_stream, work_dir
 
 
-def stream_fare_quotes(spark: SparkSession, root: str, path: str | None = None, dedupe_delay: str = "1 hour") -> DataFrame:
-    """Quote each journey request once as it arrives (stream-static joins to
-    the fixed fare segments), appending quotes to a Parquet table."""
+def stream_fare_quotes(
+    spark: SparkSession, root: str, path: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Quote each journey request once as it arrives, whatever its age, from the fixed fare segments."""
     base = work_dir(spark, "stream_fare_quotes", path)
     net = Network(Feed(spark, root))
     fares = Fares(net)
-    src = table_stream(spark, f"{root}/journey_requests.parquet")
-    once = src.withColumn("_ev", event_time("received_at")).withWatermark("_ev", dedupe_delay).dropDuplicatesWithinWatermark(
-        ["request_id"]
-    )
-    quotes = quote_requests(once, net, fares, dedupe=False).select(
-        "request_id", "route_id", "fare_product_id", "amount_cents"
-    )
-    run_to_end(
-        quotes.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{base}/checkpoint").option("path", f"{base}/quotes")
-    )
-    return spark.read.parquet(f"{base}/quotes")
+
+    def quote(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_arrivals(batch, batch_id, f"{base}/handled")
+        quote_requests(fresh, net, fares, dedupe=False).select(
+            "request_id", "route_id", "fare_product_id", "amount_cents"
+        ).write.mode("overwrite").parquet(f"{base}/quotes/batch_id={batch_id}")
+        fresh.unpersist()
+
+    src = table_stream(spark, f"{root}/journey_requests.parquet", max_files_per_trigger)
+    run_to_end(src.writeStream.foreachBatch(quote).option("checkpointLocation", f"{base}/checkpoint"))
+    ddl = "request_id bigint, route_id bigint, fare_product_id bigint, amount_cents bigint"
+    return read_output(spark, f"{base}/quotes", ddl).drop("batch_id")
 
 
 def stream_request_volume(
@@ -61,7 +62,7 @@ def stream_request_volume(
         .option("checkpointLocation", f"{base}/checkpoint_late").option("path", f"{base}/late")
     )
     counts = _latest_per_key(spark, f"{base}/on_time", ["route", "window_start"], "route string, window_start timestamp_ntz, on_time bigint, batch_id bigint")
-    late_rows = _read_or_empty(spark, f"{base}/late", src.schema)
+    late_rows = read_output(spark, f"{base}/late", src.schema)
     late_counts = late_rows.groupBy("route", F.date_trunc("hour", "requested_at").alias("window_start")).agg(
         F.count_distinct("request_id").alias("late")
     )
@@ -73,24 +74,17 @@ def stream_request_volume(
     )
 
 
-def _read_or_empty(spark, path, schema):
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def _latest_per_key(spark, path, keys, ddl):
     """The row of the greatest batch per key from an update-mode batch log."""
-    rows = _read_or_empty(spark, path, ddl)
+    rows = read_output(spark, path, ddl)
     cols = [c for c in rows.columns if c not in keys + ["batch_id"]]
     best = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("v"))
     return best.select(*keys, "v.*")
 
 
 def stream_search_requests(spark: SparkSession, root: str, path: str | None = None, k: int = 10,
-                           dedupe_delay: str = "1 hour") -> DataFrame:
-    """Answer each text search once with its ``k`` best documents."""
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Answer each text search once with its ``k`` best documents, whatever its age."""
     base = work_dir(spark, "stream_search_requests", path)
     serving = Serving(Network(Feed(spark, root)))
     # The index is fixed while the stream runs: materialize it once.
@@ -103,18 +97,17 @@ def stream_search_requests(spark: SparkSession, root: str, path: str | None = No
     out = f"{base}/answers"
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        ranked = search(batch, postings, doc_meta, lengths, k=k).select(
+        fresh = first_arrivals(batch, batch_id, f"{base}/handled")
+        ranked = search(fresh, postings, doc_meta, lengths, k=k).select(
             "request_id", "rank", "doc_id", "kind", "ref_id", "mode_id", "operator_id", "score"
         )
         ranked.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        fresh.unpersist()
 
-    src = table_stream(spark, f"{root}/search_requests.parquet")
-    once = src.withColumn("_ev", event_time("received_at")).withWatermark("_ev", dedupe_delay).dropDuplicatesWithinWatermark(
-        ["request_id"]
-    ).drop("_ev")
-    run_to_end(once.writeStream.foreachBatch(answer).option("checkpointLocation", f"{base}/checkpoint"))
+    src = table_stream(spark, f"{root}/search_requests.parquet", max_files_per_trigger)
+    run_to_end(src.writeStream.foreachBatch(answer).option("checkpointLocation", f"{base}/checkpoint"))
     ddl = "request_id bigint, rank int, doc_id bigint, kind string, ref_id bigint, mode_id int, operator_id bigint, score double"
-    return _read_or_empty(spark, out, ddl).select(*[c.split()[0] for c in ddl.split(", ")])
+    return read_output(spark, out, ddl).select(*[c.split()[0] for c in ddl.split(", ")])
 
 
 def stream_ingest_feed_files(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -136,5 +129,5 @@ def stream_ingest_feed_files(spark: SparkSession, root: str, path: str | None =
     once = src.dropDuplicates(["snapshot", "path"])
     run_to_end(once.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{base}/checkpoint"))
     ddl = "path string, name string, kind string, mode string, records bigint, status string, snapshot string"
-    r = _read_or_empty(spark, reports, ddl)
+    r = read_output(spark, reports, ddl)
     return r.select("snapshot", "path", "name", "kind", "mode", "records", "status")

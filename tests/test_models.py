@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from routeforge import jobs
 from routeforge.plans import approx, models
 from routeforge.plans.network import Network
 from routeforge.plans.queries import request_route
@@ -34,3 +35,10 @@ def test_distinct_pairs_within_error(spark, data_root):
     ok = (diff <= 0.05 * F.col("exact")) | ((F.col("exact") < 40) & (diff <= 2))
     assert j.where(~ok).count() == 0
     assert j.count() == exact.count()
+
+
+def test_places_without_a_real_position_have_no_zone(spark, data_root):
+    zones = jobs.stop_zone_clusters(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert any(r.zone is None for r in zones)
+    assert all((r.zone is None) == (r.lat is None) for r in zones)
+    assert all(22 < r.center_lat < 22.7 and 113.7 < r.center_lon < 114.6 for r in zones if r.zone is not None)

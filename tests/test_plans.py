@@ -26,3 +26,21 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     text = plan_text(df)
     scans = [line for line in text.splitlines() if "journey_requests" in line and "ReadSchema" in line]
     assert scans and all("channel" not in s for s in scans)
+
+
+def test_serving_jobs_read_only_the_tables_they_need(spark, data_root, tmp_path):
+    import os
+
+    from routeforge import jobs
+
+    needs = {
+        "rekey_operators": ["operator_records"],
+        "find_routes": ["operator_records", "route_records"],
+        "lookup_fares": ["operator_records", "route_records", "fare_records", "journey_requests"],
+    }
+    for name, tables in needs.items():
+        folder = tmp_path / name
+        folder.mkdir()
+        for table in tables:
+            os.symlink(os.path.join(data_root, "sf0.001", f"{table}.parquet"), folder / f"{table}.parquet")
+        assert getattr(jobs, name)(spark, str(folder)).count() > 0
