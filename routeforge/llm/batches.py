@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 
 
+T = TypeVar("T")
+_held: dict[tuple, object] = {}
+
+
+def worker_object(make: Callable[..., T], *args: object) -> T:
+    """One object that all tasks of a Python worker share, such as an encoder with its cache.
+
+    Workers outlive jobs, so asking for another object lets go of the last.
+    """
+    key = (make, *args)
+    if key not in _held:
+        _held.clear()
+        _held[key] = make(*args)
+    return _held[key]
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``max_bytes`` in each piece.
 

@@ -18,7 +18,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -27,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from routeforge.llm.batches import slices, utf8
+from routeforge.llm.batches import slices, utf8, worker_object
 
 DEFAULT_FILE = "word_bpe_49k.json"
 #: Added to the code of a word's last character, which tells "th" inside a word from "th" at its end.
@@ -98,7 +97,7 @@ class PairRules:
 class PrefixEncoder:
     """Encodes text with a ``tokenizers`` BPE file that ends words in a suffix and drops white space."""
 
-    def __init__(self, path: str, cache_size: int = 400_000):
+    def __init__(self, path: str, cache_size: int = 300_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model = spec["model"]
@@ -210,10 +209,9 @@ class PrefixEncoder:
         return " ".join(self.tokens[np.frombuffer(ids, "<u4")].tolist())
 
 
-@lru_cache(maxsize=1)
 def encoder(path: str) -> PrefixEncoder:
     """One encoder for all tasks of a Python worker."""
-    return PrefixEncoder(path)
+    return worker_object(PrefixEncoder, path)
 
 
 def encode_documents(docs: DataFrame, tokenizer: str | None = None, keep_ids: bool = False) -> DataFrame:

@@ -17,14 +17,13 @@ window can be close enough.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeforge.llm.batches import slices, utf8
+from routeforge.llm.batches import slices, utf8, worker_object
 from routeforge.llm.wordcodes import ODD, WordCodes, run_codes
 
 MARKS = b".,;:!?\"'`()[]{}<>#*$%&|_-"
@@ -137,11 +136,6 @@ class ItemIndex:
         return [(t, i, place, edits) for (t, i), (edits, place) in sorted(best.items())]
 
 
-@lru_cache(maxsize=1)
-def word_codes() -> WordCodes:
-    return WordCodes(MARKS)
-
-
 def find_passages(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, walks: int = 12, samples: int = 4, block: int = 20_000) -> DataFrame:
     """Find every item (item_id, text) in the whole text of every row of ``docs``.
 
@@ -166,7 +160,7 @@ def find_passages(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, wal
         shared = spark.sparkContext.broadcast(ItemIndex([(r.item_id, r.text) for r in part], max_edits, walks, samples))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index, codes = shared.value, word_codes()
+            index, codes = shared.value, worker_object(WordCodes, MARKS)
             for batch in slices(batches, "text"):
                 texts = [codes.of(text) for text in utf8(batch.column("text"))]
                 counts = np.array([len(x) for x in texts], np.int64)

@@ -19,7 +19,6 @@ blocks joined pair by pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeforge.llm.batches import slices, utf8
+from routeforge.llm.batches import slices, utf8, worker_object
 from routeforge.llm.wordcodes import WordCodes, run_codes
 from routeforge.operators.graph import connected_components
 
@@ -37,17 +36,12 @@ BLOCK_WORDS = 1 << 19
 SHARED_TEXTS = 16
 
 
-@lru_cache(maxsize=1)
-def word_codes() -> WordCodes:
-    return WordCodes()
-
-
 def word_run_sets(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct runs of ``length`` words of each text as sorted codes, end to end, and their numbers.
 
     A shorter text is one run; a text without words has none.
     """
-    codes = word_codes()
+    codes = worker_object(WordCodes)
     words = [codes.of(text) for text in texts]
     counts = np.array([len(w) for w in words], np.int64)
     runs = run_codes(np.concatenate([*words, np.zeros(length, np.uint64)]), length)

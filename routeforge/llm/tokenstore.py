@@ -25,7 +25,6 @@ import os
 import struct
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from routeforge.llm.batches import slices, utf8
+from routeforge.llm.batches import slices, utf8, worker_object
 
 MAGIC = b"DAC1"
 LINE = 64
@@ -145,11 +144,6 @@ class WordCache:
         return [b"".join(map(known.__getitem__, x)) for x in words]
 
 
-@lru_cache(maxsize=1)
-def word_cache(path: str) -> WordCache:
-    return WordCache(path)
-
-
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, segment_ids: int = SEGMENT_IDS) -> None:
     """Tokenise whole texts in ascending doc_id order and write them as a store under ``path``.
 
@@ -161,7 +155,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, segmen
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = word_cache(tokenizer)
+        library = worker_object(WordCache, tokenizer)
         shard, segment, start = TaskContext.get().partitionId(), 0, 0
         doc_ids: list = []
         texts: list[bytes] = []

@@ -11,7 +11,7 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 class WordCodes(dict):
     """64-bit codes of words; A-Z count as lower case, and ``marks`` around a word don't count."""
 
-    def __init__(self, marks: bytes = b"", size: int = 500_000):
+    def __init__(self, marks: bytes = b"", size: int = 300_000):
         super().__init__()
         self.marks, self.size = marks, size
 
