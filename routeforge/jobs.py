@@ -15,9 +15,13 @@ from routeforge.plans.fares import Fares, expand_fare_segments, fare_orphans, qu
 from routeforge.plans.headways import (
     Headways, attach_frequencies_to_trips, collapse_frequencies, normalize_calendars, parse_trip_ids,
 )
-from routeforge.plans.network import Network, find_unknown_route_refs, grid_to_wgs84, pick_canonical_names
+from routeforge.plans.layers import CHECKED, FARES, NETWORK, SERVICE, Canonical, count_rows
+from routeforge.plans.network import (
+    Network, UnknownRouteRefs, find_unknown_route_refs, grid_to_wgs84, pick_canonical_names,
+)
 from routeforge.plans.serving import Serving
 from routeforge.plans import validation as v
+from routeforge.session import scratch_path
 from routeforge.sources import staging
 from routeforge.sources.tables import Feed
 
@@ -101,35 +105,13 @@ def resolve_surrogate_ids(spark, root, strict: bool = False):
 
 
 def normalize_network(spark, root, orphan_patterns: str = "quarantine", strict: bool = False):
-    """Row counts of the canonical network tables and source maps."""
+    """Write the canonical network tables and source maps; returns the rows of each."""
     net = _net(spark, root)
     if strict:
         bad = find_unknown_route_refs(net.feed).limit(1).collect()
         if bad:
-            from routeforge.plans.network import UnknownRouteRefs
-
             raise UnknownRouteRefs(f"route-stop records name unknown route {bad[0]['route_key']}")
-    maps = net.source_maps()
-    tables = {
-        "operators": net.operators,
-        "places": net.places_raw,
-        "routes": net.routes_raw,
-        "route_patterns": net.route_patterns(orphan_patterns),
-        "pattern_stops": net.pattern_stops(),
-        "map_place_source": maps.where(F.col("kind") == "place"),
-        "map_route_source": maps.where(F.col("kind") == "route"),
-        "map_pattern_source": maps.where(F.col("kind") == "pattern"),
-        "patterns_unresolved_route": net.patterns_unresolved_route(),
-    }
-    return count_tables(tables)
-
-
-def count_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    out = None
-    for name, df in tables.items():
-        row = df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table"), "rows")
-        out = row if out is None else out.unionByName(row)
-    return out
+    return count_rows(Canonical(net, orphan_patterns=orphan_patterns).tables(NETWORK))
 
 
 # --- fares --------------------------------------------------------------------
@@ -143,16 +125,9 @@ def build_fare_tables(spark, root):
 
 
 def normalize_fares(spark, root, strict: bool = False):
+    """Write fare products, rules, amounts and the fares set aside; returns the rows of each."""
     net = _net(spark, root)
-    fares = Fares(net, strict=strict)
-    return count_tables({
-        "fare_products": fares.fare_products(),
-        "fare_rules": fares.fare_rules(),
-        "fare_amounts": fares.fare_amounts(),
-        "fare_orphans": fare_orphans(net),
-        "fare_rules_unresolved_route": fares.rules_unresolved_route(),
-        "fare_amounts_unresolved_ids": fares.amounts_unresolved_ids(),
-    })
+    return count_rows(Canonical(net, Fares(net, strict=strict)).tables(FARES))
 
 
 def choose_default_fare(spark, root):
@@ -196,40 +171,32 @@ def collapse_frequencies_job(spark, root):
 
 
 def normalize_headways(spark, root):
-    feed = Feed(spark, root)
-    spark_ = feed.spark
-    freq = attach_frequencies_to_trips(feed)
-    return count_tables({
-        "service_calendars": normalize_calendars(feed),
-        "headway_trips": parse_trip_ids(feed),
-        "headway_frequencies": collapse_frequencies(feed),
-        "frequencies_unresolved_trip": freq.where(F.col("status") == "missing_trip"),
-        "service_exceptions": spark_.createDataFrame([], "service_id bigint, date int, exception_type int"),
-    })
+    """Write calendars, trips and frequency bands, and the bands without a trip; returns the rows of each."""
+    return count_rows(Canonical(_net(spark, root)).tables(SERVICE))
 
 
 def resolve_upstream_routes(spark, root):
     from routeforge.plans.headways import resolve_upstream_routes as f
 
-    return f(_net(spark, root))
+    return f(_net(spark, root).routes())
 
 
 def pick_longest_pattern(spark, root):
     from routeforge.plans.headways import pick_longest_pattern as f
 
-    return f(_net(spark, root))
+    return f(_net(spark, root).route_patterns("quarantine"))
 
 
 def resolve_pattern_headways(spark, root):
-    return Headways(_net(spark, root)).pattern_headways()
+    return Headways.of(_net(spark, root)).pattern_headways()
 
 
 def explain_unresolved_headways(spark, root):
-    return Headways(_net(spark, root)).unresolved()
+    return Headways.of(_net(spark, root)).unresolved()
 
 
 def headway_resolution_stats(spark, root):
-    return Headways(_net(spark, root)).stats()
+    return Headways.of(_net(spark, root)).stats()
 
 
 # --- serving ----------------------------------------------------------------
@@ -263,8 +230,8 @@ def rank_bm25(spark, root):
 
 # --- validation ---------------------------------------------------------------
 
-def _canon(spark, root) -> v.Canonical:
-    return v.Canonical(_net(spark, root))
+def _canon(spark, root) -> Canonical:
+    return Canonical(_net(spark, root), orphan_patterns="quarantine")
 
 
 def check_not_null(spark, root):
@@ -303,12 +270,26 @@ def check_unresolved(spark, root, allow_unresolved_fares: bool = True):
 
 
 def check_constraints(spark, root):
-    canon = _canon(spark, root)
-    return v.constraint_rules(canon.tables(), canon.headways.pattern_headways())
+    tables = _canon(spark, root).tables(tuple(t for t in CHECKED if t in v.ROW_KEYS))
+    headways = Headways(tables["headway_frequencies"], tables["routes"], tables["route_patterns"])
+    return v.constraint_rules(tables | {"pattern_headways": headways.pattern_headways()})
+
+
+def _issues(canon: Canonical, folder: str, n: int = 100, allow_unresolved_fares: bool = True) -> DataFrame:
+    kept = canon.tables(("patterns_unresolved_route", "fare_orphans"))
+    return v.issues(canon.tables(), folder, kept, n, allow_unresolved_fares)
+
+
+def validation_report(spark, root, n: int = 100):
+    """Every issue with the number of offending rows and up to ``n`` of them."""
+    return _issues(_canon(spark, root), scratch_path(spark, "validation"), n)
 
 
 def validate_canonical(spark, root, fail_on_warn: bool = False):
-    return v.verdict(v.issues(_canon(spark, root)), fail_on_warn)
+    """Write the issues and the verdict per source and overall; returns the verdict."""
+    folder = scratch_path(spark, "validation")
+    v.verdict(_issues(_canon(spark, root), folder), fail_on_warn).write.parquet(f"{folder}/verdict")
+    return spark.read.parquet(f"{folder}/verdict")
 
 
 # --- serving queries and analytics ----------------------------------------------
@@ -375,6 +356,13 @@ def fare_quotes_by_route_day(spark, root):
     return f(s, s.net.feed.raw("journey_requests"))
 
 
+def fare_segment_coverage(spark, root):
+    from routeforge.plans.queries import fare_segment_coverage as f
+
+    net = _net(spark, root)
+    return f(net.feed.raw("journey_requests"), net, Fares(net))
+
+
 def approx_distinct_journey_pairs(spark, root):
     from routeforge.plans.approx import approx_distinct_journey_pairs as f
 
@@ -464,6 +452,19 @@ def ingest_xml_records(spark, root, snapshot: str | None = None):
     return ff.xml_field_rows(ff.snapshot_files(Feed(spark, root).raw("feed_files"), snapshot))
 
 
+def ingest_csv_records(spark, root, snapshot: str | None = None):
+    from routeforge.sources import feed_files as ff
+
+    return ff.csv_field_rows(ff.snapshot_files(Feed(spark, root).raw("feed_files"), snapshot))
+
+
+def diff_feed_snapshots(spark, root, old: str | None = None, new: str | None = None):
+    from routeforge.sources import feed_files as ff
+
+    files = Feed(spark, root).raw("feed_files")
+    return ff.diff_snapshots(ff.snapshot_files(files, old, pick="min"), ff.snapshot_files(files, new, pick="max"))
+
+
 def build_file_manifest(spark, root, snapshot: str | None = None):
     from routeforge.sources import feed_files as ff
 
@@ -519,40 +520,53 @@ def stream_ingest_feed_files(spark, root):
 
 # --- bundles -----------------------------------------------------------------------
 
-def commit_bundle(spark, root, headway_mode: str = "partial"):
+BUNDLED = (*CHECKED, "service_exceptions")
+
+
+def commit_bundle(spark, root, headway_mode: str = "full", on_violation: str = "quarantine"):
+    """Write the checked bundle, broken rows set aside; returns the rows of each table."""
     from routeforge.plans.bundle import commit_bundle as f
-    from routeforge.session import scratch_path
 
-    counts = f(_net(spark, root), scratch_path(spark, "commit_bundle"), headway_mode)
+    folder = scratch_path(spark, "commit_bundle")
+    counts = f({"feed": _canon(spark, root).tables(BUNDLED)}, f"{folder}/bundle", f"{folder}/records", headway_mode, on_violation)
     return spark.createDataFrame(list(counts.items()), "table string, rows bigint")
 
 
+def publish_accepted_rows(spark, root, version: str = "2026-03-02"):
+    """Set aside the rows that break an error rule, and check and publish the rest."""
+    from routeforge.plans.acceptance import split_rows
+    from routeforge.plans.bundle import commit_bundle as commit, publish
+
+    folder = scratch_path(spark, "accepted_rows")
+    tables = _canon(spark, root).tables(BUNDLED)
+    accepted, rejected = split_rows({name: tables[name] for name in CHECKED}, f"{folder}/records")
+    verdict = v.verdict(v.issues(accepted, f"{folder}/records"))
+    sources = {"feed": accepted | {"service_exceptions": tables["service_exceptions"]}}
+    commit(sources, f"{folder}/bundle", f"{folder}/records")
+    publish(spark, verdict, f"{folder}/bundle", f"{folder}/published", version)
+    kept = count_rows(accepted).withColumnRenamed("rows", "accepted")
+    out = kept.join(count_rows(rejected).withColumnRenamed("rows", "quarantined"), "table")
+    return out.select("table", (F.col("accepted") + F.col("quarantined")).alias("rows"), "accepted", "quarantined")
+
+
 def build_serving_bundle(spark, root):
     from routeforge.plans.bundle import build_serving
-    from routeforge.session import scratch_path
 
     return build_serving(_net(spark, root), scratch_path(spark, "serving_bundle")).select("table", "rows")
 
 
-def publish_bundle(spark, root, version: str = "2026-03-02", fail_on_warn: bool = False):
-    from routeforge.plans.bundle import build_serving, commit_bundle as commit, publish
-    from routeforge.session import scratch_path
-
-    net = _net(spark, root)
-    verdict = v.verdict(v.issues(v.Canonical(net)), fail_on_warn)
-    base = scratch_path(spark, "publish_bundle")
-    overall = verdict.where(F.col("source") == "overall").collect()[0]
-    if overall["errors"] > 0 or (fail_on_warn and overall["warnings"] > 0):
-        from routeforge.plans.bundle import VerdictFailed
+def publish_bundle(spark, root, version: str = "2026-03-02", fail_on_warn: bool = False,
+                   refuse_on_failed_validation: bool = False):
+    """Publish the bundle of accepted rows with the verdict on all rows; returns the published files."""
+    from routeforge.plans.bundle import commit_bundle as commit, publish
 
-        raise VerdictFailed("publish_bundle: validation verdict failed; nothing published")
-    commit(net, f"{base}/.staging-{version}/canonical")
-    build_serving(net, f"{base}/.staging-{version}/serving")
-    return publish(spark, verdict, f"{base}/.staging-{version}", f"{base}/published", version, fail_on_warn)
+    folder, canon = scratch_path(spark, "publish_bundle"), _canon(spark, root)
+    verdict = v.verdict(_issues(canon, f"{folder}/records"), fail_on_warn)
+    commit({"feed": canon.tables(BUNDLED)}, f"{folder}/bundle", f"{folder}/records", on_violation="quarantine")
+    return publish(spark, verdict, f"{folder}/bundle", f"{folder}/published", version, fail_on_warn, refuse_on_failed_validation)
 
 
 def run_snapshot_build(spark, root, version: str = "2026-03-02"):
     from routeforge.plans.bundle import run_snapshot_build as f
-    from routeforge.session import scratch_path
 
     return f(spark, root, scratch_path(spark, "snapshot_build"), version)

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 ISSUE_SCHEMA = "table string, column string, code string, severity string"
 
@@ -20,7 +19,7 @@ def _union(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
     return out
 
 
-def _resolve(df: DataFrame, ref) -> str | None:
+def resolve_column(df: DataFrame, ref) -> str | None:
     """A column reference may list aliases; the first present wins."""
     names = (ref,) if isinstance(ref, str) else tuple(ref)
     for n in names:
@@ -36,7 +35,7 @@ def check_not_null(spark: SparkSession, tables: dict[str, DataFrame], spec: dict
         df = tables.get(table)
         if df is None:
             continue
-        present = [c for c in (_resolve(df, r) for r in cols) if c]
+        present = [c for c in (resolve_column(df, r) for r in cols) if c]
         if not present:
             continue
         counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in present])
@@ -68,7 +67,7 @@ def check_unique(spark: SparkSession, tables: dict[str, DataFrame], spec: dict[s
         if df is None:
             continue
         for key in keys:
-            cols = [_resolve(df, r) for r in key]
+            cols = [resolve_column(df, r) for r in key]
             if not all(cols):
                 continue
             d = duplicate_keys(df, cols)
@@ -141,7 +140,7 @@ def check_schema(
                 rows.append((table, None, "TABLE_MISSING", "ERROR"))
                 continue
             for ref in cols:
-                if _resolve(df, ref) is None:
+                if resolve_column(df, ref) is None:
                     name = ref if isinstance(ref, str) else ref[0]
                     rows.append((table, name, "SCHEMA_MISSING_COLUMNS", "ERROR"))
     return spark.createDataFrame(rows, ISSUE_SCHEMA)
@@ -175,6 +174,3 @@ def sample_rows(df: DataFrame, order: list[str], n: int, payload: list[str]) ->
         F.row_number().over(w).cast("int").alias("rank"),
         F.to_json(F.struct(*[F.col(c) for c in payload])).alias("sample"),
     )
-
-
-EMPTY = T.StructType([])

@@ -9,6 +9,7 @@ renamed into place only when complete.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 import time
@@ -18,11 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeforge.plans import validation as v
-from routeforge.plans.fares import Fares, fare_orphans
-from routeforge.plans.headways import Headways, attach_frequencies_to_trips
-from routeforge.plans.network import Network
+from routeforge.plans.acceptance import ORDER, split_rows
+from routeforge.plans.fares import FareOrphans, Fares
+from routeforge.plans.headways import Headways
+from routeforge.plans.layers import CHECKED, FARES, NETWORK, SERVICE, Canonical, SchemaMismatch, count_rows
+from routeforge.plans.network import Network, OrphanPatterns, UnknownRouteRefs
 from routeforge.plans.serving import Serving
+from routeforge.sources import staging
 from routeforge.sources.feed_files import content_type
+from routeforge.sources.staging import MissingColumns, RejectedRecords
 from routeforge.sources.tables import Feed
 
 
@@ -34,10 +39,6 @@ class VerdictFailed(Exception):
     """The validation verdict forbids publishing."""
 
 
-class RawInputChanged(Exception):
-    """A raw input of a version differs from the one recorded earlier."""
-
-
 # Sort keys of the bundle tables.
 TABLE_KEYS = {
     "operators": ["operator_id"], "places": ["place_id"], "routes": ["route_id"],
@@ -95,27 +96,10 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
-def bundle_tables(net: Network, headway_mode: str = "partial") -> dict[str, DataFrame]:
-    """The canonical tables of all sources, with headways per ``headway_mode``."""
-    canon = v.Canonical(net)
-    t = canon.tables()
-    spark = net.feed.spark
-    t["service_exceptions"] = spark.createDataFrame([], "service_id bigint, date int, exception_type int")
-    if headway_mode == "none":
-        for name in SERVICE_TABLES:
-            t.pop(name, None)
-        return t
-    t["pattern_headways"] = canon.headways.pattern_headways()
-    if headway_mode == "partial":
-        t.pop("headway_trips")
-        t.pop("headway_frequencies")
-    return t
-
-
 def assemble(sources: dict[str, dict[str, DataFrame]]) -> dict[str, DataFrame]:
     """Merge per-source table sets; a table produced by two sources is an error."""
     out: dict[str, DataFrame] = {}
-    for src, tables in sources.items():
+    for tables in sources.values():
         for name, df in tables.items():
             if name in out:
                 raise BundleCheckFailed(f"table {name} is produced by two sources")
@@ -128,39 +112,36 @@ def check_bundle(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     fk = v.check_foreign_keys(spark, tables).where(F.col("severity") == "ERROR").select("code").limit(1).collect()
     if fk:
         raise BundleCheckFailed(f"commit_bundle: foreign key check {fk[0]['code']} failed")
-    present = {k: tables[k] for k in tables}
-    for name in ("places", "routes", "route_patterns", "pattern_stops", "fare_products", "fare_rules",
-                 "fare_amounts", "service_calendars", "headway_frequencies"):
-        if name not in present:
-            present[name] = None
-    rules = _constraints(present, tables.get("pattern_headways"))
-    bad = rules.limit(1).collect()
+    bad = v.constraint_rules(tables).limit(1).collect()
     if bad:
         raise BundleCheckFailed(f"commit_bundle: row rule {bad[0]['rules'][0]} failed for {bad[0]['table']} {bad[0]['row_key']}")
 
 
-def _constraints(tables, pattern_headways):
-    parts = {k: df for k, df in tables.items() if df is not None}
-    spark = next(iter(parts.values())).sparkSession
-    empty = {
-        "headway_frequencies": "upstream_route_id bigint, route_seq bigint, service_id bigint, start_time string, end_time string, headway_secs bigint",
-    }
-    for k, ddl in empty.items():
-        parts.setdefault(k, spark.createDataFrame([], ddl))
-    return v.constraint_rules(parts, pattern_headways)
+def commit_bundle(sources: dict[str, dict[str, DataFrame]], out: str, records: str, headway_mode: str = "full",
+                  on_violation: str = "fail", rows_per_file: int = 1_000_000) -> dict[str, int]:
+    """Check the canonical tables of all sources and write them as one bundle; returns rows per table.
 
-
-def commit_bundle(net: Network, out: str, headway_mode: str = "partial", check: bool = True,
-                  rows_per_file: int = 1_000_000) -> dict[str, int]:
-    """Check and write the committed bundle; returns rows per table."""
-    spark = net.feed.spark
-    tables = bundle_tables(net, headway_mode)
-    if check:
-        check_bundle(spark, tables)
-    counts = {}
-    for name, df in tables.items():
-        counts[name] = write_sorted(df, f"{out}/{name}", TABLE_KEYS[name], rows_per_file)
-    return counts
+    ``full`` adds the headways of patterns, ``partial`` then leaves out trips
+    and frequencies, and ``none`` leaves out every service table. A broken
+    rule fails the job, or with ``quarantine`` sets aside the rows that break
+    it; those and the headway resolution counts are written under ``records``.
+    """
+    tables = assemble(sources)
+    spark = tables["operators"].sparkSession
+    if on_violation == "quarantine":
+        tables |= split_rows({name: tables[name] for name in ORDER}, records)[0]
+    if headway_mode == "none":
+        tables = {name: df for name, df in tables.items() if name not in SERVICE_TABLES}
+    else:
+        headways = Headways(tables["headway_frequencies"], tables["routes"], tables["route_patterns"])
+        headways.stats().write.parquet(f"{records}/headway_stats")
+        tables = assemble({"canonical": tables, "resolved": {"pattern_headways": headways.pattern_headways()}})
+    check_bundle(spark, tables)
+    if headway_mode == "partial":
+        tables = {name: df for name, df in tables.items() if name not in ("headway_trips", "headway_frequencies")}
+    return {
+        name: write_sorted(df, f"{out}/{name}", TABLE_KEYS[name], rows_per_file) for name, df in tables.items()
+    }
 
 
 def serving_tables(net: Network, fares: Fares | None = None) -> dict[str, DataFrame]:
@@ -203,79 +184,95 @@ def file_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, verdict: DataFrame, staged: str, dest_root: str, version: str,
-            fail_on_warn: bool = False) -> DataFrame:
-    """Gate on the verdict, add checksums and manifest, rename into place."""
-    overall = verdict.where(F.col("source") == "overall").collect()
-    if not overall or overall[0]["errors"] > 0 or (fail_on_warn and overall[0]["warnings"] > 0):
+            fail_on_warn: bool = False, refuse_on_failed_validation: bool = True) -> DataFrame:
+    """Gate on the verdict, add it with a manifest and checksums, and rename the folder into place.
+
+    Returns path, size, SHA-256 and content type of every published file but
+    the manifest. The driver sees one row per file, never their content.
+    """
+    rows = [r.asDict() for r in verdict.orderBy("source").collect()]
+    overall = next(r for r in rows if r["source"] == "overall")
+    if refuse_on_failed_validation and (overall["errors"] > 0 or (fail_on_warn and overall["warnings"] > 0)):
         raise VerdictFailed("publish_bundle: validation verdict failed; nothing published")
-    listing = file_listing(spark, staged).orderBy("path").collect()
-    lines = "".join(f"{r['sha256']}  {r['path']}\n" for r in listing)
-    _write_text(spark, f"{staged}/checksums.txt", lines)
-    listing = file_listing(spark, staged).orderBy("path").collect()
-    manifest = {"version": version, "files": [
-        {"path": r["path"], "content_type": r["content_type"], "bytes": r["bytes"], "sha256": r["sha256"]}
-        for r in listing
-    ]}
-    _write_text(spark, f"{staged}/manifest.json", json.dumps(manifest, sort_keys=True, separators=(",", ":")))
     fs, src, jvm = _fs(spark, staged)
     final = jvm.org.apache.hadoop.fs.Path(f"{dest_root}/{version}")
     if fs.exists(final):
         raise FileExistsError(f"version {version} is already published")
+    listing = [tuple(r) for r in file_listing(spark, staged).collect()]
+
+    def add(name: str, text: str, kind: str) -> None:
+        _write_text(spark, f"{staged}/{name}", text)
+        data = text.encode()
+        listing.append((name, len(data), hashlib.sha256(data).hexdigest(), kind))
+
+    add("verdict.json", json.dumps(rows, separators=(",", ":")), "application/json")
+    fields = ("path", "bytes", "sha256", "content_type")
+    files = [dict(zip(fields, row)) for row in sorted(listing)]
+    add("manifest.json", json.dumps({"version": version, "files": files}, separators=(",", ":")), "application/json")
+    add("checksums.txt", "".join(f"{sha}  {path}\n" for path, _, sha, _ in sorted(listing)), "text/plain")
     fs.mkdirs(final.getParent())
     if not fs.rename(src, final):
         raise OSError(f"could not publish {version}")
-    return file_listing(spark, f"{dest_root}/{version}").where(F.col("path") != "manifest.json")
+    return spark.createDataFrame(
+        [row for row in listing if row[0] != "manifest.json"], "path string, bytes bigint, sha256 string, content_type string"
+    )
 
 
 STAGES = ["parse", "normalize", "validate", "commit", "serve", "publish"]
+#: What a stage raises when the data break one of its rules. Anything else, such as a lost cluster, is no verdict on the data.
+REFUSALS = (RejectedRecords, MissingColumns, UnknownRouteRefs, OrphanPatterns, FareOrphans, SchemaMismatch,
+            BundleCheckFailed, VerdictFailed)
 
 
 def run_snapshot_build(spark: SparkSession, root: str, out: str, version: str, strict: bool = True,
-                       orphan_patterns: str = "fail", headway_mode: str = "partial",
-                       fail_on_warn: bool = False) -> DataFrame:
-    """Run the stages in order, stopping at the first failure.
+                       orphan_patterns: str = "fail", headway_mode: str = "full", on_violation: str = "fail",
+                       fail_on_warn: bool = False, refuse_on_failed_validation: bool = True) -> DataFrame:
+    """Run the stages in order, stopping at the first whose data are refused.
 
-    Stages write to a staging folder under ``out``; only publishing moves
-    their tables to where readers look, so nobody reads a partial build.
+    Each stage writes under ``out``, by layer and version; only publishing
+    moves the bundle to where readers look, so nobody reads a partial build.
+    Durations and row counts are recorded under ``records``.
     """
-    from routeforge.sources import staging
-
     feed = Feed(spark, root)
-    status: list[tuple[str, str, str | None]] = []
-    failed = False
-    ctx: dict = {}
+    canon = Canonical(Network(feed), folder=f"{out}/canonical/{version}", orphan_patterns=orphan_patterns)
+    records, staged = f"{out}/records/{version}", f"{out}/bundle/{version}"
+    names = (*CHECKED, "service_exceptions")
+    verdicts = []
 
-    def stage_parse():
-        staging.parse_summary(feed, strict=strict).collect()
-        staging.headway_parse_summary(feed).collect()
+    def parse():
+        kept = staging.parse_summary(feed, strict=strict).select("rows").collect()
+        return sum(r["rows"] for r in kept + staging.headway_parse_summary(feed).select("rows").collect())
 
-    def stage_normalize():
-        net = Network(feed)
-        net.route_patterns(orphan_patterns)
-        ctx["net"] = net
+    def normalize():
+        tables = canon.tables((*NETWORK, *FARES, *SERVICE))
+        return sum(r["rows"] for r in count_rows(tables).collect())
 
-    def stage_validate():
-        ctx["verdict"] = v.verdict(v.issues(v.Canonical(ctx["net"])), fail_on_warn)
-        ctx["verdict"].collect()
+    def validate():
+        kept = canon.tables(("patterns_unresolved_route", "fare_orphans"))
+        found = v.issues(canon.tables(), records, kept)
+        verdicts.append(v.verdict(found, fail_on_warn))
+        return found.count()
 
-    def stage_commit():
-        commit_bundle(ctx["net"], f"{out}/.staging-{version}/canonical", headway_mode)
+    def commit():
+        return sum(commit_bundle({"feed": canon.tables(names)}, f"{staged}/canonical", records, headway_mode, on_violation).values())
 
-    def stage_serve():
-        build_serving(ctx["net"], f"{out}/.staging-{version}/serving")
+    def serve():
+        return sum(r["rows"] for r in build_serving(canon.net, f"{staged}/serving").collect())
 
-    def stage_publish():
-        publish(spark, ctx["verdict"], f"{out}/.staging-{version}", f"{out}/published", version, fail_on_warn)
+    def release():
+        return publish(spark, verdicts[0], staged, f"{out}/published", version, fail_on_warn, refuse_on_failed_validation).count()
 
-    fns = dict(zip(STAGES, [stage_parse, stage_normalize, stage_validate, stage_commit, stage_serve, stage_publish]))
-    for name in STAGES:
+    report, failed = [], False
+    for name, run in zip(STAGES, (parse, normalize, validate, commit, serve, release)):
         if failed:
-            status.append((name, "skipped", None))
+            report.append((name, "skipped", None, None, None))
             continue
+        start = time.time()
         try:
-            fns[name]()
-            status.append((name, "ok", None))
-        except Exception as ex:  # a stage fails exactly when one of its contracts says so
-            failed = True
-            status.append((name, "failed", f"{type(ex).__name__}: {ex}"))
-    return spark.createDataFrame(status, "stage string, status string, failed_reason string")
+            rows, reason = run(), None
+        except REFUSALS as refusal:
+            rows, reason, failed = None, f"{name}: {type(refusal).__name__}: {refusal}", True
+        report.append((name, "failed" if failed else "ok", reason, rows, time.time() - start))
+    done = spark.createDataFrame(report, "stage string, status string, failed_reason string, rows bigint, seconds double")
+    done.coalesce(1).write.parquet(f"{records}/stages")
+    return done.select("stage", "status", "failed_reason")

@@ -208,6 +208,6 @@ def quote_requests(requests: DataFrame, net: Network, fares: Fares, dedupe: bool
         "destination_seq", "dest_from_seq", "dest_to_seq",
     )
     return joined.select(
-        "request_id", "route_id", "fare_product_id", "amount_cents", "mode",
+        "request_id", "route_id", "fare_product_id", "origin_seq", "amount_cents", "mode",
         *[c for c in ("requested_at", "received_at") if c in requests.columns],
     )

@@ -92,9 +92,9 @@ def collapse_frequencies(feed: Feed) -> DataFrame:
     )
 
 
-def resolve_upstream_routes(net: Network) -> DataFrame:
+def resolve_upstream_routes(routes: DataFrame) -> DataFrame:
     """Numeric upstream ids to canonical routes; ids naming several routes are ambiguous."""
-    r = net.routes().select(leading_int("upstream_route_id").alias("upstream_route_id"), "route_id").where(
+    r = routes.select(leading_int("upstream_route_id").alias("upstream_route_id"), "route_id").where(
         F.col("upstream_route_id").isNotNull()
     )
     g = r.groupBy("upstream_route_id").agg(
@@ -107,9 +107,9 @@ def resolve_upstream_routes(net: Network) -> DataFrame:
     )
 
 
-def pick_longest_pattern(net: Network) -> DataFrame:
+def pick_longest_pattern(patterns: DataFrame) -> DataFrame:
     """Per route and direction: the pattern with most stops, ties to the least id."""
-    p = net.route_patterns("quarantine").select("route_id", "route_seq", "pattern_id", "stop_count")
+    p = patterns.select("route_id", "route_seq", "pattern_id", "stop_count")
     best = F.min(F.struct((-F.col("stop_count")).alias("neg"), "pattern_id"))
     return p.groupBy("route_id", "route_seq").agg(best.alias("b")).select(
         "route_id", "route_seq", F.col("b.pattern_id").alias("pattern_id"),
@@ -122,11 +122,14 @@ class Headways:
 
     KEYS = ["upstream_route_id", "route_seq", "service_id", "start_time", "end_time"]
 
-    def __init__(self, net: Network):
-        self.net = net
-        self.collapsed = collapse_frequencies(net.feed)
-        self.upstream = resolve_upstream_routes(net)
-        self.longest = pick_longest_pattern(net)
+    def __init__(self, collapsed: DataFrame, routes: DataFrame, patterns: DataFrame):
+        self.collapsed = collapsed
+        self.upstream = resolve_upstream_routes(routes)
+        self.longest = pick_longest_pattern(patterns)
+
+    @classmethod
+    def of(cls, net: Network) -> Headways:
+        return cls(collapse_frequencies(net.feed), net.routes(), net.route_patterns("quarantine"))
 
     def marked(self) -> DataFrame:
         """Collapsed rows with the markers used to explain and count them."""

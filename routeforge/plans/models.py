@@ -48,7 +48,7 @@ def fare_examples(s: Serving) -> DataFrame:
     """Cheapest fares per pair with the model's features."""
     pairs = s.fares.min_fare_per_pair()
     modes = s.net.routes().select("route_id", "mode").dropDuplicates(["route_id"])
-    length = pick_longest_pattern(s.net).groupBy("route_id").agg(F.max("stop_count").alias("route_len"))
+    length = pick_longest_pattern(s.net.route_patterns("quarantine")).groupBy("route_id").agg(F.max("stop_count").alias("route_len"))
     return (
         pairs.join(modes, "route_id", "left").join(length, "route_id", "left")
         .withColumn("mode_id", enums.mode_id("mode").cast("double"))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from routeforge.functions.keys import canonical_mode, norm_route_id
 from routeforge.functions.times import seconds_of_day
-from routeforge.plans.fares import quote_requests
+from routeforge.plans.fares import Fares, quote_requests
 from routeforge.plans.headways import WEEKDAYS, Headways, normalize_calendars
+from routeforge.plans.network import Network
 from routeforge.plans.serving import Serving
 
 
@@ -127,7 +128,7 @@ def network_summary_by_operator(s: Serving) -> DataFrame:
 
 
 def daily_departures_per_pattern(s: Serving, headways: Headways | None = None) -> DataFrame:
-    hw = (headways or Headways(s.net)).pattern_headways()
+    hw = (headways or Headways.of(s.net)).pattern_headways()
     start, end = seconds_of_day("start_time"), seconds_of_day("end_time")
     deps = F.when(
         start.isNotNull() & end.isNotNull() & (end > start) & (F.col("headway_secs") > 0),
@@ -180,6 +181,17 @@ def fare_quotes_by_route_day(s: Serving, requests: DataFrame) -> DataFrame:
     )
 
 
+def fare_segment_coverage(requests: DataFrame, net: Network, fares: Fares) -> DataFrame:
+    """Share of the requests of each route that find a fare, and how many board where the route has none."""
+    quotes = quote_requests(requests, net, fares).select("request_id", "route_id", "amount_cents", "origin_seq")
+    boarding = fares.min_fare_per_pair().select("route_id", "origin_seq").distinct().withColumn("_priced", F.lit(True))
+    g = quotes.join(boarding, ["route_id", "origin_seq"], "left").groupBy("route_id").agg(
+        F.count(F.lit(1)).alias("requests"), F.count("amount_cents").alias("covered"),
+        F.count_if(F.col("_priced").isNull()).alias("missing_boarding"),
+    )
+    return g.withColumn("coverage", F.col("covered") / F.col("requests"))
+
+
 def request_route(mode_col: str = "mode", route_col: str = "route_id") -> F.Column:
     """Route of a request: canonical mode, ':' and the zero-stripped route id."""
     return F.concat(canonical_mode(mode_col), F.lit(":"), norm_route_id(route_col))

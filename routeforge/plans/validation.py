@@ -3,13 +3,13 @@ the verdict per source and overall that gates publishing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeforge.functions import enums
 from routeforge.operators import quality as q
 from routeforge.plans.fares import Fares
-from routeforge.plans.headways import WEEKDAYS, Headways, normalize_calendars, parse_trip_ids
+from routeforge.plans.headways import WEEKDAYS
 from routeforge.plans.network import Network
 
 ROUTES_FARES = "routes_fares_xml"
@@ -81,31 +81,6 @@ def required_columns() -> dict[str, list]:
     return out
 
 
-class Canonical:
-    """The canonical tables of one feed (network, fares and service)."""
-
-    def __init__(self, net: Network, fares: Fares | None = None, headways: Headways | None = None):
-        self.net = net
-        self.fares = fares or Fares(net)
-        self.headways = headways or Headways(net)
-
-    def tables(self, orphan_patterns: str = "quarantine") -> dict[str, DataFrame]:
-        net, fares, feed = self.net, self.fares, self.net.feed
-        return {
-            "operators": net.operators,
-            "places": net.places().drop("source_file", "source_row"),
-            "routes": net.routes().drop("_special_type"),
-            "route_patterns": net.route_patterns(orphan_patterns).drop("place_keys", "route_exists", "route_key"),
-            "pattern_stops": net.pattern_stops().select("pattern_id", "seq", "place_id", "allow_repeat"),
-            "fare_products": fares.fare_products(),
-            "fare_rules": fares.fare_rules().drop("source_file", "source_row"),
-            "fare_amounts": fares.fare_amounts().drop("source_file", "source_row"),
-            "service_calendars": normalize_calendars(feed),
-            "headway_trips": parse_trip_ids(feed),
-            "headway_frequencies": self.headways.collapsed,
-        }
-
-
 def check_not_null(spark, tables):
     return q.check_not_null(spark, tables, NOT_NULL)
 
@@ -122,11 +97,15 @@ def check_schema(spark, tables):
     return q.check_schema(spark, tables, required_columns(), CORE)
 
 
-def check_group_sizes(patterns: DataFrame, min_stops: int = 2, max_stops: int = 200) -> DataFrame:
-    """WARN for patterns under ``min_stops`` or over ``max_stops`` stops."""
-    code = F.when(F.col("stop_count") < min_stops, "PATTERN_TOO_SHORT").when(
+def group_size_code(min_stops: int = 2, max_stops: int = 200) -> F.Column:
+    return F.when(F.col("stop_count") < min_stops, "PATTERN_TOO_SHORT").when(
         F.col("stop_count") > max_stops, "PATTERN_TOO_LONG"
     )
+
+
+def check_group_sizes(patterns: DataFrame, min_stops: int = 2, max_stops: int = 200) -> DataFrame:
+    """WARN for patterns under ``min_stops`` or over ``max_stops`` stops."""
+    code = group_size_code(min_stops, max_stops)
     return patterns.select("pattern_key", "stop_count", code.alias("code"), F.lit("WARN").alias("severity")).where(
         F.col("code").isNotNull()
     )
@@ -173,113 +152,149 @@ def check_sequences(net: Network, base: int = 1) -> DataFrame:
     return out.where(F.col("base_mismatch") | F.col("gaps_or_dupes") | F.col("commit_rule"))
 
 
-def constraint_rules(tables: dict[str, DataFrame], pattern_headways: DataFrame | None = None) -> DataFrame:
-    """Rows of the canonical tables failing a row rule (NULL passes)."""
-    def flag(c):
-        return F.col(c).isin(0, 1)
-
-    checks = []
-    t = tables
-    checks.append(q.check_constraints(t["places"], "places", ["place_id"], {
-        "places.place_type": F.col("place_type").isin(*enums.PLACE_TYPES),
-        "places.primary_mode": F.col("primary_mode").isin(*enums.MODES),
-    }))
-    checks.append(q.check_constraints(t["routes"], "routes", ["route_id"], {
-        "routes.mode": F.col("mode").isin(*enums.MODES),
-    }))
-    checks.append(q.check_constraints(t["route_patterns"], "route_patterns", ["pattern_id"], {
-        "route_patterns.direction_id": F.col("direction_id").between(0, 4),
-        "route_patterns.service_type": F.col("service_type").isin(*enums.SERVICE_TYPES),
-        "route_patterns.sequence_incomplete": flag("sequence_incomplete"),
-        "route_patterns.is_circular": flag("is_circular"),
-    }))
-    ps = t["pattern_stops"]
-    from pyspark.sql import Window
-
-    dup = F.count(F.lit(1)).over(Window.partitionBy("pattern_id", "place_id"))
-    ps = ps.withColumn("_dup", F.when(F.col("place_id").isNotNull(), dup))
-    checks.append(q.check_constraints(ps, "pattern_stops", ["pattern_id", "seq"], {
-        "pattern_stops.seq": F.col("seq") >= 1,
-        "pattern_stops.allow_repeat": flag("allow_repeat"),
-        "no_repeat": ~((F.col("allow_repeat") == 0) & (F.col("_dup") > 1)),
-    }))
-    checks.append(q.check_constraints(t["fare_products"], "fare_products", ["fare_product_id"], {
-        "fare_products.mode": F.col("mode").isin(*enums.MODES),
-    }))
-    checks.append(q.check_constraints(t["fare_rules"], "fare_rules", ["fare_rule_id"], {
-        "fare_rules.mode": F.col("mode").isin(*enums.MODES),
-        "fare_rules.origin_seq": F.col("origin_seq") >= 1,
-        "fare_rules.destination_seq": F.col("destination_seq") >= 1,
-    }))
-    checks.append(q.check_constraints(t["fare_amounts"], "fare_amounts", ["fare_rule_id", "fare_product_id"], {
-        "fare_amounts.amount_cents": F.col("amount_cents") >= 0,
-        "fare_amounts.is_default": flag("is_default"),
-    }))
-    checks.append(q.check_constraints(t["service_calendars"], "service_calendars", ["service_id"], {
-        f"service_calendars.{d}": flag(d) for d in WEEKDAYS
-    }))
-    hf_keys = ["upstream_route_id", "route_seq", "service_id", "start_time", "end_time"]
-    checks.append(q.check_constraints(t["headway_frequencies"], "headway_frequencies", hf_keys, {
-        "headway_frequencies.headway_secs": F.col("headway_secs") > 0,
-    }))
-    if pattern_headways is not None:
-        checks.append(q.check_constraints(
-            pattern_headways, "pattern_headways", ["pattern_id", "service_id", "start_time", "end_time"],
-            {"pattern_headways.headway_secs": F.col("headway_secs") > 0},
-        ))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
+def _flag(c: str) -> F.Column:
+    return F.col(c).isin(0, 1)
+
+
+def row_rules() -> dict[str, dict[str, F.Column]]:
+    """Named rules that each row of a table must not break; NULL passes."""
+    rules = {
+        "places": {"place_type": F.col("place_type").isin(*enums.PLACE_TYPES),
+                   "primary_mode": F.col("primary_mode").isin(*enums.MODES)},
+        "routes": {"mode": F.col("mode").isin(*enums.MODES)},
+        "route_patterns": {"direction_id": F.col("direction_id").between(0, 4),
+                           "service_type": F.col("service_type").isin(*enums.SERVICE_TYPES),
+                           "sequence_incomplete": _flag("sequence_incomplete"), "is_circular": _flag("is_circular")},
+        "pattern_stops": {"seq": F.col("seq") >= 1, "allow_repeat": _flag("allow_repeat")},
+        "fare_products": {"mode": F.col("mode").isin(*enums.MODES)},
+        "fare_rules": {"mode": F.col("mode").isin(*enums.MODES), "origin_seq": F.col("origin_seq") >= 1,
+                       "destination_seq": F.col("destination_seq") >= 1},
+        "fare_amounts": {"amount_cents": F.col("amount_cents") >= 0, "is_default": _flag("is_default")},
+        "service_calendars": {day: _flag(day) for day in WEEKDAYS},
+        "headway_frequencies": {"headway_secs": F.col("headway_secs") > 0},
+        "pattern_headways": {"headway_secs": F.col("headway_secs") > 0},
+    }
+    named = {table: {f"{table}.{c}": rule for c, rule in cols.items()} for table, cols in rules.items()}
+    named["pattern_stops"]["no_repeat"] = ~((F.col("allow_repeat") == 0) & (F.col("_times") > 1))
+    return named
+
+
+# The columns that name a row in a report of broken row rules.
+ROW_KEYS = {
+    "places": ["place_id"], "routes": ["route_id"], "route_patterns": ["pattern_id"],
+    "pattern_stops": ["pattern_id", "seq"], "fare_products": ["fare_product_id"], "fare_rules": ["fare_rule_id"],
+    "fare_amounts": ["fare_rule_id", "fare_product_id"], "service_calendars": ["service_id"],
+    "headway_frequencies": ["upstream_route_id", "route_seq", "service_id", "start_time", "end_time"],
+    "pattern_headways": ["pattern_id", "service_id", "start_time", "end_time"],
+}
+
+
+def count_visits(stops: DataFrame) -> DataFrame:
+    """Pattern stops with ``_times``, how often the pattern calls at the place (NULL without a place)."""
+    times = F.count(F.lit(1)).over(Window.partitionBy("pattern_id", "place_id"))
+    return stops.withColumn("_times", F.when(F.col("place_id").isNotNull(), times))
+
+
+def constraint_rules(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of the given tables that break a row rule, with the names of all rules they break."""
+    out = None
+    for table, rules in row_rules().items():
+        if table not in tables:
+            continue
+        df = count_visits(tables[table]) if table == "pattern_stops" else tables[table]
+        part = q.check_constraints(df, table, ROW_KEYS[table], rules)
+        out = part if out is None else out.unionByName(part)
     # Several rows of one table may share a key (repeated keys are reported
     # by check_unique); merge their failed rules into one row per key.
-    return out.groupBy("table", "row_key").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("rules")))).alias("rules"))
+    names = F.array_sort(F.array_distinct(F.flatten(F.collect_set("rules"))))
+    return out.groupBy("table", "row_key").agg(names.alias("rules"))
 
 
-def issues(canon: Canonical, allow_unresolved_fares: bool = True) -> DataFrame:
-    """One row per issue: source, code, severity, table, count."""
-    spark = canon.net.feed.spark
-    t = canon.tables()
-    owner = {tbl: src for src, tbls in OWNERS.items() for tbl in tbls}
-    owner_map = F.create_map(*[x for k, v in owner.items() for x in (F.lit(k), F.lit(v))])
+# Codes of repeated keys, per table in the order of ``UNIQUE``.
+UNIQUE_CODES = {
+    "operators": ["OPERATOR_ID"], "places": ["PLACE_ID", "PLACE_KEY"],
+    "routes": ["ROUTE_ID", "ROUTE_KEY", "UPSTREAM_ROUTE_ID"], "route_patterns": ["PATTERN_ID", "PATTERN_KEY"],
+    "pattern_stops": ["PATTERN_STOP_SEQ"], "fare_products": ["FARE_PRODUCT_ID"],
+    "fare_rules": ["FARE_RULE_ID", "FARE_RULE_KEY"], "fare_amounts": ["FARE_AMOUNT_PK"],
+    "service_calendars": ["SERVICE_ID"], "headway_trips": ["TRIP_ID"], "headway_frequencies": ["HEADWAY_FREQ_KEY"],
+}
+_ISSUE = ["severity", "code", "table", "columns"]
 
-    def src(col):
-        return F.coalesce(F.try_element_at(owner_map, col), F.lit(ROUTES_FARES))
 
-    schema = check_schema(spark, t).select(
-        src(F.col("table")).alias("source"), "code", "severity", "table", F.lit(1).cast("bigint").alias("count")
-    )
-    nn = check_not_null(spark, t).select(src(F.col("table")).alias("source"), "code", "severity", "table",
-                                         F.col("nulls").alias("count"))
-    uq = check_unique(spark, t).groupBy("table", "key_columns").agg(F.sum("rows").alias("count")).select(
-        src(F.col("table")).alias("source"), F.concat(F.lit("NOT_UNIQUE:"), F.col("key_columns")).alias("code"),
-        F.lit("ERROR").alias("severity"), "table", F.col("count").cast("bigint"),
-    )
-    fk = check_foreign_keys(spark, t).groupBy("code", "severity", "child_table").agg(F.sum("rows").alias("count")).select(
-        src(F.col("child_table")).alias("source"), "code", "severity", F.col("child_table").alias("table"),
-        F.col("count").cast("bigint"),
-    )
-    gs = check_group_sizes(canon.net.patterns_raw).groupBy("code", "severity").agg(F.count(F.lit(1)).alias("count")).select(
-        F.lit(ROUTES_FARES).alias("source"), "code", "severity", F.lit("route_patterns").alias("table"),
-        F.col("count").cast("bigint"),
+def offending_rows(tables: dict[str, DataFrame], quarantined: dict[str, DataFrame] | None = None,
+                   allow_unresolved_fares: bool = True) -> DataFrame:
+    """Every row that a quality rule objects to, as JSON, with the rule's severity, code, table and columns.
+
+    ``quarantined`` may hold ``patterns_unresolved_route``, whose sizes are
+    checked too, and ``fare_orphans``, an error unless allowed.
+    """
+    quarantined = quarantined or {}
+    parts = []
+
+    def add(df, severity, code, table, columns):
+        row = F.to_json(F.struct(*[F.col(c) for c in df.columns if not c.startswith("_")]))
+        parts.append(df.select(F.lit(severity).alias("severity"), (code if isinstance(code, F.Column) else F.lit(code)).alias("code"),
+                               F.lit(table).alias("table"),
+                               (columns if isinstance(columns, F.Column) else F.lit(columns).cast("string")).alias("columns"),
+                               row.alias("sample")))
+
+    for table, refs in NOT_NULL.items():
+        names = [c for c in (q.resolve_column(tables[table], r) for r in refs) if c]
+        empty = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in names]))
+        add(tables[table].withColumn("_column", F.explode(empty)), "ERROR", "KEY_COLUMN_NULL", table, F.col("_column"))
+    for table, keys in UNIQUE.items():
+        for key, code in zip(keys, UNIQUE_CODES[table]):
+            cols = [q.resolve_column(tables[table], r) for r in key]
+            repeated = q.duplicate_keys(tables[table], cols).select(*cols)
+            add(tables[table].join(repeated, cols, "left_semi"), "ERROR", f"{code}_NOT_UNIQUE", table, ",".join(cols))
+    for fk in FOREIGN_KEYS:
+        parents = tables[fk.parent_table].select(F.col(fk.parent_column).alias(fk.child_column)).distinct()
+        orphans = tables[fk.child_table].where(F.col(fk.child_column).isNotNull()).join(parents, fk.child_column, "left_anti")
+        add(orphans, fk.severity, fk.code, fk.child_table, fk.child_column)
+    patterns = tables["route_patterns"]
+    if "patterns_unresolved_route" in quarantined:
+        patterns = patterns.unionByName(quarantined["patterns_unresolved_route"])
+    odd = patterns.withColumn("_code", group_size_code()).where("_code IS NOT NULL")
+    add(odd, "WARN", F.col("_code"), "pattern_stops", "pattern_id")
+    unpriced = tables["routes"].dropDuplicates(["route_id"]).join(tables["fare_rules"].select("route_id").distinct(), "route_id", "left_anti")
+    add(unpriced, "WARN", "ROUTE_MISSING_FARES", "routes", "route_id")
+    if not allow_unresolved_fares and "fare_orphans" in quarantined:
+        add(quarantined["fare_orphans"], "ERROR", "UNRESOLVED_NONEMPTY", "fare_orphans", None)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def issues(tables: dict[str, DataFrame], folder: str, quarantined: dict[str, DataFrame] | None = None,
+           n: int = 100, allow_unresolved_fares: bool = True) -> DataFrame:
+    """One row per failing rule, with the number of offending rows and up to ``n`` of them.
+
+    All offending rows are written under ``folder`` first, so that the tables
+    are read once and whoever mends the data can see every row.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    offending_rows(tables, quarantined, allow_unresolved_fares).write.parquet(f"{folder}/offending_rows")
+    rows = spark.read.parquet(f"{folder}/offending_rows")
+    counts = rows.groupBy(*_ISSUE).agg(F.count(F.lit(1)).alias("rows"))
+    # Each task keeps its own first n rows of an issue before the shuffle.
+    first = F.row_number().over(Window.partitionBy(*_ISSUE).orderBy("sample"))
+    samples = rows.withColumn("_n", first).where(F.col("_n") <= n).groupBy(*_ISSUE).agg(
+        F.array_sort(F.collect_list("sample")).alias("samples")
     )
-    fc = check_fare_coverage(canon.net, canon.fares).groupBy("code", "severity").agg(F.count(F.lit(1)).alias("count")).select(
-        F.lit(ROUTES_FARES).alias("source"), "code", "severity", F.lit("routes").alias("table"),
-        F.col("count").cast("bigint"),
+    same = [F.col(f"c.{c}").eqNullSafe(F.col(f"s.{c}")) for c in _ISSUE]
+    found = counts.alias("c").join(samples.alias("s"), same, "left").select(
+        *[f"c.{c}" for c in _ISSUE], "rows", F.coalesce("samples", F.array().cast("array<string>")).alias("samples")
     )
-    from routeforge.plans.fares import fare_orphans
-    from routeforge.plans.headways import attach_frequencies_to_trips
-
-    missing_trip = attach_frequencies_to_trips(canon.net.feed).where(F.col("status") == "missing_trip")
-    un = check_unresolved(canon.net, fare_orphans(canon.net), missing_trip, allow_unresolved_fares).where(
-        F.col("code").isNotNull()
-    ).select(
-        F.when(F.col("table") == "fare_orphans", ROUTES_FARES).otherwise(HEADWAY).alias("source"),
-        "code", "severity", "table", F.col("rows").alias("count"),
+    absent = check_schema(spark, tables).select(
+        "severity", "code", "table", F.col("column").alias("columns"), F.lit(1).cast("bigint").alias("rows"),
+        F.array().cast("array<string>").alias("samples"),
     )
-    out = schema
-    for p in (nn, uq, fk, gs, fc, un):
-        out = out.unionByName(p)
-    return out
+    service = F.col("table").isin(*OWNERS[HEADWAY])
+    found.unionByName(absent).select(
+        F.when(service, HEADWAY).otherwise(ROUTES_FARES).alias("source"), "*"
+    ).write.parquet(f"{folder}/issues")
+    return spark.read.parquet(f"{folder}/issues")
 
 
 def verdict(issue_rows: DataFrame, fail_on_warn: bool = False) -> DataFrame:

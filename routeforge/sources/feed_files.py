@@ -2,14 +2,15 @@
 manifests and manifest verification.
 
 File contents arrive as a binary column, one row per file. Names, kinds,
-sizes, hashes and CSV line counts are built-in column expressions. XML is
-parsed inside tasks by a small ``mapInPandas`` helper (the standard
-library's XML parser), so well-formedness and entity decoding follow the
-XML specification; files are spread over tasks by path.
+sizes, hashes and CSV line counts are built-in column expressions. XML and
+CSV are parsed inside tasks by small ``mapInPandas`` helpers around the
+standard library's parsers; XML files are spread over tasks by path.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import xml.etree.ElementTree as ET
 
 import pandas as pd
@@ -55,7 +56,8 @@ def classify(files: DataFrame) -> DataFrame:
 
 def csv_data_lines(content: Column) -> Column:
     """Non-blank lines after the header of a text file."""
-    lines = F.split(F.decode(content, "UTF-8"), r"\r?\n")
+    # A cast, unlike a decode, lets text with invalid bytes pass.
+    lines = F.split(content.cast("string"), r"\r?\n")
     nonblank = F.size(F.filter(lines, lambda x: F.trim(x) != ""))
     return F.greatest(nonblank - 1, F.lit(0)).cast("bigint")
 
@@ -81,16 +83,12 @@ def _xml_helpers():
 
     def field_batches(batches):
         for pdf in batches:
-            out = []
             for key, path, tag, content in zip(pdf["_k"], pdf["path"], pdf["record_tag"], pdf["content"]):
                 try:
-                    recs = list(records(bytes(content), tag))
+                    out = [(key, path, tag, no, f, v) for no, fields in records(bytes(content), tag) for f, v in fields.items()]
                 except ET.ParseError:
                     continue
-                for no, fields in recs:
-                    for f, v in fields.items():
-                        out.append((key, path, tag, no, f, v))
-            yield pd.DataFrame(out, columns=["_k", "path", "record_tag", "record_no", "field", "value"])
+                yield pd.DataFrame(out, columns=["_k", "path", "record_tag", "record_no", "field", "value"])
 
     def count_batches(batches):
         for pdf in batches:
@@ -148,6 +146,101 @@ def file_report(files: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFram
     return meta.join(parsed, "_k").select(*extra, "path", "name", "kind", "mode", "records", "status")
 
 
+# The columns that each GTFS file must have.
+GTFS_COLUMNS = {
+    "CALENDAR.TXT": ["service_id", "start_date", "end_date"],
+    "TRIPS.TXT": ["route_id", "service_id", "trip_id"],
+    "FREQUENCIES.TXT": ["trip_id", "start_time", "end_time", "headway_secs"],
+}
+
+
+def csv_values(files: DataFrame) -> DataFrame:
+    """One row per record and field of the recognised text files.
+
+    A GTFS file that lacks a required column gives one row for each instead,
+    with ``record_no`` 0 and the column as ``field``. Invalid bytes become
+    replacement characters in their own value and spoil nothing else.
+    """
+    required, rows_per_batch = GTFS_COLUMNS, 100_000
+
+    def parse(batches):
+        csv.field_size_limit(2**31 - 1)
+        for pdf in batches:
+            for path, name, content in zip(pdf["path"], pdf["name"], pdf["content"]):
+                text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", errors="replace", newline="")
+                lines = csv.reader(text)
+                header = next(lines, [])
+                absent = [c for c in required.get(name.upper(), []) if c not in header]
+                out = [(path, 0, c, None) for c in absent]
+                records = (line for line in lines if line) if not absent else ()
+                for no, line in enumerate(records, 1):
+                    record = dict.fromkeys(header) | dict(zip(header, line))
+                    out += [(path, no, field, value or None) for field, value in record.items()]
+                    if len(out) >= rows_per_batch:
+                        yield pd.DataFrame(out, columns=["path", "record_no", "field", "value"])
+                        out = []
+                yield pd.DataFrame(out, columns=["path", "record_no", "field", "value"])
+
+    text_files = classify(files.dropDuplicates(["path"])).where(F.col("kind").isin("freshness_csv", "gtfs_txt"))
+    return text_files.select("path", "name", "content").mapInPandas(
+        parse, "path string, record_no bigint, field string, value string"
+    )
+
+
+def csv_field_rows(files: DataFrame) -> DataFrame:
+    """One row per record and field of the text files that have all required columns."""
+    return csv_values(files).where("record_no > 0")
+
+
+def missing_csv_columns(files: DataFrame) -> DataFrame:
+    """The required columns that GTFS files lack: (path, column)."""
+    return csv_values(files).where("record_no = 0").select("path", F.col("field").alias("column"))
+
+
+# The fields that identify a record, per staged table.
+RECORD_FIELDS = {
+    "company_code": ["COMPANY_CODE"], "stop": ["STOP_ID"], "route": ["ROUTE_ID"],
+    "rstop": ["ROUTE_ID", "ROUTE_SEQ", "STOP_SEQ"],
+    "fare": ["ROUTE_ID", "ROUTE_SEQ", "ON_SEQ", "OFF_SEQ", "DAY_CODE"],
+    "calendar": ["service_id"], "trips": ["trip_id"], "frequencies": ["trip_id", "start_time", "end_time"],
+}
+
+
+def keyed_values(files: DataFrame) -> DataFrame:
+    """Distinct (table, mode, record_key, field, value) of all records of the XML and GTFS files."""
+    xml = xml_field_rows(files).withColumn("table", F.lower("record_tag")).drop("record_tag")
+    gtfs = csv_field_rows(files).withColumn("table", F.lower(F.regexp_extract(file_name("path"), r"^([^.]*)\.[tT]", 1)))
+    rows = xml.unionByName(gtfs.where(F.col("table") != ""))
+    key = F.when(F.lit(False), "")
+    for table, fields in RECORD_FIELDS.items():
+        parts = [F.coalesce(F.max(F.when(F.col("field") == f, F.col("value"))), F.lit("")) for f in fields]
+        key = key.when(F.first("table") == table, F.concat_ws("|", *parts))
+    keys = rows.groupBy("path", "table", "record_no").agg(key.alias("record_key"))
+    modes = classify(files).select("path", "mode").distinct()
+    return rows.join(keys, ["path", "table", "record_no"]).join(modes, "path").select(
+        "table", "mode", "record_key", "field", "value"
+    ).distinct()
+
+
+def diff_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Records added, removed or changed between two sets of files, with the fields that differ.
+
+    Records that share a key count together; order, paths and exact repeats don't matter.
+    """
+    sides = keyed_values(old).withColumn("side", F.lit(1)).unionByName(keyed_values(new).withColumn("side", F.lit(2)))
+    record = ["table", "mode", "record_key"]
+    # A value in both sides has the sum 3. Missing values only tell that the record is there.
+    values = sides.groupBy(*record, "field", "value").agg(F.sum("side").alias("sides"))
+    differs = F.col("value").isNotNull() & (F.col("sides") != 3)
+    found = values.groupBy(*record).agg(
+        F.bit_or("sides").alias("sides"), F.array_sort(F.collect_set(F.when(differs, F.col("field")))).alias("fields")
+    )
+    status = F.when(F.col("sides") == 1, "removed").when(F.col("sides") == 2, "added").when(F.size("fields") > 0, "changed")
+    return found.withColumn("status", status).where("status IS NOT NULL").select(
+        *record, "status", F.when(F.col("status") == "changed", F.col("fields")).alias("fields")
+    )
+
+
 def content_type(path: Column) -> Column:
     return (
         F.when(path.endswith(".json"), "application/json")

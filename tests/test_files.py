@@ -35,3 +35,33 @@ def test_unsafe_and_changed_paths(spark):
     got = {r.path: (r.status, r.severity) for r in ff.verify(old, new).collect()}
     assert got == {"a.txt": ("changed", "error"), "gone.txt": ("missing", "error"),
                    "../up.txt": ("unsafe", "error"), "new.txt": ("unlisted", "warn")}
+
+
+def test_text_files_into_values(spark):
+    # Made-up files: quotes, a repeated field, short and long lines, invalid bytes, and one without a required column.
+    rows = [
+        ("g/trips.txt", b'\xef\xbb\xbfroute_id,service_id,trip_id\n\n 1,"a,""b""\nc",x\n2\n3,4,\xff,9\n'),
+        ("g/calendar.txt", b"service_id,start_date\n1,2\n"), ("g/frequencies.txt", b""),
+        ("d/DATA_LAST_UPDATED_DATE.csv", b"A,A\n1,2\n"),
+    ]
+    files = spark.createDataFrame([(p, bytearray(c)) for p, c in rows], "path string, content binary")
+    got = {(r.path[2:7], r.record_no, r.field): r.value for r in ff.csv_field_rows(files).collect()}
+    assert got.pop(("trips", 3, "trip_id")) is not None
+    assert got == {
+        ("trips", 1, "route_id"): " 1", ("trips", 1, "service_id"): 'a,"b"\nc', ("trips", 1, "trip_id"): "x",
+        ("trips", 2, "route_id"): "2", ("trips", 2, "service_id"): None, ("trips", 2, "trip_id"): None,
+        ("trips", 3, "route_id"): "3", ("trips", 3, "service_id"): "4", ("DATA_", 1, "A"): "2",
+    }
+    missing = {(r.path, r.column) for r in ff.missing_csv_columns(files).collect()}
+    assert ("g/calendar.txt", "end_date") in missing and len(missing) == 5
+    assert all(r.status == "ok" for r in ff.file_report(files).collect())
+
+
+def test_snapshots_differ_in_records_not_in_order(spark):
+    # Made-up snapshots: one trip changes its route, one goes, one comes.
+    def snapshot(text):
+        return spark.createDataFrame([("g/trips.txt", bytearray(b"route_id,service_id,trip_id\n" + text))], "path string, content binary")
+
+    old, new = snapshot(b"1,1,a\n1,1,b\n1,1,c\n"), snapshot(b"1,1,d\n1,1,c\n2,1,a\n1,1,c\n")
+    got = {r.record_key: (r.status, r.fields) for r in ff.diff_snapshots(old, new).collect()}
+    assert got == {"a": ("changed", ["route_id"]), "b": ("removed", None), "d": ("added", None)}
