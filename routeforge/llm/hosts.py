@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeforge.session import materialize
+
 #: Second-level labels under which country registries sell names.
 SHARED_SUFFIXES = ("ac", "co", "com", "edu", "gov", "net", "org")
 
@@ -91,10 +93,11 @@ def host_reputation(outcomes: DataFrame) -> dict[str, DataFrame]:
 
     Returns a table for each level with its key, ``mean`` and ``weight`` (the
     beta posterior's mean and total count). Rows without a url or label are
-    left out; repeated rows count each time.
+    left out; repeated rows count each time. Each level is written once, since
+    the next one and the spread of its own groups both read it.
     """
     host = url_host(F.col("url"))
-    hosts = (
+    hosts = materialize(
         outcomes.where("url is not null and good is not null")
         .select(host.alias("host"), F.col("good").cast("int").alias("good"))
         .groupBy("host")
@@ -104,10 +107,10 @@ def host_reputation(outcomes: DataFrame) -> dict[str, DataFrame]:
     )
     total = hosts.agg(((F.sum("good") + 1) / (F.sum("n") + 2)).alias("prior_mean"))
     suffixes = hosts.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).crossJoin(F.broadcast(total))
-    suffix = shrunk(suffixes, ["suffix"])
+    suffix = materialize(shrunk(suffixes, ["suffix"]))
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    domain = shrunk(domains.join(suffix.select("suffix", F.col("mean").alias("prior_mean")), "suffix"), ["domain"])
-    by_host = shrunk(hosts.join(domain.select("domain", F.col("mean").alias("prior_mean")), "domain"), ["host"])
+    domain = materialize(shrunk(domains.join(suffix.select("suffix", F.col("mean").alias("prior_mean")), "suffix"), ["domain"]))
+    by_host = materialize(shrunk(hosts.join(domain.select("domain", F.col("mean").alias("prior_mean")), "domain"), ["host"]))
     return {"suffix": suffix, "domain": domain, "host": by_host}
 
 
