@@ -18,6 +18,10 @@ from routeforge.plans.network import Network
 from routeforge.plans.serving import Serving
 
 
+#: Stands for "no mode asked for" in join keys; real codes start at 0.
+ANY_MODE = -1
+
+
 def _served_matching(s: Serving, route_short_name: str, operator_code: str | None) -> DataFrame:
     r = s.routes().where(F.col("route_short_name") == F.lit(route_short_name))
     if operator_code is not None:
@@ -64,43 +68,37 @@ def _ascii_lower(c):
 
 def search_route_prefix(s: Serving, requests: DataFrame, k: int = 50) -> DataFrame:
     """Served routes whose short name starts with the request text (ASCII case
-    ignored), exact match first, then shorter, then by name and id; top ``k``."""
-    req = requests.dropDuplicates(["request_id"]).where(F.col("query_text").isNotNull()).select(
-        "request_id", F.col("query_text").alias("q"), F.col("mode_id").alias("q_mode")
+    ignored), exact match first, then shorter, then by name and id; top ``k``.
+
+    Every prefix of every name, the empty one too, keeps its best ``k`` routes
+    per mode and over all modes, and names keep theirs, so requests find their
+    answer by equal keys and no letter gathers all routes. Each distinct text
+    and mode is answered once.
+    """
+    once = requests.dropDuplicates(["request_id"]).where(F.col("query_text").isNotNull()).select(
+        "request_id", F.col("query_text").alias("q"), F.coalesce("mode_id", F.lit(ANY_MODE)).alias("q_mode")
     )
+    asked = once.select("q", "q_mode").distinct()
     routes = s.routes().where(F.col("route_short_name").isNotNull()).select(
-        "route_id", "route_short_name", "mode_id", "operator_id"
-    )
-    # Candidates meet on the folded first character, so no nested-loop join.
-    keyed = routes.withColumn("_k", _ascii_lower(F.substring("route_short_name", 1, 1)))
-    nonempty = req.where(F.col("q") != "").withColumn("_k", _ascii_lower(F.substring("q", 1, 1)))
-    cand = nonempty.join(keyed, "_k").drop("_k").where(
-        F.startswith(_ascii_lower(F.col("route_short_name")), _ascii_lower(F.col("q")))
-        & (F.col("q_mode").isNull() | (F.col("q_mode") == F.col("mode_id")))
-    )
-    order = [
-        (F.col("route_short_name") != F.col("q")).asc(), F.length("route_short_name").asc(),
-        F.col("route_short_name").asc(), F.col("route_id").asc(),
-    ]
-    w = Window.partitionBy("request_id").orderBy(*order)
-    ranked = cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    # An empty text is a prefix of every name: its answer depends only on the
-    # mode filter, so the top k per filter value is computed once and joined.
-    name_order = [F.length("route_short_name").asc(), F.col("route_short_name").asc(), F.col("route_id").asc()]
-    any_mode = routes.withColumn("_fk", F.lit(-1)).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_fk").orderBy(*name_order))
-    )
-    per_mode = routes.withColumn("_fk", F.col("mode_id")).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_fk").orderBy(*name_order))
-    )
-    tops = any_mode.unionByName(per_mode).where(F.col("_r") <= k)
-    empty = req.where(F.col("q") == "").withColumn("_fk", F.coalesce(F.col("q_mode"), F.lit(-1)))
-    empty_ranked = empty.join(tops, "_fk").select(
-        "request_id", F.col("_r").cast("int").alias("rank"), "route_id", "route_short_name", "mode_id", "operator_id"
-    )
-    return ranked.select("request_id", "rank", "route_id", "route_short_name", "mode_id", "operator_id").unionByName(
-        empty_ranked
-    )
+        "route_id", "route_short_name", "mode_id", "operator_id", _ascii_lower(F.col("route_short_name")).alias("_low"),
+        F.explode(F.array_distinct(F.array(F.lit(ANY_MODE), F.coalesce("mode_id", F.lit(ANY_MODE))))).alias("q_mode"),
+    )
+    found = ["route_id", "route_short_name", "mode_id", "operator_id"]
+    order = [F.length("route_short_name").asc(), F.col("route_short_name").asc(), F.col("route_id").asc()]
+
+    def best(keyed: DataFrame, key: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(key, "q_mode").orderBy(*order))
+        return keyed.withColumn("_r", place).where(F.col("_r") <= k).select(key, "q_mode", *found)
+
+    lengths = F.sequence(F.lit(0), F.length("_low"))
+    prefixes = best(routes.withColumn("_prefix", F.explode(F.transform(lengths, lambda n: F.substring("_low", F.lit(1), n)))), "_prefix")
+    names = best(routes.withColumn("q", F.col("route_short_name")), "q")
+    starting = asked.withColumn("_prefix", _ascii_lower(F.col("q"))).join(prefixes, ["_prefix", "q_mode"])
+    equal = asked.join(names, ["q", "q_mode"])
+    hits = starting.select("q", "q_mode", *found).unionByName(equal.select("q", "q_mode", *found)).distinct()
+    exact_first = Window.partitionBy("q", "q_mode").orderBy((F.col("route_short_name") != F.col("q")).asc(), *order)
+    answers = hits.withColumn("rank", F.row_number().over(exact_first).cast("int")).where(F.col("rank") <= k)
+    return once.join(answers, ["q", "q_mode"]).select("request_id", "rank", *found)
 
 
 def network_summary_by_operator(s: Serving) -> DataFrame:
