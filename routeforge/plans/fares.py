@@ -88,7 +88,7 @@ class Fares:
         self.net = net
         self.strict = strict
         self._rows = None
-        self._ids = None
+        self._ids: dict[str, DataFrame] = {}
 
     @property
     def rows(self) -> DataFrame:
@@ -97,32 +97,27 @@ class Fares:
             self._rows = materialize(build_fare_tables(self.net, self.strict))
         return self._rows
 
-    @property
-    def ids(self) -> DataFrame:
-        """Dense ids of product keys and rule keys: (kind, key, id)."""
-        if self._ids is None:
-            keys = self.rows.select(F.lit("product").alias("kind"), F.col("product_key").alias("key")).unionByName(
-                self.rows.select(F.lit("rule").alias("kind"), F.col("rule_key").alias("key"))
-            )
-            self._ids = assign_dense_ids(keys, "key", "id", by=["kind"])
-        return self._ids
-
-    def _id(self, kind, key, name):
-        return self.ids.where(F.col("kind") == kind).select(F.col("key").alias(key), F.col("id").alias(name))
+    def _id(self, key: str, name: str) -> DataFrame:
+        """Dense ids of the products or rules; each is numbered only for the jobs that return it."""
+        if key not in self._ids:
+            self._ids[key] = assign_dense_ids(self.rows, key, name)
+        return self._ids[key]
 
     def fare_products(self) -> DataFrame:
         p = self.rows.select("product_key", "mode").distinct()
-        return p.join(self._id("product", "product_key", "fare_product_id"), "product_key").select(
+        return p.join(self._id("product_key", "fare_product_id"), "product_key").select(
             "fare_product_id", "product_key", "mode"
         )
 
+    def _with_product_and_route(self) -> DataFrame:
+        # one product per mode, so the products fit a broadcast whatever the number of fares
+        return self.rows.join(F.broadcast(self._id("product_key", "fare_product_id")), "product_key", "left").join(
+            self.net.id_map("route", "route_key", "route_id"), "route_key", "left"
+        )
+
     def with_ids(self) -> DataFrame:
         """Matched fare rows with fare_rule_id, fare_product_id and route_id."""
-        return (
-            self.rows.join(self._id("rule", "rule_key", "fare_rule_id"), "rule_key", "left")
-            .join(self._id("product", "product_key", "fare_product_id"), "product_key", "left")
-            .join(self.net.id_map("route", "route_key", "route_id"), "route_key", "left")
-        )
+        return self._with_product_and_route().join(self._id("rule_key", "fare_rule_id"), "rule_key", "left")
 
     def fare_rules(self) -> DataFrame:
         """One rule row per matched fare record; day-code variants share a rule key."""
@@ -142,23 +137,27 @@ class Fares:
     def amounts_unresolved_ids(self) -> DataFrame:
         return self.fare_amounts().where(F.col("fare_rule_id").isNull() | F.col("fare_product_id").isNull())
 
-    def _by_route_origin(self) -> DataFrame:
-        # One shuffle on (route_id, origin_seq) serves the default choice, the
-        # per-pair minimum and the segment window: each groups by a superset.
-        return self.with_ids().where(F.col("route_id").isNotNull()).repartition("route_id", "origin_seq")
+    @staticmethod
+    def _defaults(rows: DataFrame, rule: str) -> DataFrame:
+        """Per rule: least default product (else least product), least amount.
 
-    def choose_default_fare(self) -> DataFrame:
-        """Per rule: least default product (else least product), least amount."""
-        a = self._by_route_origin()
+        One shuffle on (route_id, origin_seq) serves this choice, the minimum
+        per pair and the segment window, since each groups by a superset.
+        """
+        a = rows.where(F.col("route_id").isNotNull()).repartition("route_id", "origin_seq")
         pick = F.min(F.struct((-F.col("is_default")).alias("nd"), "fare_product_id", "amount_cents"))
-        return a.groupBy("route_id", "origin_seq", "fare_rule_id", "destination_seq").agg(pick.alias("p")).select(
-            "fare_rule_id", "route_id", "origin_seq", "destination_seq",
+        return a.groupBy("route_id", "origin_seq", rule, "destination_seq").agg(pick.alias("p")).select(
+            rule, "route_id", "origin_seq", "destination_seq",
             F.col("p.fare_product_id").alias("fare_product_id"), F.col("p.amount_cents").alias("amount_cents"),
         )
 
+    def choose_default_fare(self) -> DataFrame:
+        return self._defaults(self.with_ids(), "fare_rule_id")
+
     def min_fare_per_pair(self) -> DataFrame:
         """Cheapest default fare per route, product, origin and destination (both directions merged)."""
-        d = self.choose_default_fare().where(F.col("origin_seq").isNotNull() & F.col("destination_seq").isNotNull())
+        # a rule is a route's direction and stop pair, so the direction stands for the rule's id here
+        d = self._defaults(self._with_product_and_route(), "route_seq").where(F.col("origin_seq").isNotNull() & F.col("destination_seq").isNotNull())
         return d.groupBy("route_id", "fare_product_id", "origin_seq", "destination_seq").agg(
             F.min("amount_cents").alias("amount_cents")
         )
@@ -197,7 +196,7 @@ def quote_requests(requests: DataFrame, net: Network, fares: Fares, dedupe: bool
     lookup = route_lookup(net.routes_raw).join(net.id_map("route", "route_key", "route_id"), "route_key")
     products = fares.fare_products().select("mode", "fare_product_id")
     routed = req.join(lookup.select("mode", "route_id_norm", "route_id"), ["mode", "route_id_norm"], "left").join(
-        products, "mode", "left"
+        F.broadcast(products), "mode", "left"  # one row per mode
     )
     seg = fares.fare_segments().select(
         F.col("route_id").alias("s_route"), F.col("fare_product_id").alias("s_product"),
