@@ -1,7 +1,7 @@
 """Gap-free integer ids ranked by a text key, without a single-partition window.
 
 A global ``row_number`` would run in one task. Instead the distinct keys
-are range-partitioned and checkpointed (range bounds are sampled, so the
+are range-partitioned and written (range bounds are sampled, so the
 partition membership must be fixed before it is counted), rows per
 partition are counted, the running offsets (one row per partition, so a
 size bounded by the partition count) are broadcast, and each key gets its
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeforge.session import checkpoint_root
+from routeforge.session import materialize
 
 
 def assign_dense_ids(
@@ -26,14 +26,12 @@ def assign_dense_ids(
     """Distinct non-NULL ``key`` values (per ``by`` group) numbered 1..N in
     ascending binary order. Returns ``by + [key, id_col]``."""
     spark = df.sparkSession
-    checkpoint_root(spark)
     by = list(by)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = df.select(*by, key).where(F.col(key).isNotNull()).distinct()
-    ranged = (
+    ranged = materialize(
         keys.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in by + [key]])
         .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
     )
     counts = ranged.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_n"))
     spec = Window.partitionBy(*by) if by else Window

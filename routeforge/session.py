@@ -36,11 +36,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once under the shared checkpoint folder and read it back.
 
     Used for intermediates that several parts of one job read (the typed
-    network and the matched fares), so that their parsing and joins run once;
-    a reliable checkpoint survives the loss of the executors that made it.
+    network and the matched fares), so that their parsing and joins run once.
+    The table survives the loss of the executors that wrote it, and each
+    reader takes only the columns and rows that it needs.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "kept")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
