@@ -16,12 +16,14 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from routeforge.llm import bpe
+
 START, END = "<|im_start|>", "<|im_end|>"
 #: In a text, "<|" is written as "<\|", and a backslash run before "|" grows by one.
 ESCAPE, UNESCAPE = re.compile(r"<(\\*)\|"), re.compile(r"<\\(\\*)\|")
@@ -45,16 +47,11 @@ def role_of(name: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(name))
 
 
-def count_tokens(text: str) -> int:
-    """Tokens of a text by a rule of thumb that needs no vocabulary: four UTF-8 bytes make one."""
-    return len(text.encode()) // 4 + 1
-
-
 class Windows:
     """Lays out the turns of one conversation at a time; holds no more than a budget's worth of them."""
 
-    def __init__(self, conv_id: int | None, budget: int, history: int):
-        self.conv_id, self.budget, self.history = conv_id, budget, history
+    def __init__(self, conv_id: int | None, budget: int, history: int, count_tokens: Callable[[str], int]):
+        self.conv_id, self.budget, self.history, self.count_tokens = conv_id, budget, history, count_tokens
         self.system: tuple | None = None
         self.old: list[tuple] = []
         self.new: list[tuple] = []
@@ -63,15 +60,16 @@ class Windows:
     def add(self, role: str | None, text: str | None) -> Iterator[dict]:
         """Take the next turn; yields each window that it completes."""
         shown = f"{START}{role_name(role)}\n{escape(text or '')}{END}\n"
-        turn = (self.seen, role or "", shown, count_tokens(shown))
+        turn = (self.seen, role or "", shown, self.count_tokens(shown))
         fixed = self.system[3] if self.system else 0
         if self.new and fixed + self.spent + turn[3] > self.budget:
             yield self.close()
         if not self.new and self.old:
-            # the longest run of latest turns that fits both the history's share and the budget
-            room = min(self.history, self.budget - fixed - turn[3])
+            # the longest run of latest turns that fits both the history's share and the budget; the turn
+            # just before needs only the budget, so that an answer keeps its question
+            room = self.budget - fixed - turn[3]
             sums = list(accumulate((t[3] for t in reversed(self.old)), initial=0))
-            count = bisect_right(sums, max(0, room)) - 1
+            count = max(bisect_right(sums, max(0, min(self.history, room))) - 1, int(sums[1] <= room))
             self.old = self.old[len(self.old) - count :]
             self.spent = sums[count]
         self.new.append(turn)
@@ -129,9 +127,14 @@ def batched(rows: Iterator[dict], schema: pa.Schema, size: int = 8 << 20) -> Ite
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 512) -> DataFrame:
+def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 512, tokenizer: str | None = None) -> DataFrame:
     """Lay out conversations (conv_id, turn, role, text) as training windows.
 
+    A window repeats up to ``history`` tokens of earlier turns, and the turn
+    just before its new ones even if that alone is longer, as the budget allows.
+    Tokens are those of the ``tokenizer`` file, the template's included. It
+    splits at white space, and turns end in a newline, so counts add up.
+
     Returns one row per window: conv_id, window (0, 1, ...), text, n_tokens,
     repeated (how many of its first turns were in an earlier window) and loss
     (character spans to learn from). A turn longer than the budget gets a
@@ -145,6 +148,11 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 51
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = bpe.encoder(tokenizer or bpe.default_tokenizer())
+
+        def count_tokens(text: str) -> int:
+            return len(encoder.encode(text.encode())) // 4
+
         def windows() -> Iterator[dict]:
             now: Windows | None = None
             for batch in batches:
@@ -152,7 +160,7 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 51
                     if now is None or now.conv_id != conv_id:
                         if now:
                             yield now.close()
-                        now = Windows(conv_id, budget, history)
+                        now = Windows(conv_id, budget, history, count_tokens)
                     yield from now.add(role, text)
             if now:
                 yield now.close()

@@ -6,8 +6,9 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+from tokenizers import Tokenizer
 
-from routeforge.llm import chat, contextmix, decontaminate, jaccard
+from routeforge.llm import bpe, chat, contextmix, decontaminate, jaccard
 
 
 def make_text(draw, n):
@@ -112,6 +113,15 @@ def test_chat_windows_read_back(spark):
         assert (out[conv].loss_chars, out[conv].loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_chat_budget_holds_in_tokens_of_the_vocabulary(spark):
+    # made-up turns of rare signs, which take far more tokens than a quarter of their bytes
+    rows = [(1, t, ("user", "assistant")[t % 2], "7 % 3 ? " * 20) for t in range(12)]
+    windows = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=300, history=100).collect()
+    library = Tokenizer.from_file(bpe.default_tokenizer())
+    assert [r.n_tokens for r in windows] == [len(library.encode(r.text, add_special_tokens=False).ids) for r in windows]
+    assert len(windows) > 1 and all(r.n_tokens <= 300 for r in windows)
+
+
 def test_scores_of_texts(spark, tmp_path):
     draw = np.random.default_rng(10)
     syllables = ["ba", "ko", "ti", "ru", "ne"]
