@@ -62,8 +62,11 @@ class Windows:
         shown = f"{START}{role_name(role)}\n{escape(text or '')}{END}\n"
         turn = (self.seen, role or "", shown, self.count_tokens(shown))
         fixed = self.system[3] if self.system else 0
-        if self.new and fixed + self.spent + turn[3] > self.budget:
+        # an opening system turn waits for a turn to go with it, whatever their size
+        alone = len(self.new) == 1 and self.new[0][:2] == (0, "system")
+        if self.new and not alone and fixed + self.spent + turn[3] > self.budget:
             yield self.close()
+            fixed = self.system[3] if self.system else 0
         if not self.new and self.old:
             # the longest run of latest turns that fits both the history's share and the budget; the turn
             # just before needs only the budget, so that an answer keeps its question
@@ -94,7 +97,7 @@ class Windows:
             "repeated": len(again),
             "loss": loss,
         }
-        if self.system is None and self.new[0][0] == 0 and self.new[0][1] == "system" and self.new[0][3] <= self.budget // 4:
+        if self.system is None and self.new[0][0] == 0 and self.new[0][1] == "system":
             self.system = self.new[0]
         # a system turn is repeated in its own place, not as history
         self.old = [t for t in [*self.old, *self.new] if self.system is None or t[0] != 0]
@@ -137,8 +140,11 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 51
 
     Returns one row per window: conv_id, window (0, 1, ...), text, n_tokens,
     repeated (how many of its first turns were in an earlier window) and loss
-    (character spans to learn from). A turn longer than the budget gets a
-    window of its own and is never cut. Turns follow by number, then by role
+    (character spans to learn from). The opening system turn is in every
+    window, whatever its size, and history gets only the room that is left. A
+    turn that doesn't fit the budget beside the system turn shares a window
+    with nothing else; that window is longer than the budget, as turns are
+    never cut. Turns follow by number, then by role
     and text where numbers repeat, null first; repeated rows are repeated
     turns. A null role or text counts as empty; rows with a null conv_id form
     one conversation. Other columns aren't read.

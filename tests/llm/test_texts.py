@@ -122,6 +122,19 @@ def test_chat_budget_holds_in_tokens_of_the_vocabulary(spark):
     assert len(windows) > 1 and all(r.n_tokens <= 300 for r in windows)
 
 
+def test_long_system_turn_opens_every_window(spark):
+    # made-up turns; the system turn takes most of the budget, and with turn 3 more than all of it
+    system, texts = "rule " * 200, ["ask " * 20, "say " * 20, "more " * 150, "end " * 20, "so " * 20, "yes " * 20]
+    rows = [(1, 0, "system", system)] + [(1, t, ("assistant", "user")[t % 2], x) for t, x in enumerate(texts, 1)]
+    rows += [(2, 0, "system", "rule " * 400), (2, 1, "user", "ask"), (2, 2, "assistant", "say")]
+    windows = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=300, history=100)
+    held = sorted((r for r in windows.collect()), key=lambda r: (r.conv_id, r.window))
+    assert all(chat.parse_window(r.text)[0][0] == "system" and len(chat.parse_window(r.text)) > 1 for r in held)
+    over = [[text for _, text, *_ in chat.parse_window(r.text)[1:]] for r in held if r.n_tokens > 300]
+    assert over == [[texts[2]], ["ask"], ["say"]]
+    assert {r.conv_id: r.n_turns for r in chat.summarize_windows(windows).collect()} == {1: 7, 2: 3}
+
+
 def test_scores_of_texts(spark, tmp_path):
     draw = np.random.default_rng(10)
     syllables = ["ba", "ko", "ti", "ru", "ne"]
