@@ -9,6 +9,11 @@ Spark's built-in functions.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from importlib import resources
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,15 +56,57 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
-#: Known texts: (SPDX identifier or a plain name, text). Titles are part of some copies, so both forms are listed.
-KNOWN_TEXTS = [
-    ("MIT", MIT),
-    ("MIT", "MIT License\n\n" + MIT),
+#: The publisher of the GNU licences has moved, and copies hold the address of their time.
+ADDRESS = re.compile(r"51\s+Franklin\s+St(?:reet)?,\s+Fifth\s+Floor,\s+Boston,?\s+MA\s+02110-1301,?\s+USA")
+ADDRESSES = (
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+)
+
+
+def is_title(paragraph: str) -> bool:
+    """Whether a paragraph is a heading: a few words that don't end as a sentence does."""
+    return len(paragraph.split()) < 20 and not paragraph.rstrip().endswith((".", ":", ","))
+
+
+def copies(text: str) -> Iterator[str]:
+    """The forms in which a licence text is handed on.
+
+    With and without its titles, the advice on how to apply it, and the
+    template line that users replace by their own copyright; short texts also
+    with "All rights reserved" ahead and with unnumbered conditions.
+    """
+    paragraphs = re.split(r"\n\s*\n", text.strip())
+    titles = next((i for i, x in enumerate(paragraphs) if not is_title(x)), 0)
+    body = "\n\n".join(paragraphs[titles:])
+    bodies = {body, re.sub(r"(?m)^\s*Copyright \[yyyy\].*$", "", body)}
+    for mark in (r"(?m)^\s*END OF TERMS AND CONDITIONS", r"(?m)^\s*(?:APPENDIX|ADDENDUM|Appendix)?:?\s*How to [Aa]pply", r"(?m)^ADDENDUM: How to use"):
+        bodies |= {re.split(mark, body)[0]}
+    bodies |= {ADDRESS.sub(address, x) for x in bodies for address in ADDRESSES}
+    if len(text) < 5000:
+        bodies |= {re.sub(r"(?m)^\s*\d\.", "", x) for x in bodies}
+        bodies |= {"All rights reserved.\n\n" + x for x in bodies}
+    for x in sorted(bodies):
+        for first in range(titles + 1):
+            yield "\n\n".join([*paragraphs[first:titles], x])
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """All copies of the licences in the folder ``license_texts``, whose files are named by SPDX identifier."""
+    files = sorted((resources.files(__package__) / "license_texts").iterdir(), key=lambda f: f.name)
+    texts = [(f.name.removesuffix(".txt").partition("_")[0], f.read_text(encoding="utf-8")) for f in files if f.name.endswith(".txt")]
+    texts += [("MIT", "MIT License\n\n" + MIT), ("MIT", "The MIT License (MIT)\n\n" + MIT), ("ISC", "ISC License\n\n" + ISC)]
+    return [(name, copy) for name, text in texts for copy in copies(text)]
+
+
+#: Notices of one line: (SPDX identifier or a plain name, text).
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
-    ("ISC", ISC),
-    ("ISC", "ISC License\n\n" + ISC),
     ("ISC", "SPDX-License-Identifier: ISC"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License, Version 2.0."),
@@ -107,10 +154,13 @@ def with_digests(texts: DataFrame) -> DataFrame:
     )
 
 
-def known_digests(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN_TEXTS) -> DataFrame:
-    """Digests of known texts: digest, license. Texts of equal form are listed once, under the first name."""
-    listed = F.array(*(F.struct(F.lit(i).alias("n"), F.lit(name).alias("license"), F.lit(text).alias("text")) for i, (name, text) in enumerate(texts)))
-    rows = with_digests(spark.range(1).select(F.inline(listed)))
+def known_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Digests of known texts, by default whole licences and notices: digest, license.
+
+    Texts of equal form are listed once, under the first name.
+    """
+    names, known = zip(*(texts or [*NOTICES, *whole_texts()]))
+    rows = with_digests(spark.createDataFrame(pa.table({"n": range(len(names)), "license": names, "text": known})))
     return rows.where("digest is not null").groupBy("digest").agg(F.min_by("license", "n").alias("license"))
 
 
@@ -129,7 +179,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     lines = F.transform(F.coalesce("line_digests", F.array().cast("array<string>")), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("found")))
     looked_up = (
         rows.select("row", "doc_id", F.inline(F.concat(whole, lines)))
-        .join(known.withColumnRenamed("digest", "found"), "found", "left")
+        .join(F.broadcast(known.withColumnRenamed("digest", "found")), "found", "left")
         .where("whole or license is not null")
     )
     return looked_up.groupBy("row", "doc_id").agg(

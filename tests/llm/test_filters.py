@@ -1,5 +1,7 @@
 """Line rules, the line field, licences and URL reputation on small made-up rows."""
 
+from pathlib import Path
+
 import numpy as np
 
 from routeforge.llm import hosts, licenses, linequality, linerules
@@ -81,6 +83,19 @@ def test_licences_by_canonical_text(spark):
     assert out == [(1, "MIT", ()), (1, "MIT", ()), (2, None, ("MIT",)), (3, None, ()), (4, None, ()), (5, None, ())]
 
 
+def test_whole_licences_with_and_without_titles(spark):
+    folder = Path(licenses.__file__).parent / "license_texts"
+    whole = {f.stem.partition("_")[0]: f.read_text() for f in sorted(folder.iterdir())}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(whole)
+    apache, gpl, bsd = whole["Apache-2.0"], whole["GPL-2.0"], whole["BSD-2-Clause"]
+    rows = [*whole.items(), ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 A. Name"))]
+    rows += [("Apache-2.0", apache[: apache.index("APPENDIX")]), ("GPL-2.0", gpl[gpl.index("Copyright") :])]
+    rows += [("BSD-2-Clause", bsd[bsd.index("Redistribution") :].replace("1.", "*").replace("2.", "*")), (None, gpl[: len(gpl) // 2])]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.license for r in licenses.scan_licenses(docs, licenses.known_digests(spark)).collect()}
+    assert [found[i] for i in range(len(rows))] == [name for name, _ in rows]
+
+
 def test_url_rules_and_reputation(spark):
     rules = [hosts.Rule("allow", "com/"), hosts.Rule("block", "example.com/en/"), hosts.Rule("allow", "www.example.com/en/")]
     urls = ["http://WWW.Example.com/en/x?q", "https://m.example.com/en/#a", "http://example.com", "http://notexample.com/en/", "no url", None, "http://bad.org/", "http://good.org/a", "http://new.bad.org/"]
