@@ -1,25 +1,19 @@
 """Language-model scores by logistic mixing of hashed-context bit predictors.
 
-A word is spelled as the bits of its bytes. Several predictors each guess the
-next bit from counts kept under a hash of the preceding one to four letters.
-Their guesses are mixed in the logistic domain by weights that a gate picks
-by how much the longer contexts have been seen, and that are refined by a
-small step after every group of bits. That gives any word a probability.
-
-A text is scored word by word with a blend of three sources: the spelling
-model, the word's share of the training corpus, and the words the text has
-used so far. Several blends run side by side, and each counts by how well it
-has predicted the text, so the blend adapts to every document.
-
-Work is shared so that no word is handled more often than needed: texts are
-packed into blocks that list their distinct words once; counts are summed and
-spellings scored once per distinct word of the corpus; a join hands each block
-the figures of its words.
+A text is predicted as the bits of its running bytes. Several predictors each
+guess the next bit from counts kept under a hash of the one to nine letters
+before, across word borders. Their guesses are mixed in the logistic domain
+by weights that a gate picks by how much the longer contexts have been seen.
+While a text is scored, its own errors go on moving the weights, so the
+mixture adapts to every document.
+
+The tables of counts grow with the number of distinct words in the training
+texts. Every task that trains or scores holds them in memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,13 +24,16 @@ from pyspark.sql import functions as F
 
 from routeforge.llm.batches import slices, utf8
 
-ORDERS = 4
-SLOT_BITS = 18
+#: Letters in each context.
+LENGTHS = (1, 2, 3, 4, 6, 9)
+ORDERS = len(LENGTHS)
+#: Slots for each context length: at least two to this power, and so many for each distinct word.
+SLOT_BITS, SLOTS_PER_WORD = 18, 2
 GATES = 16
-#: Blends of corpus share, spelling and the text's own words; each row sums to 1.
-BLENDS = np.array([[0.95, 0.04, 0.01], [0.90, 0.09, 0.01], [0.78, 0.20, 0.02], [0.60, 0.15, 0.25], [0.25, 0.05, 0.70]])
-#: Taken off every corpus count and given to spelling: a word seen once is rarer than once per corpus.
-DISCOUNT = 0.4
+#: Closes a text; never part of UTF-8.
+END = b"\xff"
+#: Letters of a text between two steps of its weights, and the size of a step.
+STRIDE, RATE = 64, 0.3
 BLOCK_SCHEMA = "block long, doc_ids array<long>, train array<boolean>, sizes array<long>, bytes array<long>, words array<string>, counts array<long>, tokens binary"
 
 
@@ -103,69 +100,77 @@ class Spelling:
     weights: np.ndarray
 
     @staticmethod
-    def empty() -> Spelling:
-        slots = np.zeros(ORDERS << SLOT_BITS, np.float32)
-        weights = np.full((GATES, ORDERS + 1), 1.0 / ORDERS)
+    def empty(slot_bits: int = SLOT_BITS) -> Spelling:
+        slots = np.zeros(ORDERS << slot_bits, np.uint32)
+        weights = np.full((GATES, ORDERS + 1), 1.0 / ORDERS, np.float32)
         weights[:, ORDERS] = 0
         return Spelling(slots, slots, weights)
 
 
-def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of the words, each closed by a blank, and where each word starts."""
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    return np.frombuffer(b" ".join([*words, b""]), np.uint8), np.cumsum(sizes) - sizes
+def spelled(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of the texts, each closed by an end, and each letter's place in its text."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    letters = np.frombuffer(END.join([*texts, b""]), np.uint8)
+    return letters, np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def bits_in_context(letters: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of a byte's 8 bits: the bit of every letter, and its slots, one row for each context length.
-
-    A context is the letters before within the word and the bits so far.
-    """
-    place = np.arange(len(letters)) - np.repeat(starts, np.diff(starts, append=len(letters)))
-    contexts, last = [], np.zeros(len(letters), np.uint64)
-    for order in range(1, ORDERS + 1):
+def contexts_of(letters: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Hashes of the letters before each letter within its text, one row for each context length."""
+    found, last = [], np.zeros(len(letters), np.uint64)
+    for order in range(1, LENGTHS[-1] + 1):
         before = np.zeros(len(letters), np.uint64)
         before[order:] = letters[:-order]
         last = last * np.uint64(0x100000001B3) + np.where(place >= order, before, np.uint64(0)) + np.uint64(1)
-        contexts.append(last * np.uint64(0x9E3779B97F4A7C15))
+        if order in LENGTHS:
+            found.append(last * np.uint64(0x9E3779B97F4A7C15))
+    return np.stack(found)
+
+
+def bits_in_context(letters: np.ndarray, contexts: np.ndarray, slots: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of a byte's 8 bits: the bit of every letter, and its slots by its contexts and the bits so far."""
+    slot_bits = (slots // ORDERS).bit_length() - 1
+    first = (np.arange(ORDERS) << slot_bits)[:, None]
     for bit in range(8):
         so_far = (letters.astype(np.uint64) | np.uint64(256)) >> np.uint64(8 - bit)
-        salt = so_far * np.uint64(0xD6E8FEB86659FD93)
-        slots = [
-            (((h ^ salt) * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + (i << SLOT_BITS)
-            for i, h in enumerate(contexts)
-        ]
-        yield letters >> (7 - bit) & 1, np.stack(slots)
+        mixed = (contexts ^ (so_far * np.uint64(0xD6E8FEB86659FD93))) * np.uint64(0xFF51AFD7ED558CCD)
+        yield letters >> (7 - bit) & 1, (mixed >> np.uint64(64 - slot_bits)).astype(np.int64) + first
+
+
+def all_bits(texts: list[bytes], slots: int, step: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    letters, place = spelled(texts)
+    contexts = contexts_of(letters, place)
+    for at in range(0, len(letters), step):
+        yield from bits_in_context(letters[at : at + step], contexts[:, at : at + step], slots)
 
 
 def guesses(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each predictor's guess in the logistic domain with a constant, and the gate."""
-    stretched = np.ones((ORDERS + 1, zeros.shape[1]))
-    stretched[:ORDERS] = np.log((ones + 0.1) / (zeros + 0.1))
+    stretched = np.ones((ORDERS + 1, zeros.shape[1]), np.float32)
+    stretched[:ORDERS] = np.log((ones + np.float32(0.1)) / (zeros + np.float32(0.1)))
     seen = zeros[-2:] + ones[-2:]
     level = (seen > 0).astype(np.int64) + (seen > 3) + (seen > 15)
     return stretched, level[0] * 4 + level[1]
 
 
-def count_bits(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of 0 and 1 bits in every slot over the words."""
-    zeros, ones = np.zeros(ORDERS << SLOT_BITS), np.zeros(ORDERS << SLOT_BITS)
-    for bit, slots in bits_in_context(*spelled(words)):
-        ones += np.bincount(slots[:, bit == 1].ravel(), minlength=len(ones))
-        zeros += np.bincount(slots[:, bit == 0].ravel(), minlength=len(zeros))
+def count_bits(texts: list[bytes], into: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of 0 and 1 bits in every slot over the texts, added to those given."""
+    zeros, ones = into or (np.zeros(ORDERS << SLOT_BITS, np.uint32), np.zeros(ORDERS << SLOT_BITS, np.uint32))
+    for bit, slots in all_bits(texts, len(zeros)):
+        np.add.at(ones, slots[:, bit == 1].ravel(), np.uint32(1))
+        np.add.at(zeros, slots[:, bit == 0].ravel(), np.uint32(1))
     return zeros, ones
 
 
-def refine_weights(model: Spelling, words: list[bytes], rate: float = 0.02, group: int = 4096) -> np.ndarray:
-    """Weights after one pass over the words, with a step after every group of bits.
+def refine_weights(model: Spelling, texts: list[bytes], rate: float = 0.02, group: int = 4096) -> np.ndarray:
+    """Weights after one pass over the texts, with a step after every group of bits.
 
-    Each word is taken out of the counts while it is predicted, or the longest
-    context would look surer than it is for new words.
+    Each bit is taken out of the counts while it is predicted, or the longest
+    context would look surer than it is for new texts.
     """
     weights = model.weights.copy()
-    for bit, slots in bits_in_context(*spelled(words)):
-        zeros = np.maximum(model.zeros[slots] - (bit == 0), 0)
-        ones = np.maximum(model.ones[slots] - (bit == 1), 0)
+    for bit, slots in all_bits(texts, len(model.zeros)):
+        zeros = np.maximum(model.zeros[slots].astype(np.float32) - (bit == 0), 0)
+        ones = np.maximum(model.ones[slots].astype(np.float32) - (bit == 1), 0)
         inputs, gate = guesses(zeros, ones)
         for at in range(0, len(bit), group):
             x, g = inputs[:, at : at + group], gate[at : at + group]
@@ -176,112 +181,107 @@ def refine_weights(model: Spelling, words: list[bytes], rate: float = 0.02, grou
     return weights
 
 
-def spelling_scores(model: Spelling, words: list[bytes]) -> np.ndarray:
-    """Natural logarithm of the probability of each word, its end included."""
-    letters, starts = spelled(words)
-    total = np.zeros(len(letters))
-    for bit, slots in bits_in_context(letters, starts):
-        inputs, gate = guesses(model.zeros[slots], model.ones[slots])
-        mixed = (model.weights[gate].T * inputs).sum(0)
-        total -= np.logaddexp(0, np.where(bit == 1, -mixed, mixed))
-    return np.add.reduceat(total, starts) if len(starts) else total
+def spelling_scores(model: Spelling, texts: list[bytes]) -> np.ndarray:
+    """Natural logarithm of the probability of each text, its end included.
 
-
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    for batch in batches:
-        for part in slices(iter([batch]), "word", 1 << 19):
-            yield part, utf8(part.column("word"))
-
-
-def learn_spelling(lexicon: DataFrame) -> Spelling:
-    """Learn to spell from all words of the training texts, each counted once.
-
-    New words resemble the list of words more than running text. The tables
-    have a fixed number of slots, so what reaches the driver is bounded.
+    All texts advance together by a stride of letters; then each one's weights
+    take a step against its own errors.
+    """
+    letters, place = spelled(texts)
+    contexts, owner = contexts_of(letters, place), np.cumsum(place == 0) - 1
+    order = np.argsort(place // STRIDE, kind="stable")
+    ends = np.cumsum(np.bincount(place // STRIDE))
+    total, shift = np.zeros(len(texts)), np.zeros((ORDERS + 1, len(texts)), np.float32)
+    for start, end in zip([0, *ends], ends):
+        now = order[start:end]
+        starts = np.flatnonzero(np.diff(owner[now], prepend=-1))
+        running, sizes = owner[now][starts], np.diff(starts, append=len(now))
+        own, slope = np.repeat(shift[:, running], sizes, axis=1), np.zeros((ORDERS + 1, len(running)), np.float32)
+        for bit, slots in bits_in_context(letters[now], contexts[:, now], len(model.zeros)):
+            inputs, gate = guesses(model.zeros[slots].astype(np.float32), model.ones[slots].astype(np.float32))
+            mixed = np.clip(((model.weights.T[:, gate] + own) * inputs).sum(0), -30, 30)
+            total[running] -= np.add.reduceat(np.logaddexp(0, np.where(bit == 1, -mixed, mixed)), starts)
+            slope += np.add.reduceat((bit - 1 / (1 + np.exp(-mixed))).astype(np.float32) * inputs, starts, axis=1)
+        shift[:, running] += RATE * slope / (8 * sizes)
+    return total
+
+
+def running(text: bytes) -> bytes:
+    """The words of a text in lower case, set apart by single blanks."""
+    return b" ".join(text.lower().split())
+
+
+def chunks(texts: Iterable[bytes], size: int = 1 << 19) -> Iterator[list[bytes]]:
+    """Cut a list of texts into lists of about ``size`` bytes."""
+    held, total = [], 0
+    for text in texts:
+        held.append(text)
+        total += len(text)
+        if total >= size:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
+def learn_spelling(texts: DataFrame, distinct: int) -> Spelling:
+    """Learn to predict the running text of all rows (text), which have ``distinct`` words.
+
+    One task for each core counts into a table of its own; the tables are
+    summed piece by piece.
     """
-    words = lexicon.where("n > 0").select("word")
+    context = texts.sparkSession.sparkContext
+    slot_bits = max(SLOT_BITS, (SLOTS_PER_WORD * distinct).bit_length())
+    rows, piece = texts.coalesce(context.defaultParallelism), 1 << SLOT_BITS
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+        for batch in slices(batches, "text"):
+            yield from chunks([running(text) for text in utf8(batch.column("text"))])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        zeros, ones = np.zeros(ORDERS << SLOT_BITS), np.zeros(ORDERS << SLOT_BITS)
-        for _, part in chunks(batches):
-            more = count_bits(part)
-            zeros += more[0]
-            ones += more[1]
-        used = np.flatnonzero(zeros + ones)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(zeros[used]), pa.array(ones[used])], ["slot", "zeros", "ones"])
-
-    table = words.mapInArrow(count, "slot long, zeros double, ones double").groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-    found, model = table.toArrow(), Spelling.empty()
-    zeros, ones = model.zeros.copy(), model.ones.copy()
-    slots = found["slot"].to_numpy()
-    zeros[slots], ones[slots] = found["zeros"].to_numpy(), found["ones"].to_numpy()
-    shared = words.sparkSession.sparkContext.broadcast(Spelling(zeros, ones, model.weights))
+        table = None
+        for part in parts(batches):
+            table = count_bits(part, table or (np.zeros(ORDERS << slot_bits, np.uint32), np.zeros(ORDERS << slot_bits, np.uint32)))
+        for at in range(0, len(table[0]) if table else 0, piece):
+            yield pa.RecordBatch.from_pydict({"piece": [at // piece], "zeros": [table[0][at : at + piece].tobytes()], "ones": [table[1][at : at + piece].tobytes()]})
+
+    def add(found: pa.Table) -> pa.Table:
+        zeros, ones = (sum(np.frombuffer(x.as_buffer(), np.uint32).astype(np.int64) for x in found[name]) for name in ("zeros", "ones"))
+        # both counts of a slot shrink alike where one outgrows 16 bits
+        scale = np.maximum(np.maximum(zeros, ones) / 65535, 1)
+        return pa.table({"piece": found["piece"][:1], "zeros": [(zeros / scale).astype(np.uint16).tobytes()], "ones": [(ones / scale).astype(np.uint16).tobytes()]})
+
+    schema = "piece long, zeros binary, ones binary"
+    zeros, ones = np.zeros(ORDERS << slot_bits, np.uint16), np.zeros(ORDERS << slot_bits, np.uint16)
+    for row in rows.mapInArrow(count, schema).groupBy("piece").applyInArrow(add, schema).toLocalIterator():
+        at = slice(row.piece * piece, (row.piece + 1) * piece)
+        zeros[at], ones[at] = np.frombuffer(row.zeros, np.uint16), np.frombuffer(row.ones, np.uint16)
+    weights = Spelling.empty().weights
+    shared = context.broadcast(Spelling(zeros, ones, weights))
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, seen = shared.value, 0
-        for _, part in chunks(batches):
+        for part in parts(batches):
             now = Spelling(now.zeros, now.ones, refine_weights(now, part))
-            seen += len(part)
+            seen += sum(map(len, part))
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([now.weights.tobytes()], pa.binary())], ["seen", "weights"])
 
     # tasks refine on their own; the mean of their weights, one row a task, is what all use
-    found = words.mapInArrow(refine, "seen long, weights binary").collect()
-    weights = model.weights
+    found = rows.mapInArrow(refine, "seen long, weights binary").collect()
     if found:
-        parts = np.stack([np.frombuffer(r.weights).reshape(weights.shape) for r in found])
-        weights = np.average(parts, 0, [r.seen for r in found])
+        weights = np.average([np.frombuffer(r.weights, np.float32).reshape(weights.shape) for r in found], 0, [r.seen for r in found]).astype(np.float32)
+    shared.unpersist()
     return Spelling(zeros, ones, weights)
 
 
-def score_words(lexicon: DataFrame, model: Spelling) -> DataFrame:
-    """Add ``spelled``, the natural logarithm of each word's probability by its spelling."""
-    shared = lexicon.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, words in chunks(batches):
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(spelling_scores(shared.value, words))], ["word", "n", "spelled"])
-
-    return lexicon.select("word", "n").mapInArrow(run, "word string, n long, spelled double")
-
-
-def earlier_uses(tokens: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """How often each token came before in its own text."""
-    key = owner * (int(tokens.max(initial=0)) + 1) + tokens
-    order = np.argsort(key, kind="stable")
-    fresh = np.diff(key[order], prepend=-1) != 0
-    run = np.arange(len(key)) - np.maximum.accumulate(np.where(fresh, np.arange(len(key)), 0))
-    out = np.empty(len(key), np.int64)
-    out[order] = run
-    return out
-
-
-def score_block(tokens: np.ndarray, sizes: np.ndarray, counts: np.ndarray, spellings: np.ndarray, end: tuple[int, float], total: int, distinct: int) -> dict[str, np.ndarray]:
-    """Scores of a block's texts as base-10 logarithms.
-
-    ``counts`` and ``spellings`` are those of the block's words; ``end`` has
-    both for the end of a text.
-    """
+def score_block(tokens: np.ndarray, sizes: np.ndarray, counts: np.ndarray, ends: int, total: int, distinct: int) -> dict[str, np.ndarray]:
+    """Known tokens and add-one scores of a block's texts; ``counts`` are those of the block's words."""
     texts = len(sizes)
-    owner = np.repeat(np.arange(texts), sizes)
-    n, log_spelled = counts[tokens], spellings[tokens]
-    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    spelling = np.exp(log_spelled)
-    own = np.where(place > 0, earlier_uses(tokens, owner) / np.maximum(place, 1), spelling)
-    smooth, size = total + distinct + 1, max(total, 1)
-    shares = np.maximum(n - DISCOUNT, 0) / size + DISCOUNT * distinct / size * spelling
-    last = np.exp(end[1])
-    last_share = max(end[0] - DISCOUNT, 0) / size + DISCOUNT * distinct / size * last
-    runs = np.zeros((texts, len(BLENDS)))
-    for i, (corpus, spell, text) in enumerate(BLENDS):
-        mixed = corpus * shares + spell * spelling + text * own
-        # very long words have probabilities below what a float holds; only their spelling counts
-        logs = np.where(mixed > 1e-290, np.log(np.maximum(mixed, 1e-290)), log_spelled + np.log(spell))
-        runs[:, i] = np.bincount(owner, logs, texts) + np.log(corpus * last_share + spell * last)
-    best = runs.max(1, keepdims=True)
-    score = best[:, 0] + np.log(np.exp(runs - best).mean(1))
-    base = np.bincount(owner, np.log10((n + 1) / smooth), texts) + np.log10((end[0] + 1) / smooth)
-    return {"n_known": np.bincount(owner, n > 0, texts).astype(np.int64) + (end[0] > 0), "base_score": base, "score": score / np.log(10)}
+    owner, n = np.repeat(np.arange(texts), sizes), counts[tokens]
+    smooth = total + distinct + 1
+    base = np.bincount(owner, np.log10((n + 1) / smooth), texts) + np.log10((ends + 1) / smooth)
+    return {"n_known": np.bincount(owner, n > 0, texts).astype(np.int64) + (ends > 0), "base_score": base}
 
 
 def score_texts(docs: DataFrame, train: Column, scratch: str, block_bytes: int = 16 << 20) -> DataFrame:
@@ -306,15 +306,18 @@ def score_texts(docs: DataFrame, train: Column, scratch: str, block_bytes: int =
     texts = blocks.select(F.sum(F.size(F.filter("train", lambda x: x)))).first()[0] or 0
     total, distinct = words + texts, known + (texts > 0)
 
-    model = learn_spelling(lexicon)
-    end = (texts, float(spelling_scores(model, [b""])[0]))
-    figures = listed.select("block", "place", F.col("words").alias("word")).join(score_words(lexicon, model), "word").select("block", "place", "n", "spelled")
+    shared = spark.sparkContext.broadcast(learn_spelling(rows.where("train").select("text"), known))
+    figures = listed.select("block", "place", F.col("words").alias("word")).join(lexicon, "word").select("block", "place", "n")
 
     def run(block: pa.Table, figures: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
         order = np.argsort(figures["place"].to_numpy())
         sizes, held = np.array(row["sizes"], np.int64), np.array(row["bytes"], float)
-        found = score_block(np.frombuffer(row["tokens"], "<u4").astype(np.int64), sizes, figures["n"].to_numpy()[order], figures["spelled"].to_numpy()[order], end, total, distinct)
+        tokens = np.frombuffer(row["tokens"], "<u4").astype(np.int64)
+        found = score_block(tokens, sizes, figures["n"].to_numpy()[order], texts, total, distinct)
+        words = np.array([*(w.encode() for w in row["words"]), None], object)
+        running_texts = (b" ".join(words[tokens[end - n : end]]) for n, end in zip(sizes, np.cumsum(sizes)))
+        found["score"] = np.concatenate([spelling_scores(shared.value, part) for part in chunks(running_texts)]) / np.log(10)
         bits = np.where(held > 0, -found["score"] * np.log2(10) / np.maximum(held, 1), np.nan)
         return pa.table(
             {
@@ -330,5 +333,5 @@ def score_texts(docs: DataFrame, train: Column, scratch: str, block_bytes: int =
         )
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    packed = spark.read.parquet(f"{scratch}/blocks").select("block", "doc_ids", "train", "sizes", "bytes", "tokens")
+    packed = spark.read.parquet(f"{scratch}/blocks").select("block", "doc_ids", "train", "sizes", "bytes", "words", "tokens")
     return packed.groupBy("block").cogroup(figures.groupBy("block")).applyInArrow(run, schema)

@@ -165,3 +165,14 @@ def test_spelling_learns_the_shape_of_words_and_is_a_distribution():
     letters[32] = b""  # a blank ends a word
     first = np.exp([contextmix.spelling_scores(model, [x])[0] for x in letters if x])
     assert first.sum() < 1
+
+
+def test_word_order_counts():
+    draw = np.random.default_rng(13)
+    words = ["".join(draw.choice(list("abcdefgh"), 5)) for _ in range(40)]
+    fluent = lambda n: [words[(at + i) % 40] for at in [draw.integers(40)] for i in range(n)]
+    seen = [" ".join(fluent(30)).encode() for _ in range(60)]
+    model = contextmix.Spelling(*contextmix.count_bits(seen), contextmix.Spelling.empty().weights)
+    text = fluent(30)
+    good, shuffled = contextmix.spelling_scores(model, [" ".join(text).encode(), " ".join(draw.permutation(text)).encode()])
+    assert good > shuffled + 30
