@@ -89,8 +89,7 @@ def line_fails(line: str, rules: LineRules) -> str | None:
 def clean_text(text: str, rules: LineRules) -> tuple[str, float]:
     """The text without failing lines, and the share of its word characters that they held.
 
-    A line repeated from earlier in the text is judged as before. Notices are
-    removed but don't count as loss, since they say nothing about the rest.
+    A line repeated from earlier in the text is judged as before.
     """
     verdicts: dict[str, str | None] = {}
     kept, total, lost = [], 0, 0
@@ -101,7 +100,7 @@ def clean_text(text: str, rules: LineRules) -> tuple[str, float]:
         total += size
         if verdicts[line] is None:
             kept.append(line)
-        elif verdicts[line] != "boilerplate":
+        else:
             lost += size
     return "\n".join(kept), lost / total if total else 0.0
 

@@ -29,7 +29,7 @@ def test_repeat_words_equal_brute_force():
         assert linerules.count_repeat_words(words) == len(covered)
 
 
-def test_failing_lines_go_and_notices_count_no_loss(spark):
+def test_failing_lines_go_and_good_prose_stays(spark):
     menu = "Home | News | Sport | Shop"
     junk = "\n".join(f"{w} | item | link | more | menu" for w in ("one", "two", "three") * 40)
     rows = [(1, f"{menu}\n{PROSE}\nAll rights reserved."), (2, f"{PROSE}\n{junk}"), (3, None), (4, ""), (5, "SHOUT! " * 80), (1, PROSE)]
@@ -39,6 +39,12 @@ def test_failing_lines_go_and_notices_count_no_loss(spark):
     assert {r.cleaned for r in out if r.doc_id == 1} == {PROSE}
 
 
+def test_texts_made_of_notices_are_rejected():
+    notices = "\n".join(f"Copyright {1990 + i} by the {w} club of this town" for i, w in enumerate("chess rowing garden bridge walking singing running sewing".split()))
+    found = linerules.judge(f"{notices}\nTwo boats lay there in spring.", linerules.LineRules())
+    assert not found["base_failed"] and found["lost_share"] > 0.4 and not found["kept"]
+
+
 def test_line_field_tells_junk_from_prose_on_unseen_texts(spark):
     draw = np.random.default_rng(2)
     word = lambda: "".join(draw.choice(list("abcdefgh"), 5))
