@@ -160,8 +160,8 @@ def fit_field(x: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int
     return LineField(weights, links)
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 4000, sample_lines: int = 200) -> LineField:
-    """Fit the field on at most ``sample_docs`` labelled documents, ``sample_lines`` lines of each.
+def train_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 4000) -> LineField:
+    """Fit the field on at most ``sample_docs`` labelled documents, with all their lines.
 
     ``labels`` has doc_id and quality (0 or 1). The sample is the same on
     every run: ids in the order of their hash. Rows without an id or label are
@@ -176,8 +176,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 4000, s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            texts = [None if t is None else "\n".join(t.split("\n", sample_lines)[:sample_lines]) for t in batch.column("text").to_pylist()]
-            x, sizes, counts = document_features(texts)
+            x, sizes, counts = document_features(batch.column("text").to_pylist())
             x = np.hstack([x, sizes[:, None]])
             parts = [x[end - n : end].astype("<f4").tobytes() for n, end in zip(counts, np.cumsum(counts))]
             yield pa.RecordBatch.from_arrays([batch.column("quality").cast(pa.int32()), pa.array(parts, pa.binary())], ["quality", "x"])

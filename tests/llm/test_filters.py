@@ -45,6 +45,17 @@ def test_texts_made_of_notices_are_rejected():
     assert not found["base_failed"] and found["lost_share"] > 0.4 and not found["kept"]
 
 
+def test_junk_late_in_long_texts_is_learned(spark):
+    draw = np.random.default_rng(3)
+    word = lambda: "".join(draw.choice(list("abcdefgh"), 5))
+    good = lambda n: "\n".join(" ".join(word() for _ in range(8)) + "." for _ in range(n))
+    junk = lambda n: "\n".join(" | ".join(word() for _ in range(8)) for _ in range(n))
+    docs = spark.createDataFrame([(i, good(220) if i % 2 else f"{good(200)}\n{junk(200)}") for i in range(12)], "doc_id long, text string")
+    field = linequality.train_quality(docs, spark.createDataFrame([(i, i % 2) for i in range(12)], "doc_id long, quality int"))
+    low, high = field.scores([junk(5), good(5)])
+    assert low < 0.3 and high > 0.7
+
+
 def test_line_field_tells_junk_from_prose_on_unseen_texts(spark):
     draw = np.random.default_rng(2)
     word = lambda: "".join(draw.choice(list("abcdefgh"), 5))
