@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeforge.llm import bpe, contextmix, decontaminate, jaccard, licenses, linequality, linerules, tokenstore
+from routeforge.llm import bpe, contextmix, decontaminate, jaccard, lexical, licenses, linededup, linequality, linerules, tokenstore
 from routeforge.session import scratch_path
 from routeforge.sources.tables import read_table
 
@@ -58,3 +58,14 @@ def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def group_similar(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents that share three quarters of their five-word runs."""
     return jaccard.group_similar(read_table(spark, root, "documents"), scratch_path(spark, "similar"))
+
+
+def rank_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Rank all documents for the text of each benchmark item, and return its twenty best."""
+    return lexical.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), scratch_path(spark, "ranked"))
+
+
+def drop_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Take lines out of all documents that an earlier document holds; returns counts and a digest of what stays."""
+    kept = linededup.drop_shared_lines(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
