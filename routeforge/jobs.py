@@ -21,7 +21,7 @@ from routeforge.plans.network import (
 )
 from routeforge.plans.serving import Serving
 from routeforge.plans import validation as v
-from routeforge.session import scratch_path
+from routeforge.session import materialize, scratch_path
 from routeforge.sources import staging
 from routeforge.sources.tables import Feed
 
@@ -199,6 +199,14 @@ def headway_resolution_stats(spark, root):
     return Headways.of(_net(spark, root)).stats()
 
 
+def lookup_headways(spark, root):
+    """How often the route and direction of every journey request runs at the requested time."""
+    from routeforge.plans.queries import lookup_headways as f
+
+    net = _net(spark, root)
+    return f(net.feed.raw("journey_requests"), net)
+
+
 # --- serving ----------------------------------------------------------------
 
 def rekey_operators(spark, root):
@@ -390,19 +398,35 @@ def served_stops(s: Serving) -> DataFrame:
     return s.net.pattern_stops(only_routed=False).where(F.col("place_id").isNotNull()).join(pats, "pattern_id")
 
 
+def busiest_place(s: Serving) -> int | None:
+    """The place where most served routes stop, if there is any."""
+    from routeforge.plans.queries import stop_interchange_ranking as rank
+
+    top = rank(s, 1).select("place_id").collect()
+    return top[0]["place_id"] if top else None
+
+
 def min_boardings_from_place(spark, root, origin: int | None = None, max_boardings: int = 4):
     from routeforge.operators.graph import least_boardings
-    from routeforge.plans.queries import stop_interchange_ranking as rank
 
     s = _serving(spark, root)
+    origin = busiest_place(s) if origin is None else origin
     if origin is None:
-        top = rank(s, 1).select("place_id").collect()
-        if not top:
-            return spark.createDataFrame([], "place_id bigint, boardings int")
-        origin = top[0]["place_id"]
+        return spark.createDataFrame([], "place_id bigint, boardings int")
     return least_boardings(served_stops(s), origin, max_boardings)
 
 
+def cheapest_journeys_from_place(spark, root, origin: int | None = None):
+    """The cheapest fare from one place, by default the busiest, to every place that paid rides can reach."""
+    from routeforge.operators.graph import cheapest_journeys
+
+    s = _serving(spark, root)
+    origin = busiest_place(s) if origin is None else origin
+    if origin is None:
+        return spark.createDataFrame([], "place_id bigint, amount_cents bigint, rides int")
+    return cheapest_journeys(materialize(served_stops(s)), Fares(s.net).fare_segments(), origin)
+
+
 def stop_network_components(spark, root):
     from pyspark.sql import Window as W
 

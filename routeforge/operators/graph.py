@@ -1,6 +1,6 @@
-"""Graph jobs on edge tables: connected components and least boardings.
+"""Graph jobs on edge tables: connected components, least boardings and cheapest journeys.
 
-Both iterate joins and aggregations and cut lineage with a reliable
+All iterate joins and aggregations and cut lineage with a reliable
 checkpoint each round, so a long chain of rounds never grows the plan.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeforge.session import checkpoint_root
+from routeforge.session import checkpoint_root, materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -93,3 +93,71 @@ def least_boardings(stops: DataFrame, origin, max_boardings: int = 4) -> DataFra
         reached = reached.unionByName(new).checkpoint()
         frontier = new.select("place_id")
     return reached
+
+
+def covering_blocks(since, until) -> F.Column:
+    """Aligned blocks of 1, 2, 4, ... positions that together cover ``since`` to ``until``, both included.
+
+    An array of (size, block): block ``b`` of a size covers positions ``b * size`` to ``b * size + size - 1``.
+    At each size at most the first and the last block of what is left stick out and are taken.
+    """
+    left = F.struct(since.cast("long").alias("a"), until.cast("long").alias("b"), F.array().cast("array<struct<size:long,block:long>>").alias("taken"))
+
+    def narrow(state, level):
+        size = F.pow(F.lit(2), level).cast("long")
+        a, b = state["a"], state["b"]
+        first, last = (a <= b) & (a % 2 == 1), (a <= b) & (b % 2 == 0)
+        take = lambda use, block: F.when(use, F.array(F.struct(size.alias("size"), block.alias("block")))).otherwise(F.array())
+        return F.struct(
+            F.shiftright(a + 1, 1).alias("a"), (F.shiftright(b + 1, 1) - 1).alias("b"),
+            F.concat(state["taken"], take(first, a), take(last, b)).alias("taken"),
+        )
+
+    levels = F.sequence(F.lit(0), F.length(F.bin(until.cast("long"))))
+    return F.aggregate(levels, left, narrow, lambda state: state["taken"])
+
+
+def cheapest_journeys(stops: DataFrame, fares: DataFrame, origin) -> DataFrame:
+    """Least cost from ``origin`` to every place that rides can reach, and the fewest rides among those of that cost.
+
+    ``stops`` has (pattern_id, route_id, seq, place_id); ``fares`` has
+    (route_id, origin_seq, dest_from_seq, dest_to_seq, amount_cents): a ride
+    from the stop at ``origin_seq`` to any later stop in the range. Journeys
+    change rides at one place. A fare without an amount, or with one below 0,
+    gives no ride.
+
+    Pairs of stops are never listed. A fare's range is cut into a few aligned
+    blocks, a place pays its way into blocks, and every stop belongs to one
+    block of each size. Each round starts from the places that the last one
+    improved, keeps the best way into each block, and ends when none improves.
+    """
+    checkpoint_root(stops.sparkSession)
+    line = ["pattern_id", "size", "block"]
+    longest = stops.groupBy("pattern_id").agg(F.max("seq").alias("last_seq"))
+    boards = stops.join(fares.where("amount_cents >= 0"), (stops["route_id"] == fares["route_id"]) & (stops["seq"] == fares["origin_seq"]))
+    boards = boards.join(longest, "pattern_id").select(
+        "place_id", "pattern_id", "amount_cents",
+        F.greatest("dest_from_seq", F.col("seq") + 1).alias("since"), F.least("dest_to_seq", "last_seq").alias("until"),
+    ).where("since <= until")
+    enter = materialize(
+        boards.select("place_id", "pattern_id", "amount_cents", F.inline(covering_blocks(F.col("since"), F.col("until"))))
+        .groupBy("place_id", *line).agg(F.min("amount_cents").alias("amount_cents"))
+    )
+    sizes = F.transform(F.sequence(F.lit(0), F.length(F.bin("seq"))), lambda level: F.pow(F.lit(2), level).cast("long"))
+    leave = materialize(
+        stops.select("pattern_id", "place_id", "seq", F.explode(sizes).alias("size"))
+        .select("pattern_id", "size", F.floor(F.col("seq") / F.col("size")).alias("block"), "place_id").distinct()
+        .join(enter.select(*line).distinct(), line, "left_semi")
+    )
+    cost = "struct<amount_cents:bigint,rides:int>"
+    best = stops.sparkSession.createDataFrame([(origin, (0, 0))], f"place_id bigint, cost {cost}")
+    improved = best
+    while True:
+        ride = F.struct((F.col("cost.amount_cents") + F.col("amount_cents")).alias("amount_cents"), (F.col("cost.rides") + 1).alias("rides"))
+        into = enter.join(improved, "place_id").groupBy(*line).agg(F.min(ride).alias("cost"))
+        reached = leave.join(into, line).groupBy("place_id").agg(F.min("cost").alias("new"))
+        improved = reached.join(best, "place_id", "left").where("cost IS NULL OR new < cost").select("place_id", F.col("new").cast(cost).alias("cost"))
+        improved = materialize(improved)
+        if improved.isEmpty():
+            return best.select("place_id", "cost.amount_cents", "cost.rides")
+        best = materialize(best.join(improved, "place_id", "left_anti").unionByName(improved))

@@ -178,6 +178,13 @@ def expand_fare_segments(segments: DataFrame) -> DataFrame:
     return e.select("route_id", "fare_product_id", "origin_seq", "destination_seq", "amount_cents")
 
 
+def route_of_requests(net: Network) -> DataFrame:
+    """The route that riders mean by a mode and a zero-stripped route id: mode, route_id_norm, route_id."""
+    return route_lookup(net.routes_raw).join(net.id_map("route", "route_key", "route_id"), "route_key").select(
+        "mode", "route_id_norm", "route_id"
+    )
+
+
 def quote_requests(requests: DataFrame, net: Network, fares: Fares, dedupe: bool = True) -> DataFrame:
     """Fare quote of each journey request (request_id once) from the fare segments.
 
@@ -193,9 +200,8 @@ def quote_requests(requests: DataFrame, net: Network, fares: Fares, dedupe: bool
         F.col("destination_seq").cast("bigint").alias("destination_seq"),
         *[c for c in ("requested_at", "received_at") if c in requests.columns],
     )
-    lookup = route_lookup(net.routes_raw).join(net.id_map("route", "route_key", "route_id"), "route_key")
     products = fares.fare_products().select("mode", "fare_product_id")
-    routed = req.join(lookup.select("mode", "route_id_norm", "route_id"), ["mode", "route_id_norm"], "left").join(
+    routed = req.join(route_of_requests(net), ["mode", "route_id_norm"], "left").join(
         F.broadcast(products), "mode", "left"  # one row per mode
     )
     seg = fares.fare_segments().select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from routeforge.functions.keys import leading_int
 from routeforge.functions.text import strip_ws
+from routeforge.functions.times import seconds_of_day
 from routeforge.plans.network import Network
 from routeforge.sources.staging import gtfs_typed
 from routeforge.sources.tables import Feed
@@ -183,3 +184,48 @@ class Headways:
         ).select(
             *[F.col(c).cast("bigint") for c in ("inserted", "missing_route", "ambiguous_route", "missing_route_seq", "missing_pattern")]
         )
+
+
+DAY = 86_400
+
+
+def headway_slots(bands: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Every band laid onto the weekdays and clock hours that it covers: what runs on a pattern at an hour.
+
+    ``bands`` are pattern headways. One row per pattern, weekday (0 is Monday)
+    and hour with its ``bands``, each with the seconds of that day it covers
+    (``since`` included, ``until`` excluded) and the first and last such day.
+    The part of a band past 24:00:00 lies on the days after. Bands without a
+    positive headway, readable times or a calendar with dates cover nothing.
+    """
+    date = lambda c: F.try_to_date(F.col(c).cast("string"), "yyyyMMdd")
+    runs = F.array_compact(F.array(*[F.when(F.col(day) == 1, F.lit(i)) for i, day in enumerate(WEEKDAYS)]))
+    services = calendars.select("service_id", date("start_date").alias("first_day"), date("end_date").alias("last_day"), runs.alias("weekdays"))
+    timed = bands.where("headway_secs > 0").select(
+        "pattern_id", "service_id", "headway_secs", seconds_of_day("start_time").alias("since"), seconds_of_day("end_time").alias("until")
+    ).where("since < until")
+    hours = timed.join(services, "service_id").where("first_day <= last_day").select(
+        "*", F.explode(F.sequence(F.floor(F.col("since") / 3600), F.floor((F.col("until") - 1) / 3600))).alias("clock")
+    ).withColumn("later", F.floor(F.col("clock") / 24).cast("int"))  # days after the one that the service runs on
+    return hours.select("*", F.explode("weekdays").alias("runs_on")).groupBy(
+        "pattern_id", ((F.col("runs_on") + F.col("later")) % 7).alias("weekday"), (F.col("clock") % 24).cast("int").alias("hour")
+    ).agg(F.collect_set(F.struct(
+        (F.col("since") - F.col("later") * DAY).alias("since"), (F.col("until") - F.col("later") * DAY).alias("until"),
+        F.date_add("first_day", F.col("later")).alias("first_day"), F.date_add("last_day", F.col("later")).alias("last_day"),
+        "headway_secs",
+    )).alias("bands"))
+
+
+def headways_at(requests: DataFrame, slots: DataFrame, at: str = "requested_at") -> DataFrame:
+    """``requests`` with ``headway_secs``, the least among the bands that run on their pattern at the time ``at``.
+
+    Requests meet their slot by equal keys, so each stays one row, and those
+    of a busy route are spread over its hours and weekdays.
+    """
+    day, second = F.to_date(at), F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at)
+    timed = requests.withColumns({"weekday": F.weekday(at), "hour": F.hour(at), "_day": day, "_second": second})
+    covers = lambda b: (b["since"] <= F.col("_second")) & (F.col("_second") < b["until"]) & F.col("_day").between(b["first_day"], b["last_day"])
+    running = F.transform(F.filter("bands", covers), lambda b: b["headway_secs"])
+    return timed.join(slots, ["pattern_id", "weekday", "hour"], "left").withColumn("headway_secs", F.array_min(running)).drop(
+        "weekday", "hour", "_day", "_second", "bands"
+    )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from routeforge.functions.keys import canonical_mode, norm_route_id
 from routeforge.functions.times import seconds_of_day
-from routeforge.plans.fares import Fares, quote_requests
-from routeforge.plans.headways import WEEKDAYS, Headways, normalize_calendars
+from routeforge.plans.fares import Fares, quote_requests, route_of_requests
+from routeforge.plans.headways import WEEKDAYS, Headways, headway_slots, headways_at, normalize_calendars
 from routeforge.plans.network import Network
 from routeforge.plans.serving import Serving
 
@@ -193,3 +193,20 @@ def fare_segment_coverage(requests: DataFrame, net: Network, fares: Fares) -> Da
 def request_route(mode_col: str = "mode", route_col: str = "route_id") -> F.Column:
     """Route of a request: canonical mode, ':' and the zero-stripped route id."""
     return F.concat(canonical_mode(mode_col), F.lit(":"), norm_route_id(route_col))
+
+
+def lookup_headways(requests: DataFrame, net: Network) -> DataFrame:
+    """The headway at the requested time of each journey request (request_id once).
+
+    The pattern is the longest of the requested route and direction. Any
+    missing piece gives a NULL headway.
+    """
+    asked = requests.dropDuplicates(["request_id"]).select(
+        "request_id", canonical_mode("mode").alias("mode"), norm_route_id("route_id").alias("route_id_norm"),
+        F.col("route_seq").cast("bigint").alias("route_seq"), "requested_at",
+    )
+    headways = Headways.of(net)
+    on_route = asked.join(route_of_requests(net), ["mode", "route_id_norm"], "left")
+    on_pattern = on_route.join(headways.longest.select("route_id", "route_seq", "pattern_id"), ["route_id", "route_seq"], "left")
+    slots = headway_slots(headways.pattern_headways(), normalize_calendars(net.feed))
+    return headways_at(on_pattern, slots).select("request_id", "route_id", "pattern_id", "headway_secs")

@@ -13,7 +13,7 @@ from routeforge.plans.network import Network
 from routeforge.plans.queries import request_route
 from routeforge.plans.serving import SEARCH_FIELDS, Serving
 from routeforge.sources.tables import Feed
-from routeforge.streaming.common import batch_writer, event_time, first_arrivals, read_output, run_to_end, table_stream, work_dir
+from routeforge.streaming.common import first_arrivals, read_output, run_to_end, table_stream, work_dir
 
 
 def stream_fare_quotes(
@@ -38,48 +38,34 @@ def stream_fare_quotes(
 
 
 def stream_request_volume(
-    spark: SparkSession, root: str, path: str | None = None, lateness: str = "2 hours"
+    spark: SparkSession, root: str, path: str | None = None, lateness: str = "2 hours",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Hourly distinct requests per route; rows later than ``lateness`` go to a side table."""
+    """Hourly distinct requests per route; those received later than ``lateness`` are counted apart and listed.
+
+    Whether a request is late follows from its own two times, not from what
+    arrived before it, so files may come in any order. A watermark would drop
+    punctual requests of an older file that lands after a newer one.
+    """
     base = work_dir(spark, "stream_request_volume", path)
-    src = table_stream(spark, f"{root}/journey_requests.parquet").select(
-        "request_id", request_route().alias("route"), "requested_at", "received_at",
-    )
     late = (F.col("received_at") - F.col("requested_at")) > F.expr(f"INTERVAL {lateness}")
-    on_time = (
-        src.where(~late).withColumn("_ev", event_time("requested_at"))
-        .withWatermark("_ev", lateness).dropDuplicatesWithinWatermark(["request_id"])
-        .groupBy("route", F.window("_ev", "1 hour"), F.date_trunc("hour", "requested_at").alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("on_time"))
-        .select("route", "window_start", "on_time")
-    )
-    run_to_end(
-        on_time.writeStream.outputMode("update").foreachBatch(batch_writer(f"{base}/on_time"))
-        .option("checkpointLocation", f"{base}/checkpoint_on_time")
-    )
-    run_to_end(
-        src.where(late).writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{base}/checkpoint_late").option("path", f"{base}/late")
-    )
-    counts = _latest_per_key(spark, f"{base}/on_time", ["route", "window_start"], "route string, window_start timestamp_ntz, on_time bigint, batch_id bigint")
-    late_rows = read_output(spark, f"{base}/late", src.schema)
-    late_counts = late_rows.groupBy("route", F.date_trunc("hour", "requested_at").alias("window_start")).agg(
-        F.count_distinct("request_id").alias("late")
-    )
-    j = counts.join(late_counts, ["route", "window_start"], "full_outer")
-    return j.select(
-        "route", F.col("window_start").cast("timestamp").alias("window_start"),
-        F.coalesce("on_time", F.lit(0)).cast("bigint").alias("on_time"),
-        F.coalesce("late", F.lit(0)).cast("bigint").alias("late"),
-    )
 
+    def count(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_arrivals(batch, batch_id, f"{base}/handled")
+        fresh.where(late).write.mode("overwrite").parquet(f"{base}/late/batch_id={batch_id}")
+        fresh.groupBy("route", F.date_trunc("hour", "requested_at").alias("window_start")).agg(
+            F.count_if(~late).alias("on_time"), F.count_if(late).alias("late")
+        ).write.mode("overwrite").parquet(f"{base}/volume/batch_id={batch_id}")
+        fresh.unpersist()
 
-def _latest_per_key(spark, path, keys, ddl):
-    """The row of the greatest batch per key from an update-mode batch log."""
-    rows = read_output(spark, path, ddl)
-    cols = [c for c in rows.columns if c not in keys + ["batch_id"]]
-    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("v"))
-    return best.select(*keys, "v.*")
+    src = table_stream(spark, f"{root}/journey_requests.parquet", max_files_per_trigger).select(
+        "request_id", request_route().alias("route"), "requested_at", "received_at"
+    )
+    run_to_end(src.writeStream.foreachBatch(count).option("checkpointLocation", f"{base}/checkpoint"))
+    volume = read_output(spark, f"{base}/volume", "route string, window_start timestamp_ntz, on_time bigint, late bigint")
+    return volume.groupBy("route", F.col("window_start").cast("timestamp").alias("window_start")).agg(
+        F.sum("on_time").alias("on_time"), F.sum("late").alias("late")
+    )
 
 
 def stream_search_requests(spark: SparkSession, root: str, path: str | None = None, k: int = 10,

@@ -75,3 +75,17 @@ def test_quotes_are_given_once_after_a_restart_and_out_of_time_order(spark, data
     stream = streaming.stream_fare_quotes(spark, str(tmp_path), work)
     batch = jobs.lookup_fares(spark, root)
     assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
+
+
+def test_volume_counts_every_request_after_a_restart_and_out_of_time_order(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.001")
+    first, second = _split_by_time(spark, root, tmp_path, "journey_requests", [])
+    table, work = str(tmp_path / "journey_requests.parquet"), str(tmp_path / "work")
+    first.coalesce(1).write.parquet(table)
+    streaming.stream_request_volume(spark, str(tmp_path), work)
+    second.coalesce(1).write.mode("append").parquet(table)
+    stream = streaming.stream_request_volume(spark, str(tmp_path), work)
+    whole = jobs.stream_request_volume(spark, root)
+    assert stream.exceptAll(whole).count() == 0 and whole.exceptAll(stream).count() == 0
+    listed = spark.read.parquet(f"{work}/late")
+    assert listed.count() == whole.agg(F.sum("late")).first()[0] > 0
