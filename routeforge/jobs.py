@@ -32,14 +32,19 @@ def _net(spark, root) -> Network:
 
 # --- parse ------------------------------------------------------------------
 
-def parse_routes_fares_feed(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
-    """Kept and rejected records per staged XML table and mode."""
-    return staging.parse_summary(Feed(spark, root), strict=strict)
+def parse_routes_fares_feed(spark: SparkSession, root: str, strict: bool = True) -> DataFrame:
+    """Write the typed tables of the XML records; returns kept and rejected records per table and mode."""
+    return staging.write_staged(Feed(spark, root), scratch_path(spark, "staged"), strict)
+
+
+def parse_and_quarantine_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The same for a feed with faults: rejected records are set aside."""
+    return parse_routes_fares_feed(spark, root, strict=False)
 
 
 def parse_headway_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and nulled-value rows per staged GTFS table."""
-    return staging.headway_parse_summary(Feed(spark, root))
+    """Write the typed GTFS tables; returns their rows and those with a value that was set to NULL."""
+    return staging.write_headways(Feed(spark, root), scratch_path(spark, "staged-headway"))
 
 
 def cast_strict(spark: SparkSession, root: str) -> DataFrame:
@@ -590,7 +595,24 @@ def publish_bundle(spark, root, version: str = "2026-03-02", fail_on_warn: bool
     return publish(spark, verdict, f"{folder}/bundle", f"{folder}/published", version, fail_on_warn, refuse_on_failed_validation)
 
 
+#: Settings of a build that sets faulty rows aside and goes on.
+TOLERANT = {"strict": False, "orphan_patterns": "quarantine", "on_violation": "quarantine", "refuse_on_failed_validation": False}
+
+
 def run_snapshot_build(spark, root, version: str = "2026-03-02"):
-    from routeforge.plans.bundle import run_snapshot_build as f
+    """Run every stage for one version, faulty rows set aside; returns the status of each."""
+    from routeforge.plans.snapshot import SnapshotBuild
+
+    return SnapshotBuild(spark, root, scratch_path(spark, "snapshot_build"), version, **TOLERANT).run()
+
+
+def rebuild_snapshot_after_stop(spark, root, version: str = "2026-03-02", stop_after: str = "commit"):
+    """Build a version up to a stage and start again from what is there; returns the published files."""
+    from routeforge.plans.snapshot import SnapshotBuild
 
-    return f(spark, root, scratch_path(spark, "snapshot_build"), version)
+    folder, feed = scratch_path(spark, "snapshot_rebuild"), Feed(spark, root)
+    files = feed.raw("feed_files").where(F.col("snapshot") == version)
+    SnapshotBuild(spark, root, folder, version, files, **TOLERANT).run(until=stop_after)
+    again = SnapshotBuild(spark, root, folder, version, files, **TOLERANT)
+    again.run()
+    return again.files_published()

@@ -44,3 +44,20 @@ def assign_dense_ids(
     return ranked.join(F.broadcast(offsets), by + ["_part"]).select(
         *by, key, (F.col("_r") + F.col("_offset")).cast("bigint").alias(id_col)
     )
+
+
+def number_rows(df: DataFrame, order: list[F.Column], name: str) -> DataFrame:
+    """``df`` with every row's place in ``order``, from 0, as column ``name``.
+
+    As for ids, rows are cut into ranges, counted and numbered within their range.
+    """
+    cut = materialize(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cut.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
+    )
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    # one row per range of the shuffle, whatever the number of rows
+    return cut.withColumn("_within", within).join(F.broadcast(starts), "_part").withColumn(
+        name, F.col("_start") + F.col("_within") - 1
+    ).drop("_part", "_start", "_within")

@@ -1,10 +1,9 @@
-"""Bundle assembly, serving build, publishing and the snapshot build.
+"""Bundle assembly, serving build and publishing.
 
-Tables are written in key order with deterministic file names and bytes
-(hash-partitioned by key into a count-derived number of files, each sorted
-by all columns), so that a rebuild of the same inputs publishes byte-equal
-files. A version folder is assembled under a hidden staging name and
-renamed into place only when complete.
+Tables are written in key order as files whose names and bytes follow from
+the rows alone, so that a rebuild of the same inputs publishes equal files.
+A version folder is put together elsewhere and renamed into place when it is
+complete.
 """
 
 from __future__ import annotations
@@ -18,17 +17,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeforge.operators.ids import number_rows
 from routeforge.plans import validation as v
 from routeforge.plans.acceptance import ORDER, split_rows
-from routeforge.plans.fares import FareOrphans, Fares
+from routeforge.plans.fares import Fares
 from routeforge.plans.headways import Headways
-from routeforge.plans.layers import CHECKED, FARES, NETWORK, SERVICE, Canonical, SchemaMismatch, count_rows
-from routeforge.plans.network import Network, OrphanPatterns, UnknownRouteRefs
+from routeforge.plans.network import Network
 from routeforge.plans.serving import Serving
-from routeforge.sources import staging
+from routeforge.session import materialize
 from routeforge.sources.feed_files import content_type
-from routeforge.sources.staging import MissingColumns, RejectedRecords
-from routeforge.sources.tables import Feed
 
 
 class BundleCheckFailed(Exception):
@@ -55,42 +52,50 @@ TABLE_KEYS = {
 SERVICE_TABLES = ["service_calendars", "headway_trips", "headway_frequencies", "service_exceptions"]
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
 def write_sorted(df: DataFrame, path: str, keys: list[str], rows_per_file: int = 1_000_000) -> int:
-    """Write ``df`` under ``path`` as part-NNNNN.parquet files, sorted by key.
+    """Write ``df`` under ``path`` as part-NNNNN.parquet files in key order, NULLs last; returns the row count.
 
-    Returns the row count. The layout depends only on the rows: the file
-    count comes from the row count and rows go to files by key hash.
+    Every file but the last holds ``rows_per_file`` rows and goes on where the
+    one before ends. So the files depend on the rows alone, and equal tables
+    give equal bytes. Readers that take a file whole, such as checksums, rely
+    on files of that size fitting in memory.
     """
     spark = df.sparkSession
-    n_rows = df.count()
+    order = [F.col(c).asc_nulls_last() for c in keys + [c for c in df.columns if c not in keys]]
+    rows = materialize(df)
+    n_rows = rows.count()
     n_files = max(1, math.ceil(n_rows / rows_per_file))
-    rest = [c for c in df.columns if c not in keys]
+    numbered = number_rows(rows, order, "_file") if n_files > 1 else rows.withColumn("_file", F.lit(0))
     tmp = f"{path}.__writing-{uuid.uuid4().hex[:8]}"
     (
-        df.repartition(n_files, *[F.col(k) for k in keys])
-        .sortWithinPartitions(*keys, *rest)
-        .write.option("compression", "zstd").parquet(tmp)
+        numbered.withColumn("_file", F.floor(F.col("_file") / rows_per_file).cast("int"))
+        .repartition(n_files, "_file").sortWithinPartitions("_file", *order)
+        .write.option("compression", "zstd").partitionBy("_file").parquet(tmp)
     )
-    fs, tmp_p, jvm = _fs(spark, tmp)
+    fs, tmp_p, jvm = file_system(spark, tmp)
     dest = jvm.org.apache.hadoop.fs.Path(path)
     fs.mkdirs(dest)
-    for st in fs.listStatus(tmp_p):
-        name = st.getPath().getName()
-        if name.startswith("part-") and name.endswith(".parquet"):
-            idx = name.split("-")[1]
-            fs.rename(st.getPath(), jvm.org.apache.hadoop.fs.Path(dest, f"part-{idx}.parquet"))
+    for folder in fs.listStatus(tmp_p):
+        if folder.isDirectory():
+            number = int(folder.getPath().getName().split("=")[1])
+            (part,) = [f.getPath() for f in fs.listStatus(folder.getPath()) if f.getPath().getName().endswith(".parquet")]
+            fs.rename(part, jvm.org.apache.hadoop.fs.Path(dest, f"part-{number:05d}.parquet"))
+    if n_rows == 0:
+        rows.coalesce(1).write.option("compression", "zstd").parquet(f"{tmp}/empty")
+        (part,) = [f.getPath() for f in fs.listStatus(jvm.org.apache.hadoop.fs.Path(tmp_p, "empty")) if f.getPath().getName().endswith(".parquet")]
+        fs.rename(part, jvm.org.apache.hadoop.fs.Path(dest, "part-00000.parquet"))
     fs.delete(tmp_p, True)
     return n_rows
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p, _ = _fs(spark, path)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p, _ = file_system(spark, path)
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
@@ -166,7 +171,7 @@ def build_serving(net: Network, out: str, rows_per_file: int = 1_000_000) -> Dat
     for name, df in serving_tables(net).items():
         t0 = time.time()
         n = write_sorted(df, f"{out}/{name}", TABLE_KEYS.get(name, [df.columns[0]]), rows_per_file)
-        fs, p, _ = _fs(spark, f"{out}/{name}")
+        fs, p, _ = file_system(spark, f"{out}/{name}")
         size = fs.getContentSummary(p).getLength()
         rows.append((name, n, int(size), int((time.time() - t0) * 1000)))
     return spark.createDataFrame(rows, "table string, rows bigint, bytes bigint, build_ms bigint")
@@ -194,14 +199,14 @@ def publish(spark: SparkSession, verdict: DataFrame, staged: str, dest_root: str
     overall = next(r for r in rows if r["source"] == "overall")
     if refuse_on_failed_validation and (overall["errors"] > 0 or (fail_on_warn and overall["warnings"] > 0)):
         raise VerdictFailed("publish_bundle: validation verdict failed; nothing published")
-    fs, src, jvm = _fs(spark, staged)
+    fs, src, jvm = file_system(spark, staged)
     final = jvm.org.apache.hadoop.fs.Path(f"{dest_root}/{version}")
     if fs.exists(final):
         raise FileExistsError(f"version {version} is already published")
     listing = [tuple(r) for r in file_listing(spark, staged).collect()]
 
     def add(name: str, text: str, kind: str) -> None:
-        _write_text(spark, f"{staged}/{name}", text)
+        write_text(spark, f"{staged}/{name}", text)
         data = text.encode()
         listing.append((name, len(data), hashlib.sha256(data).hexdigest(), kind))
 
@@ -217,62 +222,3 @@ def publish(spark: SparkSession, verdict: DataFrame, staged: str, dest_root: str
         [row for row in listing if row[0] != "manifest.json"], "path string, bytes bigint, sha256 string, content_type string"
     )
 
-
-STAGES = ["parse", "normalize", "validate", "commit", "serve", "publish"]
-#: What a stage raises when the data break one of its rules. Anything else, such as a lost cluster, is no verdict on the data.
-REFUSALS = (RejectedRecords, MissingColumns, UnknownRouteRefs, OrphanPatterns, FareOrphans, SchemaMismatch,
-            BundleCheckFailed, VerdictFailed)
-
-
-def run_snapshot_build(spark: SparkSession, root: str, out: str, version: str, strict: bool = True,
-                       orphan_patterns: str = "fail", headway_mode: str = "full", on_violation: str = "fail",
-                       fail_on_warn: bool = False, refuse_on_failed_validation: bool = True) -> DataFrame:
-    """Run the stages in order, stopping at the first whose data are refused.
-
-    Each stage writes under ``out``, by layer and version; only publishing
-    moves the bundle to where readers look, so nobody reads a partial build.
-    Durations and row counts are recorded under ``records``.
-    """
-    feed = Feed(spark, root)
-    canon = Canonical(Network(feed), folder=f"{out}/canonical/{version}", orphan_patterns=orphan_patterns)
-    records, staged = f"{out}/records/{version}", f"{out}/bundle/{version}"
-    names = (*CHECKED, "service_exceptions")
-    verdicts = []
-
-    def parse():
-        kept = staging.parse_summary(feed, strict=strict).select("rows").collect()
-        return sum(r["rows"] for r in kept + staging.headway_parse_summary(feed).select("rows").collect())
-
-    def normalize():
-        tables = canon.tables((*NETWORK, *FARES, *SERVICE))
-        return sum(r["rows"] for r in count_rows(tables).collect())
-
-    def validate():
-        kept = canon.tables(("patterns_unresolved_route", "fare_orphans"))
-        found = v.issues(canon.tables(), records, kept)
-        verdicts.append(v.verdict(found, fail_on_warn))
-        return found.count()
-
-    def commit():
-        return sum(commit_bundle({"feed": canon.tables(names)}, f"{staged}/canonical", records, headway_mode, on_violation).values())
-
-    def serve():
-        return sum(r["rows"] for r in build_serving(canon.net, f"{staged}/serving").collect())
-
-    def release():
-        return publish(spark, verdicts[0], staged, f"{out}/published", version, fail_on_warn, refuse_on_failed_validation).count()
-
-    report, failed = [], False
-    for name, run in zip(STAGES, (parse, normalize, validate, commit, serve, release)):
-        if failed:
-            report.append((name, "skipped", None, None, None))
-            continue
-        start = time.time()
-        try:
-            rows, reason = run(), None
-        except REFUSALS as refusal:
-            rows, reason, failed = None, f"{name}: {type(refusal).__name__}: {refusal}", True
-        report.append((name, "failed" if failed else "ok", reason, rows, time.time() - start))
-    done = spark.createDataFrame(report, "stage string, status string, failed_reason string, rows bigint, seconds double")
-    done.coalesce(1).write.parquet(f"{records}/stages")
-    return done.select("stage", "status", "failed_reason")

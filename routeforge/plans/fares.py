@@ -88,6 +88,7 @@ class Fares:
         self.net = net
         self.strict = strict
         self._rows = None
+        self._numbered = None
         self._ids: dict[str, DataFrame] = {}
 
     @property
@@ -116,8 +117,10 @@ class Fares:
         )
 
     def with_ids(self) -> DataFrame:
-        """Matched fare rows with fare_rule_id, fare_product_id and route_id."""
-        return self._with_product_and_route().join(self._id("rule_key", "fare_rule_id"), "rule_key", "left")
+        """Matched fare rows with fare_rule_id, fare_product_id and route_id; joined once for rules and amounts."""
+        if self._numbered is None:
+            self._numbered = materialize(self._with_product_and_route().join(self._id("rule_key", "fare_rule_id"), "rule_key", "left"))
+        return self._numbered
 
     def fare_rules(self) -> DataFrame:
         """One rule row per matched fare record; day-code variants share a rule key."""

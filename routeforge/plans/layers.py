@@ -11,7 +11,7 @@ from routeforge.plans.headways import (
     attach_frequencies_to_trips, collapse_frequencies, normalize_calendars, parse_trip_ids,
 )
 from routeforge.plans.network import Network
-from routeforge.session import scratch_path
+from routeforge.session import materialize, scratch_path
 
 _LINEAGE = "source_file string, source_row bigint"
 _PATTERN = (
@@ -147,7 +147,8 @@ class Canonical:
     def table(self, name: str) -> DataFrame:
         if name not in self._written:
             path = f"{self.folder}/{name}"
-            df = conform(name, self.plan(name))
+            # sorting reads its input twice, so the joins and casts behind it are written first
+            df = materialize(conform(name, self.plan(name)))
             df.sort(*[F.col(c).asc_nulls_last() for c in SORT_KEYS.get(name, df.columns[:1])]).write.parquet(path)
             self._written[name] = df.sparkSession.read.parquet(path)
         return self._written[name]

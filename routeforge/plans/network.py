@@ -225,7 +225,10 @@ class Network:
         self._patterns = None
         self._routes = None
         self._places = None
-        self.operators = normalize_operators(feed)
+
+    @property
+    def operators(self) -> DataFrame:
+        return normalize_operators(self.feed)
 
     @property
     def routes_raw(self) -> DataFrame:

@@ -35,6 +35,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/routeforge/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_kept: list[str] = []
+
+
+def remove_intermediates(spark: SparkSession) -> int:
+    """Delete the intermediate tables that this process has written so far; returns their number.
+
+    For long sessions, once the results of earlier jobs are stored or no
+    longer needed: a DataFrame that still reads from them fails afterwards.
+    """
+    removed = 0
+    while _kept:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_kept.pop())
+        removed += path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return removed
+
+
 def materialize(df):
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
@@ -44,5 +60,6 @@ def materialize(df):
     reader takes only the columns and rows that it needs.
     """
     path = scratch_path(df.sparkSession, "kept")
+    _kept.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -144,30 +144,30 @@ def missing_fields(feed: Feed) -> DataFrame:
     return _union(parts)
 
 
-def parse_summary(feed: Feed, strict: bool = True) -> DataFrame:
-    """Kept and rejected record counts per staged table and mode.
+def write_staged(feed: Feed, folder: str, strict: bool = True) -> DataFrame:
+    """Write one typed table per record kind, by mode, and the rejected values under ``rejected``.
 
-    With ``strict`` any rejected record fails the job, naming table, file,
-    row and field of the first reject (by file and row).
+    Returns kept and rejected records per table and mode. With ``strict`` any
+    rejected record fails the job before a table is written, naming table,
+    file, row and field of the first one (by file and row).
     """
-    parts = []
-    for name, kind in RECORD_KINDS.items():
-        ann = stage_kind(feed, name)
-        parts.append(
-            ann.groupBy("mode").agg(
-                F.count_if(~F.col("_rejected")).alias("rows"),
-                F.count_if(F.col("_rejected")).alias("rejected"),
-            ).select(F.lit(name).alias("table"), "mode", "rows", "rejected")
-        )
-    summary = _union(parts)
+    spark = feed.spark
+    quarantine(feed).write.parquet(f"{folder}/rejected")
+    rejected = spark.read.parquet(f"{folder}/rejected")
     if strict:
-        first = first_reject(feed)
-        if first is not None:
-            raise RejectedRecords(
-                f"rejected record in {first['table']}: file {first['source_file']} row "
-                f"{first['source_row']} field {first['field']} ({first['reason']})"
-            )
-    return summary
+        first = rejected.orderBy("source_file", "source_row", "field").limit(1).collect()
+        if first:
+            r = first[0]
+            raise RejectedRecords(f"rejected record in {r['table']}: file {r['source_file']} row {r['source_row']} field {r['field']} ({r['reason']})")
+    mode = F.when(F.col("table") != "company_code", mode_from_file("source_file"))
+    lost = rejected.select("table", "source_file", "source_row").distinct().groupBy("table", mode.alias("mode")).agg(F.count(F.lit(1)).alias("rejected"))
+    parts = [lost.select("table", "mode", F.lit(0).cast("bigint").alias("rows"), "rejected")]
+    for name, kind in RECORD_KINDS.items():
+        rows, path = staged(feed, name), f"{folder}/{name}"
+        rows.write.partitionBy(*["mode"] * kind.per_mode).parquet(path)
+        kept = spark.read.schema(rows.schema).parquet(path).groupBy("mode").agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(kept.select(F.lit(name).alias("table"), "mode", "rows", F.lit(0).cast("bigint").alias("rejected")))
+    return _union(parts).groupBy("table", "mode").agg(F.sum("rows").alias("rows"), F.sum("rejected").alias("rejected"))
 
 
 def quarantine(feed: Feed) -> DataFrame:
@@ -179,12 +179,6 @@ def quarantine(feed: Feed) -> DataFrame:
     return casts.unionByName(missing)
 
 
-def first_reject(feed: Feed):
-    """The first rejected value by file, row and field, or None (one row to the driver)."""
-    rows = quarantine(feed).orderBy("source_file", "source_row", "field").limit(1).collect()
-    return rows[0].asDict() if rows else None
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -244,11 +238,12 @@ def gtfs_typed(feed: Feed, name: str) -> DataFrame:
     return raw.select(*cols, flag.alias("_nulled"))
 
 
-def headway_parse_summary(feed: Feed) -> DataFrame:
-    parts = [
-        gtfs_typed(feed, name).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if("_nulled").alias("nulled")
-        ).select(F.lit(name).alias("table"), "rows", "nulled")
-        for name in GTFS_TABLES
-    ]
+def write_headways(feed: Feed, folder: str) -> DataFrame:
+    """Write the typed GTFS tables; returns rows per table and those where a value that didn't cast became NULL."""
+    parts = []
+    for name in GTFS_TABLES:
+        gtfs_typed(feed, name).withColumnRenamed("_nulled", "has_nulled").write.parquet(f"{folder}/{name}")
+        parts.append(feed.spark.read.parquet(f"{folder}/{name}").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if("has_nulled").alias("nulled")
+        ).select(F.lit(name).alias("table"), "rows", "nulled"))
     return _union(parts)
