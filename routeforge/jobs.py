@@ -470,9 +470,10 @@ def request_demand_forecast(spark, root):
 # --- feed files ------------------------------------------------------------------
 
 def ingest_feed_files(spark, root, snapshot: str | None = None):
+    """Write the records of all recognised files of a snapshot; returns what was read per file."""
     from routeforge.sources import feed_files as ff
 
-    return ff.file_report(ff.snapshot_files(Feed(spark, root).raw("feed_files"), snapshot))
+    return ff.write_records(ff.snapshot_files(Feed(spark, root).raw("feed_files"), snapshot), scratch_path(spark, "ingested"))
 
 
 def ingest_xml_records(spark, root, snapshot: str | None = None):
@@ -487,6 +488,16 @@ def ingest_csv_records(spark, root, snapshot: str | None = None):
     return ff.csv_field_rows(ff.snapshot_files(Feed(spark, root).raw("feed_files"), snapshot))
 
 
+def map_ids_across_snapshots(spark, root, old: str | None = None, new: str | None = None):
+    """Which place, route and pattern ids of an older snapshot are which in a newer one."""
+    from routeforge.plans.network import map_ids
+    from routeforge.sources import feed_files as ff
+
+    files = Feed(spark, root).raw("feed_files")
+    sides = ff.snapshot_files(files, old, pick="min"), ff.snapshot_files(files, new, pick="max")
+    return map_ids(*(Network(ff.FileFeed(side)) for side in sides))
+
+
 def diff_feed_snapshots(spark, root, old: str | None = None, new: str | None = None):
     from routeforge.sources import feed_files as ff
 

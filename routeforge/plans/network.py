@@ -331,3 +331,9 @@ class Network:
             "kind", F.lit(SOURCE).alias("source"), "mode", "source_id", "route_seq",
             "source_file", "source_row", "key", "id",
         )
+
+
+def map_ids(old: Network, new: Network) -> DataFrame:
+    """The ids of places, routes and patterns in two networks by key; NULL where one of them lacks the key."""
+    before, after = (net.ids.withColumnRenamed("id", name) for net, name in ((old, "old_id"), (new, "new_id")))
+    return before.join(after, ["kind", "key"], "full_outer").select("kind", "key", "old_id", "new_id")

@@ -17,7 +17,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeforge.functions.casts import strict_int
 from routeforge.functions.keys import canonical_mode, file_name
+from routeforge.session import materialize
+from routeforge.sources.staging import RECORD_KINDS, missing_array
+from routeforge.sources.tables import Feed
 
 XML_PREFIXES = ["STOP", "ROUTE", "RSTOP", "FARE"]
 GTFS_FILES = ["CALENDAR.TXT", "TRIPS.TXT", "FREQUENCIES.TXT"]
@@ -62,47 +66,6 @@ def csv_data_lines(content: Column) -> Column:
     return F.greatest(nonblank - 1, F.lit(0)).cast("bigint")
 
 
-def _xml_helpers():
-    """Build the in-task XML functions as closures over the standard library
-    only, so they are shipped to Python workers by value."""
-
-    def records(content, tag):
-        """Yield (record_no, {field: value}) of well-formed XML; raise on bad XML."""
-        root = ET.fromstring(content)
-        no = 0
-        for el in root.iter(tag):
-            children = list(el)
-            if not children:
-                continue
-            no += 1
-            fields = {}
-            for ch in children:
-                text = (ch.text or "").strip()
-                fields[ch.tag] = text if text else None
-            yield no, fields
-
-    def field_batches(batches):
-        for pdf in batches:
-            for key, path, tag, content in zip(pdf["_k"], pdf["path"], pdf["record_tag"], pdf["content"]):
-                try:
-                    out = [(key, path, tag, no, f, v) for no, fields in records(bytes(content), tag) for f, v in fields.items()]
-                except ET.ParseError:
-                    continue
-                yield pd.DataFrame(out, columns=["_k", "path", "record_tag", "record_no", "field", "value"])
-
-    def count_batches(batches):
-        for pdf in batches:
-            out = []
-            for key, tag, content in zip(pdf["_k"], pdf["record_tag"], pdf["content"]):
-                try:
-                    out.append((key, sum(1 for _ in records(bytes(content), tag)), "ok"))
-                except ET.ParseError:
-                    out.append((key, None, "error"))
-            yield pd.DataFrame(out, columns=["_k", "records", "status"])
-
-    return field_batches, count_batches
-
-
 def _spread(df: DataFrame) -> DataFrame:
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, "_k")
@@ -113,14 +76,29 @@ def _keyed(files: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return classify(files).withColumn("_k", F.concat_ws("\u0001", *[F.col(k) for k in keys]))
 
 
-def xml_field_rows(files: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
-    """One row per record and child tag of the recognised XML files; extra
-    identifying columns in ``keys`` (such as a snapshot) are carried along."""
+def xml_values(files: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
+    """One row per record and child tag of the recognised XML files, and one with ``record_no`` 0 per well-formed file."""
+
+    def parse(batches):
+        """Field values of each file's records, after one row without a record that tells that the file is well-formed."""
+        for pdf in batches:
+            for key, path, tag, content in zip(pdf["_k"], pdf["path"], pdf["record_tag"], pdf["content"]):
+                try:
+                    root = ET.fromstring(bytes(content))
+                except ET.ParseError:
+                    continue
+                out, number = [(key, path, tag, 0, None, None)], 0
+                for record in root.iter(tag):
+                    if len(record):
+                        number += 1
+                        values = {child.tag: (child.text or "").strip() or None for child in record}
+                        out += [(key, path, tag, number, field, value) for field, value in values.items()]
+                yield pd.DataFrame(out, columns=["_k", "path", "record_tag", "record_no", "field", "value"])
+
     c = _keyed(files, keys)
     xml = c.where(F.col("kind").isin("mode_xml", "company_code_xml")).select("_k", "path", "record_tag", "content")
-    field_batches, _ = _xml_helpers()
     rows = _spread(xml).mapInPandas(
-        field_batches, "_k string, path string, record_tag string, record_no bigint, field string, value string"
+        parse, "_k string, path string, record_tag string, record_no bigint, field string, value string"
     )
     extra = [k for k in keys if k != "path"]
     if extra:
@@ -128,22 +106,34 @@ def xml_field_rows(files: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataF
     return rows.select(*extra, "path", "record_tag", "record_no", "field", "value")
 
 
-def file_report(files: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
-    """Per file: name, kind, mode, records and status (ok, ignored or error)."""
-    c = _keyed(files, keys)
-    xml = c.where(F.col("kind").isin("mode_xml", "company_code_xml")).select("_k", "record_tag", "content")
-    _, count_batches = _xml_helpers()
-    xml_counts = _spread(xml).mapInPandas(count_batches, "_k string, records bigint, status string")
-    text = c.where(F.col("kind").isin("freshness_csv", "gtfs_txt")).select(
-        "_k", csv_data_lines(F.col("content")).alias("records"), F.lit("ok").alias("status")
-    )
-    other = c.where(F.col("kind").isin("ignored", "error")).select(
-        "_k", F.lit(None).cast("bigint").alias("records"), F.col("kind").alias("status")
+def xml_field_rows(files: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
+    """One row per record and child tag of the recognised XML files; extra
+    identifying columns in ``keys`` (such as a snapshot) are carried along."""
+    return xml_values(files, keys).where("record_no > 0")
+
+
+def write_records(files: DataFrame, folder: str, keys: tuple[str, ...] = ("path",)) -> DataFrame:
+    """Write the records of all recognised files as field values, and report per file what was read.
+
+    XML records lie under ``xml``, by record tag, and those of text files
+    under ``text``, each with path and record number. GTFS files that lack a
+    required column are listed under ``errors``. The report has name, kind,
+    mode, records and status (ok, ignored or error).
+    """
+    spark, extra = files.sparkSession, [k for k in keys if k != "path"]
+    xml = xml_values(files, keys)
+    xml.write.partitionBy(*extra, "record_tag").parquet(f"{folder}/xml")
+    text = materialize(csv_values(files, keys))
+    text.where("record_no > 0").write.parquet(f"{folder}/text")
+    text.where("record_no = 0").select(*keys, F.col("field").alias("column")).write.parquet(f"{folder}/errors")
+    read = spark.read.schema(xml.schema).parquet(f"{folder}/xml").groupBy(*keys).agg(F.max("record_no").alias("records"))
+    c = classify(files.dropDuplicates(list(keys)))
+    lines = c.where(F.col("kind").isin("freshness_csv", "gtfs_txt")).select(*keys, csv_data_lines(F.col("content")).alias("records"))
+    is_xml = F.col("kind").isin("mode_xml", "company_code_xml")
+    status = F.when(F.col("kind").isin("ignored", "error"), F.col("kind")).when(is_xml & F.col("records").isNull(), "error").otherwise("ok")
+    return c.select(*keys, "name", "kind", "mode").join(read.unionByName(lines), list(keys), "left").select(
+        *extra, "path", "name", "kind", "mode", "records", status.alias("status")
     )
-    parsed = xml_counts.unionByName(text).unionByName(other)
-    extra = [k for k in keys if k != "path"]
-    meta = c.select("_k", *extra, "path", "name", "kind", "mode")
-    return meta.join(parsed, "_k").select(*extra, "path", "name", "kind", "mode", "records", "status")
 
 
 # The columns that each GTFS file must have.
@@ -154,36 +144,36 @@ GTFS_COLUMNS = {
 }
 
 
-def csv_values(files: DataFrame) -> DataFrame:
+def csv_values(files: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
     """One row per record and field of the recognised text files.
 
     A GTFS file that lacks a required column gives one row for each instead,
     with ``record_no`` 0 and the column as ``field``. Invalid bytes become
     replacement characters in their own value and spoil nothing else.
     """
-    required, rows_per_batch = GTFS_COLUMNS, 100_000
+    required, rows_per_batch, columns = GTFS_COLUMNS, 100_000, [*keys, "record_no", "field", "value"]
 
     def parse(batches):
         csv.field_size_limit(2**31 - 1)
         for pdf in batches:
-            for path, name, content in zip(pdf["path"], pdf["name"], pdf["content"]):
+            for *file, name, content in zip(*(pdf[c] for c in (*keys, "name", "content"))):
                 text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", errors="replace", newline="")
                 lines = csv.reader(text)
                 header = next(lines, [])
                 absent = [c for c in required.get(name.upper(), []) if c not in header]
-                out = [(path, 0, c, None) for c in absent]
+                out = [(*file, 0, c, None) for c in absent]
                 records = (line for line in lines if line) if not absent else ()
                 for no, line in enumerate(records, 1):
                     record = dict.fromkeys(header) | dict(zip(header, line))
-                    out += [(path, no, field, value or None) for field, value in record.items()]
+                    out += [(*file, no, field, value or None) for field, value in record.items()]
                     if len(out) >= rows_per_batch:
-                        yield pd.DataFrame(out, columns=["path", "record_no", "field", "value"])
+                        yield pd.DataFrame(out, columns=columns)
                         out = []
-                yield pd.DataFrame(out, columns=["path", "record_no", "field", "value"])
+                yield pd.DataFrame(out, columns=columns)
 
-    text_files = classify(files.dropDuplicates(["path"])).where(F.col("kind").isin("freshness_csv", "gtfs_txt"))
-    return text_files.select("path", "name", "content").mapInPandas(
-        parse, "path string, record_no bigint, field string, value string"
+    text_files = classify(files.dropDuplicates(list(keys))).where(F.col("kind").isin("freshness_csv", "gtfs_txt"))
+    return text_files.select(*keys, "name", "content").mapInPandas(
+        parse, ", ".join(f"{k} string" for k in keys) + ", record_no bigint, field string, value string"
     )
 
 
@@ -280,3 +270,41 @@ def verify(old_manifest: DataFrame, new_files: DataFrame) -> DataFrame:
         F.col("status") == "unlisted", "warn"
     )
     return j.select("path", "status", severity.alias("severity"), "old_sha256", "new_sha256")
+
+
+# The fields of the XML records that the network is built from, by record table.
+NETWORK_FIELDS = {
+    "operator_records": ("COMPANY_CODE", ["company_code", "company_namee", "company_namec", "company_names"]),
+    "stop_records": ("STOP", ["stop_id", "stop_type", "x", "y"]),
+    "route_records": ("ROUTE", [
+        "route_id", "company_code", "district", "route_namee", "special_type", "journey_time", "loc_start_namee", "loc_start_namec",
+        "loc_start_names", "loc_end_namee", "loc_end_namec", "loc_end_names",
+    ]),
+    "route_stop_records": ("RSTOP", ["route_id", "route_seq", "stop_seq", "stop_id", "stop_namee", "stop_namec", "stop_names"]),
+}
+
+
+class FileFeed(Feed):
+    """The feed's network tables, read from the XML files of one snapshot instead of record tables.
+
+    Each record's path and number are its lineage. Records that lack a
+    required field, or whose sequence numbers aren't integers, are left out.
+    """
+
+    def __init__(self, files: DataFrame):
+        super().__init__(files.sparkSession, "")
+        self.files = files.dropDuplicates(["path"])
+        self._values = None
+
+    def raw(self, name: str) -> DataFrame:
+        if self._values is None:
+            self._values = materialize(xml_field_rows(self.files))
+        tag, fields = NETWORK_FIELDS[name]
+        values = self._values.where(F.col("record_tag") == tag)
+        value_of = [F.max(F.when(F.col("field") == f.upper(), F.col("value"))).alias(f) for f in fields]
+        rows = values.groupBy(F.col("path").alias("source_file"), F.col("record_no").alias("source_row")).agg(*value_of)
+        (kind,) = [k for k in RECORD_KINDS.values() if k.table == name]
+        for field in fields:
+            if field.endswith("_seq"):
+                rows = rows.where(strict_int(field, "bigint").isNotNull())
+        return rows.where(F.size(missing_array(kind, rows)) == 0).select(*fields, "source_file", "source_row")

@@ -12,6 +12,7 @@ from routeforge.plans.fares import Fares, quote_requests
 from routeforge.plans.network import Network
 from routeforge.plans.queries import request_route
 from routeforge.plans.serving import SEARCH_FIELDS, Serving
+from routeforge.session import scratch_path
 from routeforge.sources.tables import Feed
 from routeforge.streaming.common import first_arrivals, read_output, run_to_end, table_stream, work_dir
 
@@ -96,24 +97,30 @@ def stream_search_requests(spark: SparkSession, root: str, path: str | None = No
     return read_output(spark, out, ddl).select(*[c.split()[0] for c in ddl.split(", ")])
 
 
-def stream_ingest_feed_files(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Classify and parse each landed (snapshot, path) once; report per snapshot."""
+def stream_ingest_feed_files(spark: SparkSession, root: str, path: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Classify and parse each landed (snapshot, path) once, append its records, and report per file.
+
+    The files handled are kept as a table by snapshot, of which a batch reads
+    only its own snapshots. A replayed batch writes its records to a new folder
+    and then its report, which alone tells where a batch's records lie.
+    """
     from routeforge.sources import feed_files as ff
 
     base = work_dir(spark, "stream_ingest_feed_files", path)
-    reports, staged = f"{base}/reports", f"{base}/staged"
+    keys, reports = ["snapshot", "path"], f"{base}/reports"
+    ddl = ("snapshot string, path string, name string, kind string, mode string, records bigint, status string, "
+           "records_folder string, batch_id bigint")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        keys = ("snapshot", "path")
-        ff.xml_field_rows(batch, keys).write.mode("overwrite").partitionBy("snapshot", "record_tag").parquet(
-            f"{staged}/batch_id={batch_id}"
-        )
-        ff.file_report(batch, keys).write.mode("overwrite").parquet(f"{reports}/batch_id={batch_id}")
-
-    src = table_stream(spark, f"{root}/feed_files.parquet")
-    # The set of processed (snapshot, path) keys is the only state: one entry per file.
-    once = src.dropDuplicates(["snapshot", "path"])
-    run_to_end(once.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{base}/checkpoint"))
-    ddl = "path string, name string, kind string, mode string, records bigint, status string, snapshot string"
-    r = read_output(spark, reports, ddl)
-    return r.select("snapshot", "path", "name", "kind", "mode", "records", "status")
+        snapshots = [r[0] for r in batch.select("snapshot").distinct().collect()]
+        handled = read_output(spark, reports, ddl).where((F.col("batch_id") < batch_id) & F.col("snapshot").isin(snapshots))
+        fresh = batch.dropDuplicates(keys).join(handled.select(*keys), keys, "left_anti").persist()
+        folder = scratch_path(spark, "records")
+        report = ff.write_records(fresh, folder, tuple(keys)).withColumn("records_folder", F.lit(folder))
+        report.write.mode("overwrite").partitionBy("snapshot").parquet(f"{reports}/batch_id={batch_id}")
+        fresh.unpersist()
+
+    src = table_stream(spark, f"{root}/feed_files.parquet", max_files_per_trigger)
+    run_to_end(src.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{base}/checkpoint"))
+    return read_output(spark, reports, ddl).select(*keys, "name", "kind", "mode", "records", "status")

@@ -1,3 +1,4 @@
+from routeforge.plans.network import Network, map_ids
 from routeforge.sources import feed_files as ff
 
 
@@ -10,7 +11,7 @@ def test_manifest_of_known_content(spark):
     assert r.line == r.sha256 + "  a/abc.txt"
 
 
-def test_classify_and_count(spark):
+def test_classify_and_count(spark, tmp_path):
     # Made-up feed files for the test, including a malformed XML file.
     xml = b"<dataroot><STOP><STOP_ID> 7 </STOP_ID><X>1</X></STOP><STOP/><STOP><STOP_ID>8&amp;</STOP_ID></STOP></dataroot>"
     rows = [
@@ -18,7 +19,7 @@ def test_classify_and_count(spark):
         ("d/NOTICE_BUS.xml", bytearray(b"<a/>")), ("d/readme.txt", bytearray(b"hi")),
         ("d/DATA_LAST_UPDATED_DATE.csv", bytearray(b"A,B\nx,1\ny,\n\n")),
     ]
-    rep = {r.path: r for r in ff.file_report(spark.createDataFrame(rows, "path string, content binary")).collect()}
+    rep = {r.path: r for r in ff.write_records(spark.createDataFrame(rows, "path string, content binary"), str(tmp_path / "records")).collect()}
     assert (rep["d/STOP_PTRAM.xml"].kind, rep["d/STOP_PTRAM.xml"].mode, rep["d/STOP_PTRAM.xml"].records) == ("mode_xml", "peak_tram", 2)
     assert rep["d/stop_gmb.XML"].status == "error"
     assert rep["d/NOTICE_BUS.xml"].kind == "error"
@@ -37,7 +38,7 @@ def test_unsafe_and_changed_paths(spark):
                    "../up.txt": ("unsafe", "error"), "new.txt": ("unlisted", "warn")}
 
 
-def test_text_files_into_values(spark):
+def test_text_files_into_values(spark, tmp_path):
     # Made-up files: quotes, a repeated field, short and long lines, invalid bytes, and one without a required column.
     rows = [
         ("g/trips.txt", b'\xef\xbb\xbfroute_id,service_id,trip_id\n\n 1,"a,""b""\nc",x\n2\n3,4,\xff,9\n'),
@@ -52,9 +53,11 @@ def test_text_files_into_values(spark):
         ("trips", 2, "route_id"): "2", ("trips", 2, "service_id"): None, ("trips", 2, "trip_id"): None,
         ("trips", 3, "route_id"): "3", ("trips", 3, "service_id"): "4", ("DATA_", 1, "A"): "2",
     }
-    missing = {(r.path, r.column) for r in ff.missing_csv_columns(files).collect()}
+    report = ff.write_records(files, str(tmp_path / "records")).collect()
+    missing = {(r.path, r.column) for r in spark.read.parquet(str(tmp_path / "records/errors")).collect()}
     assert ("g/calendar.txt", "end_date") in missing and len(missing) == 5
-    assert all(r.status == "ok" for r in ff.file_report(files).collect())
+    assert len(report) == 4 and all(r.status == "ok" for r in report)
+    assert spark.read.parquet(str(tmp_path / "records/text")).count() == len(got) + 1
 
 
 def test_snapshots_differ_in_records_not_in_order(spark):
@@ -65,3 +68,33 @@ def test_snapshots_differ_in_records_not_in_order(spark):
     old, new = snapshot(b"1,1,a\n1,1,b\n1,1,c\n"), snapshot(b"1,1,d\n1,1,c\n2,1,a\n1,1,c\n")
     got = {r.record_key: (r.status, r.fields) for r in ff.diff_snapshots(old, new).collect()}
     assert got == {"a": ("changed", ["route_id"]), "b": ("removed", None), "d": ("added", None)}
+
+
+def test_ids_of_two_snapshots_by_key(spark):
+    # Made-up snapshots: stop 2 goes, stop 4 comes, and route 1 calls there instead. Stops 9 and "" break a rule.
+    def snapshot(stops, calls):
+        record = lambda tag, **fields: f"<{tag}>" + "".join(f"<{k}>{v}</{k}>" for k, v in fields.items()) + f"</{tag}>"
+        files = {
+            "b/STOP_BUS.xml": [record("STOP", STOP_ID=s, X="830000", Y="820000", NEW="?") for s in stops],
+            "b/ROUTE_BUS.xml": [record("ROUTE", ROUTE_ID=r, COMPANY_CODE="AB") for r in "12"] + [record("ROUTE", ROUTE_ID="3")],
+            "b/RSTOP_BUS.xml": [record("RSTOP", ROUTE_ID=r, ROUTE_SEQ=1, STOP_SEQ=n, STOP_ID=s) for r, n, s in calls],
+        }
+        rows = [(path, bytearray(f"<all>{''.join(records)}</all>".encode())) for path, records in files.items()]
+        return Network(ff.FileFeed(spark.createDataFrame(rows + rows[:1], "path string, content binary")))
+
+    same = [("2", 1, "1"), ("2", 2, "3"), ("2", "x", "9")]
+    old = snapshot(["1", "2", "3", ""], [("1", 1, "1"), ("1", 2, "2"), *same])
+    new = snapshot(["1", "3", "4"], [("1", 1, "1"), ("1", 2, "4"), *same])
+    got = {(r.kind, r.key): (r.old_id, r.new_id) for r in map_ids(old, new).collect()}
+    patterns = sorted((key, ids) for (kind, key), ids in got.items() if kind == "pattern")
+    assert {key: ids for key, ids in got.items() if key[0] != "pattern"} == {
+        ("place", "bus:1"): (1, 1), ("place", "bus:2"): (2, None), ("place", "bus:3"): (3, 2), ("place", "bus:4"): (None, 3),
+        ("route", "bus:1"): (1, 1), ("route", "bus:2"): (2, 2),
+    }
+    assert [key[:7] for key, _ in patterns] == ["bus:1:1", "bus:1:1", "bus:2:1"]
+    assert {ids for _, ids in patterns} == {(1, None), (None, 1), (2, 2)}
+
+
+def test_missing_columns_are_listed(spark):
+    files = spark.createDataFrame([("g/trips.txt", bytearray(b"trip_id\n1\n"))], "path string, content binary")
+    assert {r.column for r in ff.missing_csv_columns(files).collect()} == {"route_id", "service_id"}

@@ -89,3 +89,14 @@ def test_volume_counts_every_request_after_a_restart_and_out_of_time_order(spark
     assert stream.exceptAll(whole).count() == 0 and whole.exceptAll(stream).count() == 0
     listed = spark.read.parquet(f"{work}/late")
     assert listed.count() == whole.agg(F.sum("late")).first()[0] > 0
+
+
+def test_files_are_read_once_after_a_restart(spark, data_root, tmp_path):
+    files = spark.read.parquet(os.path.join(data_root, "sf0.001", "feed_files.parquet"))
+    table, work = str(tmp_path / "feed_files.parquet"), str(tmp_path / "work")
+    files.where("path LIKE '%BUS%'").coalesce(1).write.parquet(table)
+    streaming.stream_ingest_feed_files(spark, str(tmp_path), work)
+    files.coalesce(1).write.mode("append").parquet(table)
+    stream = streaming.stream_ingest_feed_files(spark, str(tmp_path), work)
+    whole = jobs.stream_ingest_feed_files(spark, os.path.join(data_root, "sf0.001"))
+    assert stream.exceptAll(whole).count() == 0 and whole.exceptAll(stream).count() == 0
