@@ -1,20 +1,28 @@
 """Language-model scores by logistic mixing of hashed-context bit predictors.
 
-A text is predicted as the bits of its running bytes. Several predictors each
-guess the next bit from counts kept under a hash of the one to nine letters
-before, across word borders. Their guesses are mixed in the logistic domain
-by weights that a gate picks by how much the longer contexts have been seen.
-While a text is scored, its own errors go on moving the weights, so the
-mixture adapts to every document.
-
-The tables of counts grow with the number of distinct words in the training
-texts. Every task that trains or scores holds them in memory.
+A text is predicted word by word, and each word as the twelve bits of its
+code. Several predictors guess the next bit from counts kept under a hash of
+no, one or two words before and of the bits so far. Their guesses are mixed in
+the logistic domain by weights that a gate picks by how much the longer
+contexts have been seen. While a text is scored, its own errors go on moving
+the weights, so the mixture adapts to every document.
+
+Words that share a code share its probability by how often each was seen.
+Words that were never seen come as often as those that were seen once, and
+are spelled letter by letter, by the same predictors with letters in place of
+words.
+
+How often each word was seen is a table that grows with the corpus and is
+joined to the texts. The predictors' counts have a fixed number of slots,
+``SLOT_BITS``: every text is counted whole, and contexts that meet in a slot
+share it. Every task that trains or scores holds those slots in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +32,17 @@ from pyspark.sql import functions as F
 
 from routeforge.llm.batches import slices, utf8
 
-#: Letters in each context.
-LENGTHS = (1, 2, 3, 4, 6, 9)
-ORDERS = len(LENGTHS)
-#: Slots for each context length: at least two to this power, and so many for each distinct word.
-SLOT_BITS, SLOTS_PER_WORD = 18, 2
+#: Predictors: by none, one and two words before, or by one, two and three letters.
+ORDERS = 3
+#: Each predictor has two to this power slots; a slot takes 4 bytes in the counts and 2 in the model.
+SLOT_BITS = 20
+#: Bits of a word's code and of a letter.
+WORD_BITS, LETTER_BITS = 10, 8
 GATES = 16
-#: Closes a text; never part of UTF-8.
-END = b"\xff"
-#: Letters of a text between two steps of its weights, and the size of a step.
-STRIDE, RATE = 64, 0.3
+#: The end of a text, as a word.
+END = b""
+#: Size of a step of a text's own weights.
+RATE = 0.3
 BLOCK_SCHEMA = "block long, doc_ids array<long>, train array<boolean>, sizes array<long>, bytes array<long>, words array<string>, counts array<long>, tokens binary"
 
 
@@ -92,126 +101,143 @@ def pack_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Spelling:
-    """Counts of 0 and 1 bits under each hashed context, and mixing weights for each gate."""
+class Symbols:
+    """Words or letters in a row: a hash of each, its place in its text, how many bits of it are predicted, and from what."""
 
-    zeros: np.ndarray
-    ones: np.ndarray
-    weights: np.ndarray
+    hashes: np.ndarray
+    place: np.ndarray
+    bits: int
+    least: int  # symbols before that the first predictor goes by
 
     @staticmethod
-    def empty(slot_bits: int = SLOT_BITS) -> Spelling:
-        slots = np.zeros(ORDERS << slot_bits, np.uint32)
-        weights = np.full((GATES, ORDERS + 1), 1.0 / ORDERS, np.float32)
-        weights[:, ORDERS] = 0
-        return Spelling(slots, slots, weights)
-
-
-def spelled(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The letters of the texts, each closed by an end, and each letter's place in its text."""
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-    letters = np.frombuffer(END.join([*texts, b""]), np.uint8)
-    return letters, np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-
-
-def contexts_of(letters: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Hashes of the letters before each letter within its text, one row for each context length."""
-    found, last = [], np.zeros(len(letters), np.uint64)
-    for order in range(1, LENGTHS[-1] + 1):
-        before = np.zeros(len(letters), np.uint64)
-        before[order:] = letters[:-order]
-        last = last * np.uint64(0x100000001B3) + np.where(place >= order, before, np.uint64(0)) + np.uint64(1)
-        if order in LENGTHS:
-            found.append(last * np.uint64(0x9E3779B97F4A7C15))
-    return np.stack(found)
-
-
-def bits_in_context(letters: np.ndarray, contexts: np.ndarray, slots: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of a byte's 8 bits: the bit of every letter, and its slots by its contexts and the bits so far."""
-    slot_bits = (slots // ORDERS).bit_length() - 1
-    first = (np.arange(ORDERS) << slot_bits)[:, None]
-    for bit in range(8):
-        so_far = (letters.astype(np.uint64) | np.uint64(256)) >> np.uint64(8 - bit)
-        mixed = (contexts ^ (so_far * np.uint64(0xD6E8FEB86659FD93))) * np.uint64(0xFF51AFD7ED558CCD)
-        yield letters >> (7 - bit) & 1, (mixed >> np.uint64(64 - slot_bits)).astype(np.int64) + first
-
-
-def all_bits(texts: list[bytes], slots: int, step: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    letters, place = spelled(texts)
-    contexts = contexts_of(letters, place)
-    for at in range(0, len(letters), step):
-        yield from bits_in_context(letters[at : at + step], contexts[:, at : at + step], slots)
-
-
-def guesses(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each predictor's guess in the logistic domain with a constant, and the gate."""
-    stretched = np.ones((ORDERS + 1, zeros.shape[1]), np.float32)
-    stretched[:ORDERS] = np.log((ones + np.float32(0.1)) / (zeros + np.float32(0.1)))
-    seen = zeros[-2:] + ones[-2:]
-    level = (seen > 0).astype(np.int64) + (seen > 3) + (seen > 15)
-    return stretched, level[0] * 4 + level[1]
-
-
-def count_bits(texts: list[bytes], into: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of 0 and 1 bits in every slot over the texts, added to those given."""
-    zeros, ones = into or (np.zeros(ORDERS << SLOT_BITS, np.uint32), np.zeros(ORDERS << SLOT_BITS, np.uint32))
-    for bit, slots in all_bits(texts, len(zeros)):
-        np.add.at(ones, slots[:, bit == 1].ravel(), np.uint32(1))
-        np.add.at(zeros, slots[:, bit == 0].ravel(), np.uint32(1))
-    return zeros, ones
-
-
-def refine_weights(model: Spelling, texts: list[bytes], rate: float = 0.02, group: int = 4096) -> np.ndarray:
-    """Weights after one pass over the texts, with a step after every group of bits.
-
-    Each bit is taken out of the counts while it is predicted, or the longest
-    context would look surer than it is for new texts.
-    """
-    weights = model.weights.copy()
-    for bit, slots in all_bits(texts, len(model.zeros)):
-        zeros = np.maximum(model.zeros[slots].astype(np.float32) - (bit == 0), 0)
-        ones = np.maximum(model.ones[slots].astype(np.float32) - (bit == 1), 0)
-        inputs, gate = guesses(zeros, ones)
-        for at in range(0, len(bit), group):
-            x, g = inputs[:, at : at + group], gate[at : at + group]
-            error = bit[at : at + group] - 1 / (1 + np.exp(-np.clip((weights[g].T * x).sum(0), -30, 30)))
-            number = np.maximum(np.bincount(g, minlength=GATES), 1)
-            for i in range(ORDERS + 1):
-                weights[:, i] += rate * np.bincount(g, error * x[i], GATES) / number
-    return weights
-
-
-def spelling_scores(model: Spelling, texts: list[bytes]) -> np.ndarray:
-    """Natural logarithm of the probability of each text, its end included.
-
-    All texts advance together by a stride of letters; then each one's weights
-    take a step against its own errors.
+    def of_words(hashes: np.ndarray, sizes: np.ndarray) -> Symbols:
+        """The words of texts of the given ``sizes``, their ends included."""
+        return Symbols(hashes.astype(np.uint64), np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes), WORD_BITS, 0)
+
+    @staticmethod
+    def of_letters(words: list[bytes]) -> Symbols:
+        """The letters of words, each closed by a blank."""
+        letters = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(np.uint64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        return Symbols(letters, np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes), LETTER_BITS, 1)
+
+    def contexts(self) -> np.ndarray:
+        """A hash of what comes before each symbol, one row for each predictor."""
+        found = [np.full(len(self.hashes), self.bits, np.uint64)]
+        for order in range(1, self.least + ORDERS):
+            before = np.zeros(len(self.hashes), np.uint64)
+            before[order:] = self.hashes[:-order] + np.uint64(1)
+            before[self.place < order] = 0
+            found.append((found[-1] ^ before) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(order))
+        return np.stack(found[self.least :])
+
+    def each_bit(self, contexts: np.ndarray, at: np.ndarray | slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each bit of the symbols ``at``: its value, and its slots by its contexts and the bits so far."""
+        code = self.hashes[at] & np.uint64((1 << self.bits) - 1) | np.uint64(1 << self.bits)
+        first, contexts = (np.arange(ORDERS) << SLOT_BITS)[:, None], contexts[:, at]
+        for left in range(self.bits - 1, -1, -1):
+            so_far = (code >> np.uint64(left + 1)) * np.uint64(0xD6E8FEB86659FD93)
+            slots = ((contexts ^ so_far) * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(64 - SLOT_BITS)
+            yield (code >> np.uint64(left) & np.uint64(1)).astype(np.float32), slots.astype(np.int64) + first
+
+
+@dataclass(frozen=True)
+class Model:
+    """What the predictors guess in every slot, and mixing weights for each gate.
+
+    A slot holds its guess in the logistic domain, in steps of 1/256, and in
+    its last two bits how often it was seen.
     """
-    letters, place = spelled(texts)
-    contexts, owner = contexts_of(letters, place), np.cumsum(place == 0) - 1
-    order = np.argsort(place // STRIDE, kind="stable")
-    ends = np.cumsum(np.bincount(place // STRIDE))
-    total, shift = np.zeros(len(texts)), np.zeros((ORDERS + 1, len(texts)), np.float32)
-    for start, end in zip([0, *ends], ends):
-        now = order[start:end]
-        starts = np.flatnonzero(np.diff(owner[now], prepend=-1))
-        running, sizes = owner[now][starts], np.diff(starts, append=len(now))
-        own, slope = np.repeat(shift[:, running], sizes, axis=1), np.zeros((ORDERS + 1, len(running)), np.float32)
-        for bit, slots in bits_in_context(letters[now], contexts[:, now], len(model.zeros)):
-            inputs, gate = guesses(model.zeros[slots].astype(np.float32), model.ones[slots].astype(np.float32))
-            mixed = np.clip(((model.weights.T[:, gate] + own) * inputs).sum(0), -30, 30)
-            total[running] -= np.add.reduceat(np.logaddexp(0, np.where(bit == 1, -mixed, mixed)), starts)
-            slope += np.add.reduceat((bit - 1 / (1 + np.exp(-mixed))).astype(np.float32) * inputs, starts, axis=1)
-        shift[:, running] += RATE * slope / (8 * sizes)
-    return total
-
-
-def running(text: bytes) -> bytes:
-    """The words of a text in lower case, set apart by single blanks."""
-    return b" ".join(text.lower().split())
-
-
-def chunks(texts: Iterable[bytes], size: int = 1 << 19) -> Iterator[list[bytes]]:
+
+    slots: np.ndarray
+    weights: np.ndarray
+
+    @staticmethod
+    def of_counts(counts: np.ndarray, weights: np.ndarray | None = None) -> Model:
+        zeros, ones = counts[0::2].astype(np.float32), counts[1::2].astype(np.float32)
+        seen = zeros + ones
+        guess = np.rint(256 * np.log((ones + np.float32(0.1)) / (zeros + np.float32(0.1)))).astype(np.int16)
+        if weights is None:
+            weights = np.zeros((GATES, ORDERS + 1), np.float32)
+            weights[:, 0] = 1
+        return Model(guess * np.int16(4) + ((seen > 0).astype(np.int16) + (seen > 3) + (seen > 15)), weights)
+
+    def guesses(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each predictor's guess with a constant, and the gate."""
+        found = self.slots[slots]
+        inputs = np.ones((ORDERS + 1, slots.shape[1]), np.float32)
+        np.multiply(found >> 2, np.float32(1 / 256), out=inputs[:ORDERS])
+        return inputs, (found[-2] & 3) * 4 + (found[-1] & 3)
+
+    def learn(self, symbols: Symbols, counts: np.ndarray, rate: float = 0.05, group: int = 1 << 14) -> np.ndarray:
+        """Weights that took a step after every group of symbols' bits. The bits are then added to ``counts``."""
+        weights, contexts = self.weights.copy(), symbols.contexts()
+        for at in range(0, len(symbols.hashes), group):
+            for bit, slots in symbols.each_bit(contexts, slice(at, at + group)):
+                inputs, gate = self.guesses(slots)
+                mixed = (weights.T[:, gate] * inputs).sum(0)
+                error = bit - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
+                number = np.maximum(np.bincount(gate, minlength=GATES), 1)
+                for i in range(ORDERS + 1):
+                    weights[:, i] += rate * np.bincount(gate, error * inputs[i], GATES) / number
+                np.add.at(counts, (2 * slots + (bit > 0)).ravel(), np.uint32(1))
+        return weights
+
+    def score(self, symbols: Symbols, coded: np.ndarray | None = None) -> np.ndarray:
+        """Natural logarithm of the probability of each text's codes, or of those that are ``coded``.
+
+        All texts advance together by stretches that grow from 16 symbols on;
+        after each, a text's weights take a step against its own errors.
+        """
+        contexts, owner = symbols.contexts(), np.cumsum(symbols.place == 0) - 1
+        stretch = np.sqrt(symbols.place // 16).astype(np.int64)
+        order, ends = np.argsort(stretch, kind="stable"), np.cumsum(np.bincount(stretch))
+        texts = owner[-1] + 1 if len(owner) else 0
+        total, shift = np.zeros(texts), np.zeros((ORDERS + 1, texts), np.float32)
+        for start, end in zip([0, *ends], ends):
+            now = order[start:end]
+            starts = np.flatnonzero(np.diff(owner[now], prepend=-1))
+            running, sizes = owner[now][starts], np.diff(starts, append=len(now))
+            counts = np.float32(1) if coded is None else coded[now].astype(np.float32)
+            own, slope = np.repeat(shift[:, running], sizes, axis=1), np.zeros((ORDERS + 1, len(running)), np.float32)
+            for bit, slots in symbols.each_bit(contexts, now):
+                inputs, gate = self.guesses(slots)
+                mixed = np.clip(((self.weights.T[:, gate] + own) * inputs).sum(0), -30, 30)
+                right = 1 / (1 + np.exp(np.where(bit > 0, -mixed, mixed)))  # the probability given to the bit that came
+                total[running] += np.add.reduceat(np.log(right) * counts, starts)
+                slope += np.add.reduceat(np.where(bit > 0, 1 - right, right - 1) * counts * inputs, starts, axis=1)
+            shift[:, running] += RATE * slope / (symbols.bits * sizes)
+        return total
+
+
+class Learner:
+    """Counts bits and refines weights in one pass: each part of the texts is first predicted, then counted."""
+
+    def __init__(self):
+        self.counts = np.zeros(2 * ORDERS << SLOT_BITS, np.uint32)
+        self.words, self.letters = Model.of_counts(self.counts[:0]).weights, Model.of_counts(self.counts[:0]).weights
+        self.hashes: dict[bytes, int] = {}
+        self.seen = 0
+
+    def add(self, texts: list[list[bytes]]) -> None:
+        """Learn texts, given as words. A word is also spelled when it first comes."""
+        new = list(set().union(*texts).difference(self.hashes))
+        if len(self.hashes) > 1_000_000:
+            self.hashes.clear()
+            new = list(set().union(*texts))
+        self.hashes.update(zip(new, map(crc32, new)))
+        self.hashes[END] = crc32(END)
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+        running = [word for text in texts for word in (*text, END)]
+        words = Symbols.of_words(np.fromiter(map(self.hashes.__getitem__, running), np.uint64, len(running)), sizes)
+        letters = Symbols.of_letters([w for w in new if w])
+        model = Model.of_counts(self.counts)
+        self.words = replace(model, weights=self.words).learn(words, self.counts)
+        self.letters = replace(model, weights=self.letters).learn(letters, self.counts)
+        self.seen += len(running)
+
+
+def chunks(texts: Iterable[bytes], size: int) -> Iterator[list[bytes]]:
     """Cut a list of texts into lists of about ``size`` bytes."""
     held, total = [], 0
     for text in texts:
@@ -224,55 +250,81 @@ def chunks(texts: Iterable[bytes], size: int = 1 << 19) -> Iterator[list[bytes]]
         yield held
 
 
-def learn_spelling(texts: DataFrame, distinct: int) -> Spelling:
-    """Learn to predict the running text of all rows (text), which have ``distinct`` words.
-
-    One task for each core counts into a table of its own; the tables are
-    summed piece by piece.
+@dataclass(frozen=True)
+class LanguageModel:
+    """The predictors with the weights for words and for letters, the tokens seen of each word code, and the share of new words."""
+
+    slots: np.ndarray
+    words: np.ndarray
+    letters: np.ndarray
+    tokens: np.ndarray
+    new: float
+
+    def score(self, words: list[bytes], seen: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, part: int = 1 << 17) -> np.ndarray:
+        """Natural logarithm of the probability of texts of ``sizes`` words, which are ``tokens``: places in ``words``.
+
+        ``seen`` tells how often training met each word.
+        """
+        hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
+        code = (hashes & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64)
+        share = np.log1p(-self.new) + np.log(np.maximum(seen, 1) / np.maximum(self.tokens[code], 1))
+        unseen, speller = np.flatnonzero(seen == 0), Model(self.slots, self.letters)
+        for at in range(0, len(unseen), part):
+            some = unseen[at : at + part]
+            share[some] = np.log(self.new) + speller.score(Symbols.of_letters([words[i] for i in some]))
+        model, ends, out, first = Model(self.slots, self.words), np.cumsum(sizes), [], 0
+        while first < len(sizes):
+            start = ends[first] - sizes[first]
+            last = max(first + 1, int(np.searchsorted(ends, start + part, "right")))
+            now = tokens[start : ends[last - 1]]
+            owner = np.repeat(np.arange(last - first), sizes[first:last])
+            codes = model.score(Symbols.of_words(hashes[now], sizes[first:last]), seen[now] > 0)
+            out.append(codes + np.bincount(owner, share[now], last - first))
+            first = last
+        return np.concatenate(out) if out else np.zeros(0)
+
+
+def learn(texts: DataFrame, lexicon: DataFrame, ends: int) -> LanguageModel:
+    """Learn from all rows (text), whose words ``lexicon`` counts (word, n), with ``ends`` ends.
+
+    One task for each core learns by itself; their counts are summed piece by
+    piece and their weights averaged.
     """
-    context = texts.sparkSession.sparkContext
-    slot_bits = max(SLOT_BITS, (SLOTS_PER_WORD * distinct).bit_length())
-    rows, piece = texts.coalesce(context.defaultParallelism), 1 << SLOT_BITS
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
-        for batch in slices(batches, "text"):
-            yield from chunks([running(text) for text in utf8(batch.column("text"))])
+    context, piece = texts.sparkSession.sparkContext, 1 << 18
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = None
-        for part in parts(batches):
-            table = count_bits(part, table or (np.zeros(ORDERS << slot_bits, np.uint32), np.zeros(ORDERS << slot_bits, np.uint32)))
-        for at in range(0, len(table[0]) if table else 0, piece):
-            yield pa.RecordBatch.from_pydict({"piece": [at // piece], "zeros": [table[0][at : at + piece].tobytes()], "ones": [table[1][at : at + piece].tobytes()]})
+        learner = None
+        for batch in slices(batches, "text"):
+            for part in chunks(utf8(batch.column("text")), 4 << 20):
+                learner = learner or Learner()
+                learner.add([text.lower().split() for text in part])
+        if learner:
+            weights = np.stack([learner.words, learner.letters]).astype(np.float64) * learner.seen
+            yield pa.RecordBatch.from_pydict({"piece": [-1], "counts": [np.append(weights.ravel(), learner.seen).tobytes()]})
+            for at in range(0, len(learner.counts), piece):
+                yield pa.RecordBatch.from_pydict({"piece": [at // piece], "counts": [np.minimum(learner.counts[at : at + piece], 65535).astype(np.uint16).tobytes()]})
 
     def add(found: pa.Table) -> pa.Table:
-        zeros, ones = (sum(np.frombuffer(x.as_buffer(), np.uint32).astype(np.int64) for x in found[name]) for name in ("zeros", "ones"))
-        # both counts of a slot shrink alike where one outgrows 16 bits
-        scale = np.maximum(np.maximum(zeros, ones) / 65535, 1)
-        return pa.table({"piece": found["piece"][:1], "zeros": [(zeros / scale).astype(np.uint16).tobytes()], "ones": [(ones / scale).astype(np.uint16).tobytes()]})
-
-    schema = "piece long, zeros binary, ones binary"
-    zeros, ones = np.zeros(ORDERS << slot_bits, np.uint16), np.zeros(ORDERS << slot_bits, np.uint16)
-    for row in rows.mapInArrow(count, schema).groupBy("piece").applyInArrow(add, schema).toLocalIterator():
-        at = slice(row.piece * piece, (row.piece + 1) * piece)
-        zeros[at], ones[at] = np.frombuffer(row.zeros, np.uint16), np.frombuffer(row.ones, np.uint16)
-    weights = Spelling.empty().weights
-    shared = context.broadcast(Spelling(zeros, ones, weights))
-
-    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, seen = shared.value, 0
-        for part in parts(batches):
-            now = Spelling(now.zeros, now.ones, refine_weights(now, part))
-            seen += sum(map(len, part))
-        if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([now.weights.tobytes()], pa.binary())], ["seen", "weights"])
-
-    # tasks refine on their own; the mean of their weights, one row a task, is what all use
-    found = rows.mapInArrow(refine, "seen long, weights binary").collect()
-    if found:
-        weights = np.average([np.frombuffer(r.weights, np.float32).reshape(weights.shape) for r in found], 0, [r.seen for r in found]).astype(np.float32)
-    shared.unpersist()
-    return Spelling(zeros, ones, weights)
+        kind = np.float64 if found["piece"][0].as_py() < 0 else np.uint16
+        total = sum(np.frombuffer(x.as_buffer(), kind).astype(np.float64) for x in found["counts"])
+        return pa.table({"piece": found["piece"][:1], "counts": [total.tobytes() if kind is np.float64 else np.minimum(total, 65535).astype(np.uint16).tobytes()]})
+
+    counts = np.zeros(2 * ORDERS << SLOT_BITS, np.uint16)
+    weights = np.stack([Model.of_counts(counts[:0]).weights] * 2)
+    parts = texts.coalesce(context.defaultParallelism).mapInArrow(count, "piece long, counts binary")
+    for row in parts.groupBy("piece").applyInArrow(add, "piece long, counts binary").toLocalIterator():
+        if row.piece < 0:
+            *sums, seen = np.frombuffer(row.counts, np.float64)
+            weights = (np.array(sums) / seen).astype(np.float32).reshape(weights.shape)
+        else:
+            counts[row.piece * piece : (row.piece + 1) * piece] = np.frombuffer(row.counts, np.uint16)
+    # one row for each code
+    code = F.crc32(F.col("word").cast("binary")).bitwiseAND((1 << WORD_BITS) - 1)
+    tokens, once = np.zeros(1 << WORD_BITS), 0
+    for at, n, new in lexicon.where("n > 0").groupBy(code).agg(F.sum("n"), F.count_if(F.col("n") == 1)).collect():
+        tokens[at], once = n, once + new
+    tokens[crc32(END) & ((1 << WORD_BITS) - 1)] += ends
+    return LanguageModel(Model.of_counts(counts).slots, *weights, tokens, (once + 1) / (tokens.sum() + 2))
 
 
 def score_block(tokens: np.ndarray, sizes: np.ndarray, counts: np.ndarray, ends: int, total: int, distinct: int) -> dict[str, np.ndarray]:
@@ -306,7 +358,7 @@ def score_texts(docs: DataFrame, train: Column, scratch: str, block_bytes: int =
     texts = blocks.select(F.sum(F.size(F.filter("train", lambda x: x)))).first()[0] or 0
     total, distinct = words + texts, known + (texts > 0)
 
-    shared = spark.sparkContext.broadcast(learn_spelling(rows.where("train").select("text"), known))
+    shared = spark.sparkContext.broadcast(learn(rows.where("train").select("text"), lexicon, texts))
     figures = listed.select("block", "place", F.col("words").alias("word")).join(lexicon, "word").select("block", "place", "n")
 
     def run(block: pa.Table, figures: pa.Table) -> pa.Table:
@@ -314,10 +366,11 @@ def score_texts(docs: DataFrame, train: Column, scratch: str, block_bytes: int =
         order = np.argsort(figures["place"].to_numpy())
         sizes, held = np.array(row["sizes"], np.int64), np.array(row["bytes"], float)
         tokens = np.frombuffer(row["tokens"], "<u4").astype(np.int64)
-        found = score_block(tokens, sizes, figures["n"].to_numpy()[order], texts, total, distinct)
-        words = np.array([*(w.encode() for w in row["words"]), None], object)
-        running_texts = (b" ".join(words[tokens[end - n : end]]) for n, end in zip(sizes, np.cumsum(sizes)))
-        found["score"] = np.concatenate([spelling_scores(shared.value, part) for part in chunks(running_texts)]) / np.log(10)
+        seen = figures["n"].to_numpy()[order]
+        found = score_block(tokens, sizes, seen, texts, total, distinct)
+        ended = np.insert(tokens, np.cumsum(sizes), len(seen))
+        words = [*(w.encode() for w in row["words"]), END]
+        found["score"] = shared.value.score(words, np.append(seen, texts), ended, sizes + 1) / np.log(10)
         bits = np.where(held > 0, -found["score"] * np.log2(10) / np.maximum(held, 1), np.nan)
         return pa.table(
             {

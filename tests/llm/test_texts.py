@@ -4,6 +4,7 @@ import hashlib
 import math
 from collections import Counter
 from itertools import combinations
+from zlib import crc32
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -152,27 +153,87 @@ def test_scores_of_texts(spark, tmp_path):
     assert all(r.score < 0 and math.isfinite(r.score) for r in out)
 
 
-def test_spelling_learns_the_shape_of_words_and_is_a_distribution():
+def learned(texts):
+    """A language model of texts given as lists of words, by the steps that its job takes."""
+    learner = contextmix.Learner()
+    for at in range(0, len(texts), 50):
+        learner.add(texts[at : at + 50])
+    seen = Counter(w for t in texts for w in t)
+    tokens = np.zeros(1 << contextmix.WORD_BITS)
+    for word, n in [*seen.items(), (b"", len(texts))]:
+        tokens[crc32(word) % len(tokens)] += n
+    new = (sum(n == 1 for n in seen.values()) + 1) / (tokens.sum() + 2)
+    model = contextmix.LanguageModel(contextmix.Model.of_counts(learner.counts).slots, learner.words, learner.letters, tokens, new)
+    seen[b""] = len(texts)
+    return model, seen
+
+
+def scored(model, seen, texts):
+    words = sorted({w for t in texts for w in t}) + [b""]
+    tokens = np.array([words.index(w) if w else len(words) - 1 for t in texts for w in (*t, b"")])
+    return model.score(words, np.array([seen[w] for w in words]), tokens, np.array([len(t) + 1 for t in texts]))
+
+
+def made_words(draw, n):
+    return sorted({"".join(draw.choice(["ba", "ko", "ti", "ru", "ne"], 3)).encode() for _ in range(n)})
+
+
+def test_new_words_are_spelled_as_those_seen():
     draw = np.random.default_rng(12)
-    word = lambda: "".join(draw.choice(["ba", "ko", "ti", "ru", "ne"], 3)).encode()
-    seen = sorted({word() for _ in range(60)})
-    empty = contextmix.Spelling.empty()
-    model = contextmix.Spelling(*contextmix.count_bits(seen), empty.weights)
-    model = contextmix.Spelling(model.zeros, model.ones, contextmix.refine_weights(model, seen))
-    new = sorted({word() for _ in range(200)} - set(seen))
-    assert contextmix.spelling_scores(model, new).mean() > contextmix.spelling_scores(empty, new).mean() + 5
-    letters = [bytes([b]) for b in range(256)]
-    letters[32] = b""  # a blank ends a word
-    first = np.exp([contextmix.spelling_scores(model, [x])[0] for x in letters if x])
-    assert first.sum() < 1
+    known = made_words(draw, 60)
+    model, seen = learned([[w] for w in known])
+    new = [w for w in made_words(draw, 200) if w not in known]
+    odd = [bytes(draw.permutation(list(w))) for w in new]
+    assert scored(model, seen, [[w] for w in new]).mean() > scored(model, seen, [[w] for w in odd]).mean() + 5
+
+
+def test_next_words_share_one_probability():
+    draw = np.random.default_rng(14)
+    known = made_words(draw, 40)
+    model, seen = learned([list(draw.choice(known, 12)) for _ in range(80)])
+    start = list(known[:3])
+    after = scored(model, seen, [start + [w] for w in known])
+    # all texts start alike, so what differs is the last word and the end after it
+    ends = np.array([one_by_one(model, seen, start + [w])[-1] for w in known])
+    begun = sum(one_by_one(model, seen, start + [known[0]])[:3])
+    close = one_by_one(model, seen, start)[-1]
+    total = np.exp(after - ends - begun).sum() + np.exp(close)
+    assert 0.97 < total < 1 - model.new + 1e-4  # codes that no word has keep a little
+
+
+def one_by_one(model, seen, text):
+    """The logarithm of each word's probability by a plain loop over bits, for texts short enough to keep one set of weights."""
+    mask, out, run = (1 << 64) - 1, [], [crc32(w) for w in (*text, b"")]
+    for i, (word, code) in enumerate(zip((*text, b""), run)):
+        total, contexts = 0.0, [contextmix.WORD_BITS]
+        for order in (1, 2):
+            before = run[i - order] + 1 if i >= order else 0
+            contexts.append(((contexts[-1] ^ before) * 0x9E3779B97F4A7C15 + order) & mask)
+        code = code % (1 << contextmix.WORD_BITS) | 1 << contextmix.WORD_BITS
+        for left in reversed(range(contextmix.WORD_BITS)):
+            far = (code >> left + 1) * 0xD6E8FEB86659FD93 & mask
+            slots = [((c ^ far) * 0xFF51AFD7ED558CCD & mask) >> 64 - contextmix.SLOT_BITS for c in contexts]
+            found = [int(model.slots[(k << contextmix.SLOT_BITS) + s]) for k, s in enumerate(slots)]
+            weights = model.words[(found[1] & 3) * 4 + (found[2] & 3)]
+            mixed = sum(w * x for w, x in zip(weights, [*((f >> 2) / 256 for f in found), 1.0]))
+            total -= math.log1p(math.exp(-mixed if code >> left & 1 else mixed))
+        out.append(total + math.log(1 - model.new) + math.log(seen[word] / model.tokens[crc32(word) % len(model.tokens)]))
+    return out
+
+
+def test_scores_equal_a_plain_loop():
+    draw = np.random.default_rng(15)
+    known = made_words(draw, 50)
+    model, seen = learned([list(draw.choice(known, draw.integers(1, 30))) for _ in range(100)])
+    texts = [[], *(list(draw.choice(known, n)) for n in (1, 2, 7, 15))]
+    assert np.allclose(scored(model, seen, texts), [sum(one_by_one(model, seen, t)) for t in texts], atol=1e-3)
 
 
 def test_word_order_counts():
     draw = np.random.default_rng(13)
-    words = ["".join(draw.choice(list("abcdefgh"), 5)) for _ in range(40)]
+    words = ["".join(draw.choice(list("abcdefgh"), 5)).encode() for _ in range(40)]
     fluent = lambda n: [words[(at + i) % 40] for at in [draw.integers(40)] for i in range(n)]
-    seen = [" ".join(fluent(30)).encode() for _ in range(60)]
-    model = contextmix.Spelling(*contextmix.count_bits(seen), contextmix.Spelling.empty().weights)
+    model, seen = learned([fluent(30) for _ in range(60)])
     text = fluent(30)
-    good, shuffled = contextmix.spelling_scores(model, [" ".join(text).encode(), " ".join(draw.permutation(text)).encode()])
+    good, shuffled = scored(model, seen, [text, list(draw.permutation(text))])
     assert good > shuffled + 30
