@@ -112,33 +112,36 @@ class Symbols:
     @staticmethod
     def of_words(hashes: np.ndarray, sizes: np.ndarray) -> Symbols:
         """The words of texts of the given ``sizes``, their ends included."""
-        return Symbols(hashes.astype(np.uint64), np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes), WORD_BITS, 0)
+        return Symbols(hashes.astype(np.uint32), np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes), WORD_BITS, 0)
 
     @staticmethod
     def of_letters(words: list[bytes]) -> Symbols:
         """The letters of words, each closed by a blank."""
-        letters = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(np.uint64)
+        letters = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(np.uint32)
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
         return Symbols(letters, np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes), LETTER_BITS, 1)
 
     def contexts(self) -> np.ndarray:
         """A hash of what comes before each symbol, one row for each predictor."""
-        found = [np.full(len(self.hashes), self.bits, np.uint64)]
+        found = [np.full(len(self.hashes), self.bits, np.uint32)]
         for order in range(1, self.least + ORDERS):
-            before = np.zeros(len(self.hashes), np.uint64)
-            before[order:] = self.hashes[:-order] + np.uint64(1)
+            before = np.zeros(len(self.hashes), np.uint32)
+            before[order:] = self.hashes[:-order] + np.uint32(1)
             before[self.place < order] = 0
-            found.append((found[-1] ^ before) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(order))
+            mixed = (found[-1] ^ before) * np.uint32(0x9E3779B1) + np.uint32(order)
+            found.append(mixed ^ mixed >> np.uint32(15))
         return np.stack(found[self.least :])
 
     def each_bit(self, contexts: np.ndarray, at: np.ndarray | slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each bit of the symbols ``at``: its value, and its slots by its contexts and the bits so far."""
-        code = self.hashes[at] & np.uint64((1 << self.bits) - 1) | np.uint64(1 << self.bits)
-        first, contexts = (np.arange(ORDERS) << SLOT_BITS)[:, None], contexts[:, at]
+        code = self.hashes[at] & np.uint32((1 << self.bits) - 1) | np.uint32(1 << self.bits)
+        first, contexts = (np.arange(ORDERS, dtype=np.uint32) << np.uint32(SLOT_BITS))[:, None], contexts[:, at]
         for left in range(self.bits - 1, -1, -1):
-            so_far = (code >> np.uint64(left + 1)) * np.uint64(0xD6E8FEB86659FD93)
-            slots = ((contexts ^ so_far) * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(64 - SLOT_BITS)
-            yield (code >> np.uint64(left) & np.uint64(1)).astype(np.float32), slots.astype(np.int64) + first
+            slots = contexts ^ (code >> np.uint32(left + 1)) * np.uint32(0xC2B2AE3D)
+            slots *= np.uint32(0x85EBCA77)
+            slots >>= np.uint32(32 - SLOT_BITS)
+            slots |= first
+            yield code >> np.uint32(left) & np.uint32(1), slots
 
 
 @dataclass(frozen=True)
@@ -175,12 +178,12 @@ class Model:
         for at in range(0, len(symbols.hashes), group):
             for bit, slots in symbols.each_bit(contexts, slice(at, at + group)):
                 inputs, gate = self.guesses(slots)
-                mixed = (weights.T[:, gate] * inputs).sum(0)
-                error = bit - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
+                mixed = np.einsum("ij,ij->j", weights.T[:, gate], inputs)
+                error = bit.astype(np.float32) - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
                 number = np.maximum(np.bincount(gate, minlength=GATES), 1)
                 for i in range(ORDERS + 1):
                     weights[:, i] += rate * np.bincount(gate, error * inputs[i], GATES) / number
-                np.add.at(counts, (2 * slots + (bit > 0)).ravel(), np.uint32(1))
+                np.add.at(counts, (slots * np.uint32(2) + bit).ravel(), np.uint32(1))
         return weights
 
     def score(self, symbols: Symbols, coded: np.ndarray | None = None) -> np.ndarray:
@@ -199,13 +202,18 @@ class Model:
             starts = np.flatnonzero(np.diff(owner[now], prepend=-1))
             running, sizes = owner[now][starts], np.diff(starts, append=len(now))
             counts = np.float32(1) if coded is None else coded[now].astype(np.float32)
-            own, slope = np.repeat(shift[:, running], sizes, axis=1), np.zeros((ORDERS + 1, len(running)), np.float32)
+            own = np.repeat(shift[:, running], sizes, axis=1)
+            chance, slopes = np.ones(len(now)), np.zeros((ORDERS + 1, len(now)), np.float32)
             for bit, slots in symbols.each_bit(contexts, now):
                 inputs, gate = self.guesses(slots)
-                mixed = np.clip(((self.weights.T[:, gate] + own) * inputs).sum(0), -30, 30)
-                right = 1 / (1 + np.exp(np.where(bit > 0, -mixed, mixed)))  # the probability given to the bit that came
-                total[running] += np.add.reduceat(np.log(right) * counts, starts)
-                slope += np.add.reduceat(np.where(bit > 0, 1 - right, right - 1) * counts * inputs, starts, axis=1)
+                side = np.float32(1) - np.float32(2) * bit.astype(np.float32)
+                mixed = np.einsum("ij,ij->j", self.weights.T[:, gate] + own, inputs)
+                right = 1 / (1 + np.exp(np.clip(mixed * side, -30, 30)))  # the probability given to the bit that came
+                chance *= right
+                inputs *= (right - 1) * side
+                slopes += inputs
+            total[running] += np.add.reduceat(np.log(chance) * counts, starts)
+            slope = np.add.reduceat(slopes * counts, starts, axis=1)
             shift[:, running] += RATE * slope / (symbols.bits * sizes)
         return total
 
@@ -216,21 +224,19 @@ class Learner:
     def __init__(self):
         self.counts = np.zeros(2 * ORDERS << SLOT_BITS, np.uint32)
         self.words, self.letters = Model.of_counts(self.counts[:0]).weights, Model.of_counts(self.counts[:0]).weights
-        self.hashes: dict[bytes, int] = {}
+        self.known: set[bytes] = set()
         self.seen = 0
 
     def add(self, texts: list[list[bytes]]) -> None:
         """Learn texts, given as words. A word is also spelled when it first comes."""
-        new = list(set().union(*texts).difference(self.hashes))
-        if len(self.hashes) > 1_000_000:
-            self.hashes.clear()
-            new = list(set().union(*texts))
-        self.hashes.update(zip(new, map(crc32, new)))
-        self.hashes[END] = crc32(END)
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+        if len(self.known) > 1_000_000:
+            self.known.clear()
+        new = set().union(*texts).difference(self.known)
+        self.known |= new
         running = [word for text in texts for word in (*text, END)]
-        words = Symbols.of_words(np.fromiter(map(self.hashes.__getitem__, running), np.uint64, len(running)), sizes)
-        letters = Symbols.of_letters([w for w in new if w])
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+        words = Symbols.of_words(np.fromiter(map(crc32, running), np.uint32, len(running)), sizes)
+        letters = Symbols.of_letters(sorted(new))
         model = Model.of_counts(self.counts)
         self.words = replace(model, weights=self.words).learn(words, self.counts)
         self.letters = replace(model, weights=self.letters).learn(letters, self.counts)

@@ -203,16 +203,17 @@ def test_next_words_share_one_probability():
 
 def one_by_one(model, seen, text):
     """The logarithm of each word's probability by a plain loop over bits, for texts short enough to keep one set of weights."""
-    mask, out, run = (1 << 64) - 1, [], [crc32(w) for w in (*text, b"")]
+    mask, out, run = (1 << 32) - 1, [], [crc32(w) for w in (*text, b"")]
     for i, (word, code) in enumerate(zip((*text, b""), run)):
         total, contexts = 0.0, [contextmix.WORD_BITS]
         for order in (1, 2):
             before = run[i - order] + 1 if i >= order else 0
-            contexts.append(((contexts[-1] ^ before) * 0x9E3779B97F4A7C15 + order) & mask)
+            mixed = ((contexts[-1] ^ before) * 0x9E3779B1 + order) & mask
+            contexts.append(mixed ^ mixed >> 15)
         code = code % (1 << contextmix.WORD_BITS) | 1 << contextmix.WORD_BITS
         for left in reversed(range(contextmix.WORD_BITS)):
-            far = (code >> left + 1) * 0xD6E8FEB86659FD93 & mask
-            slots = [((c ^ far) * 0xFF51AFD7ED558CCD & mask) >> 64 - contextmix.SLOT_BITS for c in contexts]
+            far = (code >> left + 1) * 0xC2B2AE3D & mask
+            slots = [((c ^ far) * 0x85EBCA77 & mask) >> 32 - contextmix.SLOT_BITS for c in contexts]
             found = [int(model.slots[(k << contextmix.SLOT_BITS) + s]) for k, s in enumerate(slots)]
             weights = model.words[(found[1] & 3) * 4 + (found[2] & 3)]
             mixed = sum(w * x for w, x in zip(weights, [*((f >> 2) / 256 for f in found), 1.0]))
