@@ -21,11 +21,12 @@ share it. Every task that trains or scores holds those slots in memory.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,8 @@ WORD_BITS, LETTER_BITS = 10, 8
 GATES = 16
 #: The end of a text, as a word.
 END = b""
+#: The shared weights are few and settle early, so they are fitted to one in so many symbols of every text.
+THIN = 4
 #: Size of a step of a text's own weights.
 RATE = 0.3
 BLOCK_SCHEMA = "block long, doc_ids array<long>, train array<boolean>, sizes array<long>, bytes array<long>, words array<string>, counts array<long>, tokens binary"
@@ -173,13 +176,16 @@ class Model:
         return inputs, (found[-2] & 3) * 4 + (found[-1] & 3)
 
     def learn(self, symbols: Symbols, counts: np.ndarray, rate: float = 0.05, group: int = 1 << 14) -> np.ndarray:
-        """Weights that took a step after every group of symbols' bits. The bits are then added to ``counts``."""
+        """Weights that took a step after every group of symbols' bits, against the errors in every ``THIN``-th symbol.
+
+        All bits are then added to ``counts``.
+        """
         weights, contexts = self.weights.copy(), symbols.contexts()
         for at in range(0, len(symbols.hashes), group):
             for bit, slots in symbols.each_bit(contexts, slice(at, at + group)):
-                inputs, gate = self.guesses(slots)
+                inputs, gate = self.guesses(slots[:, ::THIN])
                 mixed = np.einsum("ij,ij->j", weights.T[:, gate], inputs)
-                error = bit.astype(np.float32) - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
+                error = bit[::THIN].astype(np.float32) - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
                 number = np.maximum(np.bincount(gate, minlength=GATES), 1)
                 for i in range(ORDERS + 1):
                     weights[:, i] += rate * np.bincount(gate, error * inputs[i], GATES) / number
@@ -224,24 +230,24 @@ class Learner:
     def __init__(self):
         self.counts = np.zeros(2 * ORDERS << SLOT_BITS, np.uint32)
         self.words, self.letters = Model.of_counts(self.counts[:0]).weights, Model.of_counts(self.counts[:0]).weights
-        self.known: set[bytes] = set()
         self.seen = 0
 
     def add(self, texts: list[list[bytes]]) -> None:
-        """Learn texts, given as words. A word is also spelled when it first comes."""
-        if len(self.known) > 1_000_000:
-            self.known.clear()
-        new = set().union(*texts).difference(self.known)
-        self.known |= new
+        """Learn texts, given as words."""
         running = [word for text in texts for word in (*text, END)]
         sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
         words = Symbols.of_words(np.fromiter(map(crc32, running), np.uint32, len(running)), sizes)
-        letters = Symbols.of_letters(sorted(new))
-        model = Model.of_counts(self.counts)
-        self.words = replace(model, weights=self.words).learn(words, self.counts)
-        self.letters = replace(model, weights=self.letters).learn(letters, self.counts)
+        self.words = Model.of_counts(self.counts, self.words).learn(words, self.counts)
         self.seen += len(running)
 
+    def spell(self, words: list[bytes]) -> None:
+        """Learn how words are spelled that are as rare as new ones; more and more of them at a time."""
+        start, size = 0, 256
+        while start < len(words):
+            some = Symbols.of_letters(words[start : start + size])
+            self.letters = Model.of_counts(self.counts, self.letters).learn(some, self.counts)
+            start, size = start + size, min(2 * size, 1 << 15)
+
 
 def chunks(texts: Iterable[bytes], size: int) -> Iterator[list[bytes]]:
     """Cut a list of texts into lists of about ``size`` bytes."""
@@ -294,19 +300,21 @@ def learn(texts: DataFrame, lexicon: DataFrame, ends: int) -> LanguageModel:
     """Learn from all rows (text), whose words ``lexicon`` counts (word, n), with ``ends`` ends.
 
     One task for each core learns by itself; their counts are summed piece by
-    piece and their weights averaged.
+    piece and their weights averaged. Words that were seen once teach how new
+    ones are spelled.
     """
     context, piece = texts.sparkSession.sparkContext, 1 << 18
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = None
         for batch in slices(batches, "text"):
-            for part in chunks(utf8(batch.column("text")), 4 << 20):
-                learner = learner or Learner()
+            learner, once = learner or Learner(), batch.column("once")
+            for part in chunks(utf8(batch.filter(pc.invert(once)).column("text")), 4 << 20):
                 learner.add([text.lower().split() for text in part])
+            learner.spell(utf8(batch.filter(once).column("text")))
         if learner:
-            weights = np.stack([learner.words, learner.letters]).astype(np.float64) * learner.seen
-            yield pa.RecordBatch.from_pydict({"piece": [-1], "counts": [np.append(weights.ravel(), learner.seen).tobytes()]})
+            weights = np.stack([learner.words, learner.letters]).astype(np.float64) * max(learner.seen, 1)
+            yield pa.RecordBatch.from_pydict({"piece": [-1], "counts": [np.append(weights.ravel(), max(learner.seen, 1)).tobytes()]})
             for at in range(0, len(learner.counts), piece):
                 yield pa.RecordBatch.from_pydict({"piece": [at // piece], "counts": [np.minimum(learner.counts[at : at + piece], 65535).astype(np.uint16).tobytes()]})
 
@@ -317,7 +325,9 @@ def learn(texts: DataFrame, lexicon: DataFrame, ends: int) -> LanguageModel:
 
     counts = np.zeros(2 * ORDERS << SLOT_BITS, np.uint16)
     weights = np.stack([Model.of_counts(counts[:0]).weights] * 2)
-    parts = texts.coalesce(context.defaultParallelism).mapInArrow(count, "piece long, counts binary")
+    once = lexicon.where("n = 1").select(F.col("word").alias("text"), F.lit(True).alias("once"))
+    rows = texts.withColumn("once", F.lit(False)).unionByName(once)
+    parts = rows.coalesce(context.defaultParallelism).mapInArrow(count, "piece long, counts binary")
     for row in parts.groupBy("piece").applyInArrow(add, "piece long, counts binary").toLocalIterator():
         if row.piece < 0:
             *sums, seen = np.frombuffer(row.counts, np.float64)

@@ -159,6 +159,7 @@ def learned(texts):
     for at in range(0, len(texts), 50):
         learner.add(texts[at : at + 50])
     seen = Counter(w for t in texts for w in t)
+    learner.spell(sorted(w for w, n in seen.items() if n == 1))
     tokens = np.zeros(1 << contextmix.WORD_BITS)
     for word, n in [*seen.items(), (b"", len(texts))]:
         tokens[crc32(word) % len(tokens)] += n
