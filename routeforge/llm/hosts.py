@@ -35,6 +35,11 @@ def url_host(url: Column) -> Column:
     return F.coalesce(F.translate(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
 
 
+def without_port(host: Column) -> Column:
+    """The name that all ports of a host share."""
+    return F.regexp_replace(host, r":\d*$", "")
+
+
 def url_path(url: Column) -> Column:
     """What follows the host up to the query or fragment; else empty."""
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
@@ -92,11 +97,12 @@ def host_reputation(outcomes: DataFrame) -> dict[str, DataFrame]:
     """Reputation of each suffix, domain and host from labelled pages (url, good).
 
     Returns a table for each level with its key, ``mean`` and ``weight`` (the
-    beta posterior's mean and total count). Rows without a url or label are
-    left out; repeated rows count each time. Each level is written once, since
+    beta posterior's mean and total count), and under "all" one row for all
+    pages. Rows without a url or label are left out; repeated rows count each
+    time, and the ports of a host count together. Each level is written once, since
     the next one and the spread of its own groups both read it.
     """
-    host = url_host(F.col("url"))
+    host = without_port(url_host(F.col("url")))
     hosts = materialize(
         outcomes.where("url is not null and good is not null")
         .select(host.alias("host"), F.col("good").cast("int").alias("good"))
@@ -105,13 +111,13 @@ def host_reputation(outcomes: DataFrame) -> dict[str, DataFrame]:
         .withColumn("domain", domain_of(F.col("host")))
         .withColumn("suffix", suffix_of(F.col("host")))
     )
-    total = hosts.agg(((F.sum("good") + 1) / (F.sum("n") + 2)).alias("prior_mean"))
-    suffixes = hosts.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).crossJoin(F.broadcast(total))
+    total = materialize(hosts.agg(((F.sum("good") + 1) / (F.sum("n") + 2)).alias("mean"), (F.sum("n") + 2).cast("double").alias("weight")))
+    suffixes = hosts.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).crossJoin(F.broadcast(total.select(F.col("mean").alias("prior_mean"))))
     suffix = materialize(shrunk(suffixes, ["suffix"]))
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     domain = materialize(shrunk(domains.join(suffix.select("suffix", F.col("mean").alias("prior_mean")), "suffix"), ["domain"]))
     by_host = materialize(shrunk(hosts.join(domain.select("domain", F.col("mean").alias("prior_mean")), "domain"), ["host"]))
-    return {"suffix": suffix, "domain": domain, "host": by_host}
+    return {"all": total, "suffix": suffix, "domain": domain, "host": by_host}
 
 
 def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (), least_good: float = 0.5, z: float = 1.645) -> DataFrame:
@@ -125,15 +131,18 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (
     then that of all pages; with no outcomes at all, every page passes. Null
     urls have an empty host and path. Repeated pages stay repeated.
     """
-    host, path = F.col("host"), F.col("path")
-    place, verdict = matching_rule(host, path, rules)
+    name = without_port(F.col("host"))
+    place, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     found = (
         pages.select("page_id", url_host(pages["url"]).alias("host"), url_path(pages["url"]).alias("path"))
-        .withColumns({"rule": place, "ruled": verdict, "domain": domain_of(host), "suffix": suffix_of(host)})
+        .withColumns({"rule": place, "ruled": verdict, "name": name, "domain": domain_of(name), "suffix": suffix_of(name)})
     )
-    for level, table in host_reputation(outcomes).items():
-        found = found.join(table.select(level, F.struct("mean", "weight").alias(f"{level}_found")), level, "left")
-    best = F.coalesce("host_found", "domain_found", "suffix_found")
+    levels = host_reputation(outcomes)
+    found = found.crossJoin(F.broadcast(levels.pop("all").select(F.struct("mean", "weight").alias("all_found"))))
+    for level, table in levels.items():
+        known = table.select(F.col(level).alias("name" if level == "host" else level), F.struct("mean", "weight").alias(f"{level}_found"))
+        found = found.join(known, known.columns[0], "left")
+    best = F.coalesce("host_found", "domain_found", "suffix_found", "all_found")
     mean = best["mean"]
     upper = mean + z * F.sqrt(mean * (1 - mean) / (best["weight"] + 1))
     return found.select(

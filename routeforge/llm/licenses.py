@@ -122,15 +122,28 @@ NOTICES = [
 ]
 
 
+#: Words that follow "copyright" where a sentence of a licence speaks of it, and no name does.
+NOT_HOLDERS = (
+    "and are by disclaimer disclaimers doctrines for holder holders if in infringement interest interests is law laws license licence licenses "
+    "licences management notice notices of on or owner owners ownership permission protection right rights statement statements status the to treaty"
+).split()
+#: A line that states who holds the copyright: by the word with a sign, a year or a name, or by the sign with a year.
+STATES_COPYRIGHT = (
+    r"^\W*(?:(?:portions|parts)\s+)?(?:(?:copyright|\(c\)|©)\s*(?:copyright|\(c\)|©|[\[<(]?\d{4})|"
+    rf"copyright:?\s+(?!(?:{'|'.join(NOT_HOLDERS)})\b)[\[<\p{{L}}\d])"
+)
+
+
 def plain_form(line: Column) -> Column:
     """Words of a line in lower case, each with a blank of its own on either side.
 
-    A line that only states a copyright ("Copyright (c) 2020 A. Name") has
-    none; "All rights reserved" stays, since it is a notice of its own.
+    A line that only states a copyright ("Copyright (c) 2020 A. Name",
+    "Portions Copyright Acme Inc.") has none; "All rights reserved" stays,
+    since it is a notice of its own.
     """
     low = F.lower(line)
     words = F.trim(F.regexp_replace(low, r"[^\p{L}\p{N}]+", "  "))
-    return F.when(low.rlike(r"^\s*(?:copyright|\(c\)|©)\s*(?:copyright|\(c\)|©|\d{4})"), F.lit("")).when(words != "", F.concat(F.lit(" "), words, F.lit(" "))).otherwise("")
+    return F.when(low.rlike(STATES_COPYRIGHT), F.lit("")).when(words != "", F.concat(F.lit(" "), words, F.lit(" "))).otherwise("")
 
 
 def same_spelling(form: Column) -> Column:

@@ -1,5 +1,6 @@
 """Line rules, the line field, licences and URL reputation on small made-up rows."""
 
+import re
 from pathlib import Path
 
 import numpy as np
@@ -100,6 +101,25 @@ def test_licences_by_canonical_text(spark):
     assert out == [(1, "MIT", ()), (1, "MIT", ()), (2, None, ("MIT",)), (3, None, ()), (4, None, ()), (5, None, ())]
 
 
+def test_statements_of_copyright_differ_and_sentences_about_it_stay(spark):
+    # made-up holders
+    lines = ["Copyright Acme Inc. and contributors", "Copyright A. Name 2020", "Portions Copyright (c) 2020 A. Name", "(c) 2020 A. Name", "© 2020, A. Name", "copyright: the"]
+    rows = [(i, f"{line}\n{licenses.MIT}") for i, line in enumerate(lines)]
+    folder = Path(licenses.__file__).parent / "license_texts"
+    wrap = lambda text: re.sub(r"(?<!name of) (copyright)(?! \(c\))", r"\n\1", text, flags=re.IGNORECASE)
+    broken = [(f.stem.partition("_")[0], wrap(f.read_text())) for f in sorted(folder.iterdir())]
+    rows += [(100 + i, text) for i, (_, text) in enumerate(broken)]
+    found = {r.doc_id: r.license for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_digests(spark)).collect()}
+    assert [found[i] for i in range(len(lines))] == ["MIT"] * 5 + [None]
+    assert [found[100 + i] for i in range(len(broken))] == [name for name, _ in broken]
+
+
+def test_no_documents(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert licenses.scan_licenses(docs, licenses.known_digests(spark)).count() == 0
+    assert linerules.apply_line_rules(docs).count() == 0
+
+
 def test_whole_licences_with_and_without_titles(spark):
     folder = Path(licenses.__file__).parent / "license_texts"
     whole = {f.stem.partition("_")[0]: f.read_text() for f in sorted(folder.iterdir())}
@@ -131,3 +151,13 @@ def test_url_rules_and_reputation(spark):
 def test_urls_pass_without_outcomes(spark):
     pages = spark.createDataFrame([(1, "http://a.org/")], "page_id long, url string")
     assert hosts.filter_urls(pages, spark.createDataFrame([], "url string, good boolean")).first().verdict == "allow"
+
+
+def test_reputation_by_hand(spark):
+    # made-up hosts: the ports of one count together, and an unknown suffix takes the share of all pages
+    outcomes = [("http://a.org:80/", False)] * 30 + [("http://a.org:8080/", False)] * 30 + [("http://b.org/", True)] * 20 + [("http://c.net/", True)] * 18
+    pages = spark.createDataFrame([(1, "http://a.org:99/"), (2, "http://x.fr/"), (3, "http://b.org")], "page_id long, url string")
+    out = {r.page_id: r for r in hosts.filter_urls(pages, spark.createDataFrame(outcomes, "url string, good boolean")).collect()}
+    assert (out[1].host, out[1].verdict, out[3].verdict) == ("a.org:99", "block", "allow")
+    assert out[2].good_share == (38 + 1) / (98 + 2) and out[2].verdict == "block"  # 0.47 at most
+    assert out[1].good_share < 0.1 and out[3].good_share > 0.8
