@@ -29,6 +29,8 @@ from routeforge.llm.wordcodes import ODD, WordCodes, run_codes
 MARKS = b".,;:!?\"'`()[]{}<>#*$%&|_-"
 MIX = np.uint64(0xD6E8FEB86659FD93)
 LONGEST_RUN = 3
+#: Places are sampled from this first share of a walk: the further on, the more edits lie behind.
+SAMPLED = 0.3
 MATCH_SCHEMA = "doc_id long, item_id long, start long, edits long, item_words long"
 
 
@@ -53,7 +55,7 @@ class ItemIndex:
         self.limits = (self.sizes * max_edits).astype(np.int64)
         draw = np.random.default_rng(seed)
         self.walks = draw.integers(1, 1 << 63, walks, np.uint64) | np.uint64(1)
-        self.places = draw.random((walks * 2, samples))
+        self.places = SAMPLED * draw.random((walks * 2, samples))
         self._index_runs()
         flat = np.concatenate([*self.words, np.zeros(1, np.uint64)]) if self.ids else np.zeros(1, np.uint64)
         starts = np.cumsum(self.sizes) - self.sizes
@@ -82,7 +84,7 @@ class ItemIndex:
         Beyond ``ends``, where the text stops, a window reads as blank.
         """
         out = []
-        steps = int(2 * sizes.max(initial=0))
+        steps = int(2 * SAMPLED * sizes.max(initial=0)) + 1
         for number, walk in enumerate(self.walks):
             at, copied = np.zeros(len(starts), np.int64), np.zeros((steps, len(starts)), np.uint64)
             for step in range(steps):
@@ -136,7 +138,7 @@ class ItemIndex:
         return [(t, i, place, edits) for (t, i), (edits, place) in sorted(best.items())]
 
 
-def find_passages(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, walks: int = 12, samples: int = 4, block: int = 20_000) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, walks: int = 24, samples: int = 3, block: int = 20_000) -> DataFrame:
     """Find every item (item_id, text) in the whole text of every row of ``docs``.
 
     Returns one row per document and item found: doc_id, item_id, start (the

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from routeforge.llm.batches import slices
 
@@ -196,11 +197,10 @@ def score_quality(docs: DataFrame, field: LineField, threshold: float = 0.7, kee
 
     Returns the columns in ``keep`` as they are, ``score`` (0 to 1, higher is
     better) and ``predicted`` (1 from ``threshold`` on). Null texts and texts
-    without words score 0. Repeated rows are scored alike; other columns
+    without words get the score of an empty text. Repeated rows are scored alike; other columns
     aren't read.
     """
     rows = docs.select(*keep, docs["text"].alias("__text"))
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "__text"):
@@ -208,4 +208,4 @@ def score_quality(docs: DataFrame, field: LineField, threshold: float = 0.7, kee
             columns = [pa.array(scores), pa.array((scores >= threshold).astype(np.int32))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*batch.schema.names[:-1], "score", "predicted"])
 
-    return rows.mapInArrow(run, ", ".join([*fields, "score double", "predicted int"]))
+    return rows.mapInArrow(run, T.StructType(rows.schema.fields[:-1]).add("score", "double").add("predicted", "integer"))

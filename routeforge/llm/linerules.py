@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from routeforge.llm.batches import slices
 
@@ -147,7 +148,6 @@ def apply_line_rules(docs: DataFrame, rules: LineRules = LineRules(), keep: tupl
     """
     made = {k: v for k, v in COLUMNS.items() if with_text or k != "cleaned"}
     rows = docs.select(*keep, docs["text"].alias("__text"))
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "__text"):
@@ -155,4 +155,7 @@ def apply_line_rules(docs: DataFrame, rules: LineRules = LineRules(), keep: tupl
             columns = [pa.array([x[name] for x in found], kind) for name, (_, kind) in made.items()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*batch.schema.names[:-1], *made])
 
-    return rows.mapInArrow(run, ", ".join([*fields, *(f"{name} {kind}" for name, (kind, _) in made.items())]))
+    schema = T.StructType(rows.schema.fields[:-1])
+    for name, (kind, _) in made.items():
+        schema.add(name, kind)
+    return rows.mapInArrow(run, schema)
