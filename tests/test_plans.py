@@ -36,7 +36,7 @@ def test_serving_jobs_read_only_the_tables_they_need(spark, data_root, tmp_path)
     needs = {
         "rekey_operators": ["operator_records"],
         "find_routes": ["operator_records", "route_records"],
-        "lookup_fares": ["operator_records", "route_records", "fare_records", "journey_requests"],
+        "lookup_fares": ["route_records", "fare_records", "journey_requests"],
     }
     for name, tables in needs.items():
         folder = tmp_path / name
