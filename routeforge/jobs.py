@@ -482,10 +482,14 @@ def ingest_xml_records(spark, root, snapshot: str | None = None):
     return ff.xml_field_rows(ff.snapshot_files(Feed(spark, root).raw("feed_files"), snapshot))
 
 
-def ingest_csv_records(spark, root, snapshot: str | None = None):
+def ingest_csv_records(spark, root, snapshot: str | None = None, errors: str | None = None):
+    """Field values of a snapshot's text files; required columns that files lack are listed under ``errors``."""
     from routeforge.sources import feed_files as ff
 
-    return ff.csv_field_rows(ff.snapshot_files(Feed(spark, root).raw("feed_files"), snapshot))
+    values = materialize(ff.csv_values(ff.snapshot_files(Feed(spark, root).raw("feed_files"), snapshot)))
+    missing = values.where("record_no = 0").select("path", F.col("field").alias("column"))
+    missing.write.parquet(errors or scratch_path(spark, "csv-errors"))
+    return values.where("record_no > 0")
 
 
 def map_ids_across_snapshots(spark, root, old: str | None = None, new: str | None = None):

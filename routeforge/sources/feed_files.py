@@ -182,11 +182,6 @@ def csv_field_rows(files: DataFrame) -> DataFrame:
     return csv_values(files).where("record_no > 0")
 
 
-def missing_csv_columns(files: DataFrame) -> DataFrame:
-    """The required columns that GTFS files lack: (path, column)."""
-    return csv_values(files).where("record_no = 0").select("path", F.col("field").alias("column"))
-
-
 # The fields that identify a record, per staged table.
 RECORD_FIELDS = {
     "company_code": ["COMPANY_CODE"], "stop": ["STOP_ID"], "route": ["ROUTE_ID"],

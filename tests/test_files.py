@@ -1,3 +1,4 @@
+from routeforge import jobs
 from routeforge.plans.network import Network, map_ids
 from routeforge.sources import feed_files as ff
 
@@ -95,6 +96,8 @@ def test_ids_of_two_snapshots_by_key(spark):
     assert {ids for _, ids in patterns} == {(1, None), (None, 1), (2, 2)}
 
 
-def test_missing_columns_are_listed(spark):
-    files = spark.createDataFrame([("g/trips.txt", bytearray(b"trip_id\n1\n"))], "path string, content binary")
-    assert {r.column for r in ff.missing_csv_columns(files).collect()} == {"route_id", "service_id"}
+def test_missing_columns_are_listed(spark, table_dir, tmp_path):
+    rows = [("v1", "g/trips.txt", bytearray(b"trip_id\n1\n")), ("v1", "d/DATA_LAST_UPDATED_DATE.csv", bytearray(b"A\n1\n"))]
+    root, errors = table_dir({"feed_files": (rows, "snapshot string, path string, content binary")}), str(tmp_path / "errors")
+    assert [(r.path, r.field, r.value) for r in jobs.ingest_csv_records(spark, root, errors=errors).collect()] == [("d/DATA_LAST_UPDATED_DATE.csv", "A", "1")]
+    assert {(r.path, r.column) for r in spark.read.parquet(errors).collect()} == {("g/trips.txt", "route_id"), ("g/trips.txt", "service_id")}
