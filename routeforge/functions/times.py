@@ -18,3 +18,9 @@ def seconds_of_day(c) -> Column:
     m = F.regexp_extract(s, _HMS, 2).try_cast("bigint")
     sec = F.regexp_extract(s, _HMS, 3).try_cast("bigint")
     return F.when(ok, h * 3600 + m * 60 + sec)
+
+
+def clock_text(seconds: Column) -> Column:
+    """``HH:MM:SS`` of seconds after midnight; hours may pass 24."""
+    parts = [F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60]
+    return F.when(seconds.isNotNull(), F.format_string("%02d:%02d:%02d", *[p.cast("bigint") for p in parts]))

@@ -212,6 +212,22 @@ def lookup_headways(spark, root):
     return f(net.feed.raw("journey_requests"), net)
 
 
+def peak_fleet_by_operator(spark, root, first_date: str = "2026-03-02"):
+    """How many vehicles each operator needs at once, for the seven dates from ``first_date`` on."""
+    from routeforge.plans.timetable import peak_fleet
+
+    return peak_fleet(Serving(_net(spark, root)), first_date)
+
+
+def export_gtfs_feed(
+    spark, root, folder: str | None = None, agency_url: str = "https://example.org/", timezone: str = "Asia/Hong_Kong"
+):
+    """Write network and headways as a GTFS feed under ``folder``; returns the records of each file."""
+    from routeforge.plans.timetable import GtfsFeed, export_gtfs
+
+    return export_gtfs(GtfsFeed(Serving(_net(spark, root)), agency_url, timezone), folder or scratch_path(spark, "gtfs"))
+
+
 # --- serving ----------------------------------------------------------------
 
 def rekey_operators(spark, root):
@@ -376,6 +392,31 @@ def fare_segment_coverage(spark, root):
     return f(net.feed.raw("journey_requests"), net, Fares(net))
 
 
+def route_load_profile(spark, root):
+    """Requested journeys over every stretch of each route direction, and their busiest hour."""
+    from routeforge.plans.demand import route_load_profile as f
+
+    net = _net(spark, root)
+    return f(net.feed.raw("journey_requests"), net)
+
+
+def direction_fare_gaps(spark, root):
+    """Routes whose riders are quoted less than the fare of their direction, and the money lost."""
+    from routeforge.plans.demand import direction_fare_gaps as f
+
+    net = _net(spark, root)
+    return f(net.feed.raw("journey_requests"), net, Fares(net))
+
+
+def find_walking_transfers(spark, root, max_metres: float = 200):
+    """Pairs of places within walking distance, by straight line on the survey grid."""
+    from routeforge.operators.nearby import pairs_within
+
+    places = _serving(spark, root).first_places().where("hk80_x > 0 AND hk80_y > 0")
+    pairs = pairs_within(places.select(F.col("place_id").alias("id"), F.col("hk80_x").alias("x"), F.col("hk80_y").alias("y")), max_metres)
+    return pairs.toDF("place_id", "other_place_id", "metres")
+
+
 def approx_distinct_journey_pairs(spark, root):
     from routeforge.plans.approx import approx_distinct_journey_pairs as f
 
@@ -509,6 +550,14 @@ def diff_feed_snapshots(spark, root, old: str | None = None, new: str | None = N
     return ff.diff_snapshots(ff.snapshot_files(files, old, pick="min"), ff.snapshot_files(files, new, pick="max"))
 
 
+def compare_feed_schemas(spark, root, old: str | None = None, new: str | None = None):
+    """Fields that appeared, vanished or changed type between two snapshots."""
+    from routeforge.sources import feed_files as ff
+
+    files = Feed(spark, root).raw("feed_files")
+    return ff.compare_schemas(ff.snapshot_files(files, old, pick="min"), ff.snapshot_files(files, new, pick="max"))
+
+
 def build_file_manifest(spark, root, snapshot: str | None = None):
     from routeforge.sources import feed_files as ff
 

@@ -3,8 +3,8 @@
 ``compress_ranges`` is a gaps-and-islands pass: within a group, rows taken
 in ascending position start a new range at the first row, at a gap in the
 positions, or at a change of value. ``expand_ranges`` is its exact inverse.
-``lookup_in_ranges`` is a range join: equi-keys plus a ``between`` on the
-position, so the join stays a partitioned (sort-merge or broadcast) join.
+``lookup_in_ranges`` is a range join over fixed blocks of positions: rows and
+ranges meet by equal keys and an equal block, which also splits a busy key.
 """
 
 from __future__ import annotations
@@ -43,16 +43,18 @@ def expand_ranges(df: DataFrame, start: str, end: str, pos: str) -> DataFrame:
 
 def lookup_in_ranges(
     left: DataFrame, ranges: DataFrame, keys: list[tuple[str, str]], pos: str,
-    start: str, end: str, how: str = "left",
+    start: str, end: str, how: str = "left", block: int = 16,
 ) -> DataFrame:
     """Join each left row to the range of equal keys containing ``pos``.
 
     ``keys`` pairs left and right column names. The ranges of one key must
     not overlap (true of ``compress_ranges`` output), so each left row
-    meets at most one range and no regrouping is needed.
+    meets at most one range and no regrouping is needed. A range is repeated
+    once for each block of ``block`` positions that it touches.
     """
-    r = ranges.alias("_r")
-    l_ = left.alias("_l")
-    cond = [F.col(f"_l.{a}") == F.col(f"_r.{b}") for a, b in keys]
+    at = lambda c: F.floor(F.col(c) / block)
+    r = ranges.withColumn("_range_block", F.explode(F.sequence(at(start), at(end)))).alias("_r")
+    l_ = left.withColumn("_pos_block", at(pos)).alias("_l")
+    cond = [F.col(f"_l.{a}") == F.col(f"_r.{b}") for a, b in [*keys, ("_pos_block", "_range_block")]]
     cond.append(F.col(f"_l.{pos}").between(F.col(f"_r.{start}"), F.col(f"_r.{end}")))
-    return l_.join(r, cond, how)
+    return l_.join(r, cond, how).drop("_pos_block", "_range_block")

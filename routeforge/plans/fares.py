@@ -157,10 +157,13 @@ class Fares:
     def choose_default_fare(self) -> DataFrame:
         return self._defaults(self.with_ids(), "fare_rule_id")
 
+    def default_fare_per_direction(self) -> DataFrame:
+        """The default fare of each rule, named by route, direction and stop pair in place of its id."""
+        return self._defaults(self._with_product_and_route(), "route_seq")
+
     def min_fare_per_pair(self) -> DataFrame:
         """Cheapest default fare per route, product, origin and destination (both directions merged)."""
-        # a rule is a route's direction and stop pair, so the direction stands for the rule's id here
-        d = self._defaults(self._with_product_and_route(), "route_seq").where(F.col("origin_seq").isNotNull() & F.col("destination_seq").isNotNull())
+        d = self.default_fare_per_direction().where(F.col("origin_seq").isNotNull() & F.col("destination_seq").isNotNull())
         return d.groupBy("route_id", "fare_product_id", "origin_seq", "destination_seq").agg(
             F.min("amount_cents").alias("amount_cents")
         )
@@ -201,7 +204,7 @@ def quote_requests(requests: DataFrame, net: Network, fares: Fares, dedupe: bool
         norm_route_id("route_id").alias("route_id_norm"),
         F.col("origin_seq").cast("bigint").alias("origin_seq"),
         F.col("destination_seq").cast("bigint").alias("destination_seq"),
-        *[c for c in ("requested_at", "received_at") if c in requests.columns],
+        *[c for c in ("route_seq", "requested_at", "received_at") if c in requests.columns],
     )
     products = fares.fare_products().select("mode", "fare_product_id")
     routed = req.join(route_of_requests(net), ["mode", "route_id_norm"], "left").join(
@@ -216,6 +219,6 @@ def quote_requests(requests: DataFrame, net: Network, fares: Fares, dedupe: bool
         "destination_seq", "dest_from_seq", "dest_to_seq",
     )
     return joined.select(
-        "request_id", "route_id", "fare_product_id", "origin_seq", "amount_cents", "mode",
-        *[c for c in ("requested_at", "received_at") if c in requests.columns],
+        "request_id", "route_id", "fare_product_id", "origin_seq", "destination_seq", "amount_cents", "mode",
+        *[c for c in ("route_seq", "requested_at", "received_at") if c in requests.columns],
     )

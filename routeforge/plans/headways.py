@@ -189,6 +189,13 @@ class Headways:
 DAY = 86_400
 
 
+def service_days(calendars: DataFrame) -> DataFrame:
+    """When each service runs: first_day and last_day (NULL unless real dates), and weekdays (0 is Monday)."""
+    date = lambda c: F.try_to_date(F.col(c).cast("string"), "yyyyMMdd")
+    runs = F.array_compact(F.array(*[F.when(F.col(day) == 1, F.lit(i)) for i, day in enumerate(WEEKDAYS)]))
+    return calendars.select("service_id", date("start_date").alias("first_day"), date("end_date").alias("last_day"), runs.alias("weekdays"))
+
+
 def headway_slots(bands: DataFrame, calendars: DataFrame) -> DataFrame:
     """Every band laid onto the weekdays and clock hours that it covers: what runs on a pattern at an hour.
 
@@ -198,13 +205,10 @@ def headway_slots(bands: DataFrame, calendars: DataFrame) -> DataFrame:
     The part of a band past 24:00:00 lies on the days after. Bands without a
     positive headway, readable times or a calendar with dates cover nothing.
     """
-    date = lambda c: F.try_to_date(F.col(c).cast("string"), "yyyyMMdd")
-    runs = F.array_compact(F.array(*[F.when(F.col(day) == 1, F.lit(i)) for i, day in enumerate(WEEKDAYS)]))
-    services = calendars.select("service_id", date("start_date").alias("first_day"), date("end_date").alias("last_day"), runs.alias("weekdays"))
     timed = bands.where("headway_secs > 0").select(
         "pattern_id", "service_id", "headway_secs", seconds_of_day("start_time").alias("since"), seconds_of_day("end_time").alias("until")
     ).where("since < until")
-    hours = timed.join(services, "service_id").where("first_day <= last_day").select(
+    hours = timed.join(service_days(calendars), "service_id").where("first_day <= last_day").select(
         "*", F.explode(F.sequence(F.floor(F.col("since") / 3600), F.floor((F.col("until") - 1) / 3600))).alias("clock")
     ).withColumn("later", F.floor(F.col("clock") / 24).cast("int"))  # days after the one that the service runs on
     return hours.select("*", F.explode("weekdays").alias("runs_on")).groupBy(

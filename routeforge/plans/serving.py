@@ -34,20 +34,22 @@ class Serving:
             "operator_name_en", "operator_name_tc", "operator_name_sc", F.col("operator_id").alias("operator_key"),
         )
 
+    def first_places(self) -> DataFrame:
+        """One place per place id, from its first record by file and row."""
+        attrs = F.struct("place_type", "primary_mode", "name_en", "name_tc", "name_sc", "hk80_x", "hk80_y", "lat", "lon", "parent_place_id")
+        first = self.net.places().groupBy("place_id").agg(F.min_by(attrs, F.struct("source_file", "source_row")).alias("a"))
+        return first.select("place_id", "a.*")
+
     def places(self) -> DataFrame:
-        """One serving place per place id, from its first record by file and row."""
-        p = self.net.places()
-        attrs = F.struct("place_type", "primary_mode", "name_en", "name_tc", "name_sc", "lat", "lon", "parent_place_id")
-        first = p.groupBy("place_id").agg(F.min_by(attrs, F.struct("source_file", "source_row")).alias("a"))
-        return first.select(
+        """The places with integer codes and coordinates."""
+        return self.first_places().select(
             "place_id",
-            enums.place_type_id("a.place_type").alias("place_type_id"),
-            enums.mode_id("a.primary_mode").alias("primary_mode_id"),
-            F.col("a.name_en").alias("name_en"), F.col("a.name_tc").alias("name_tc"),
-            F.col("a.name_sc").alias("name_sc"),
-            F.round(F.col("a.lat") * 1e7).cast("bigint").alias("lat_e7"),
-            F.round(F.col("a.lon") * 1e7).cast("bigint").alias("lon_e7"),
-            F.col("a.parent_place_id").alias("parent_place_id"),
+            enums.place_type_id("place_type").alias("place_type_id"),
+            enums.mode_id("primary_mode").alias("primary_mode_id"),
+            "name_en", "name_tc", "name_sc",
+            F.round(F.col("lat") * 1e7).cast("bigint").alias("lat_e7"),
+            F.round(F.col("lon") * 1e7).cast("bigint").alias("lon_e7"),
+            "parent_place_id",
         )
 
     def routes(self) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from routeforge.functions.casts import strict_int
 from routeforge.functions.keys import canonical_mode, file_name
+from routeforge.functions.types import narrowest_type
 from routeforge.session import materialize
 from routeforge.sources.staging import RECORD_KINDS, missing_array
 from routeforge.sources.tables import Feed
@@ -144,12 +145,13 @@ GTFS_COLUMNS = {
 }
 
 
-def csv_values(files: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
+def csv_values(files: DataFrame, keys: tuple[str, ...] = ("path",), read_incomplete: bool = False) -> DataFrame:
     """One row per record and field of the recognised text files.
 
-    A GTFS file that lacks a required column gives one row for each instead,
-    with ``record_no`` 0 and the column as ``field``. Invalid bytes become
-    replacement characters in their own value and spoil nothing else.
+    A GTFS file that lacks a required column gives one row for each such
+    column, with ``record_no`` 0 and the column as ``field``; its records are
+    read only with ``read_incomplete``. Invalid bytes become replacement
+    characters in their own value and spoil nothing else.
     """
     required, rows_per_batch, columns = GTFS_COLUMNS, 100_000, [*keys, "record_no", "field", "value"]
 
@@ -162,7 +164,7 @@ def csv_values(files: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame
                 header = next(lines, [])
                 absent = [c for c in required.get(name.upper(), []) if c not in header]
                 out = [(*file, 0, c, None) for c in absent]
-                records = (line for line in lines if line) if not absent else ()
+                records = (line for line in lines if line) if read_incomplete or not absent else ()
                 for no, line in enumerate(records, 1):
                     record = dict.fromkeys(header) | dict(zip(header, line))
                     out += [(*file, no, field, value or None) for field, value in record.items()]
@@ -226,6 +228,35 @@ def diff_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def typed_values(files: DataFrame) -> DataFrame:
+    """(table, mode, field, value) of every record of all recognised files, incomplete ones included."""
+    once = files.dropDuplicates(["path"])
+    rows = xml_values(once).drop("record_tag").unionByName(csv_values(once, read_incomplete=True)).where("record_no > 0")
+    table = (
+        F.when(F.col("kind") == "freshness_csv", "data_last_updated")
+        .when(F.col("kind") == "gtfs_txt", F.regexp_extract(F.lower("name"), r"^([^.]*)", 1))
+        .otherwise(F.lower("record_tag"))
+    )
+    return classify(rows).select(table.alias("table"), "mode", "field", "value")
+
+
+def compare_schemas(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The fields of two sets of files with the narrowest type that fits all their values on each side.
+
+    ``status`` is added, removed, changed (another type, or values on one side
+    only) or same. Both sides are typed in one aggregation.
+    """
+    sides = typed_values(old).withColumn("side", F.lit("old")).unionByName(typed_values(new).withColumn("side", F.lit("new")))
+    on = lambda side: F.col("side") == side
+    fields = sides.groupBy("table", "mode", "field").agg(
+        F.bool_or(on("old")).alias("before"), F.bool_or(on("new")).alias("after"),
+        narrowest_type(F.when(on("old"), F.col("value"))).alias("old_type"), narrowest_type(F.when(on("new"), F.col("value"))).alias("new_type"),
+    )
+    status = F.when(~F.col("before"), "added").when(~F.col("after"), "removed").when(
+        F.col("old_type").eqNullSafe(F.col("new_type")), "same").otherwise("changed")
+    return fields.select("table", "mode", "field", status.alias("status"), "old_type", "new_type")
+
+
 def content_type(path: Column) -> Column:
     return (
         F.when(path.endswith(".json"), "application/json")

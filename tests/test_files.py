@@ -1,4 +1,5 @@
 from routeforge import jobs
+from routeforge.functions.types import narrowest_type
 from routeforge.plans.network import Network, map_ids
 from routeforge.sources import feed_files as ff
 
@@ -101,3 +102,32 @@ def test_missing_columns_are_listed(spark, table_dir, tmp_path):
     root, errors = table_dir({"feed_files": (rows, "snapshot string, path string, content binary")}), str(tmp_path / "errors")
     assert [(r.path, r.field, r.value) for r in jobs.ingest_csv_records(spark, root, errors=errors).collect()] == [("d/DATA_LAST_UPDATED_DATE.csv", "A", "1")]
     assert {(r.path, r.column) for r in spark.read.parquet(errors).collect()} == {("g/trips.txt", "route_id"), ("g/trips.txt", "service_id")}
+
+
+def test_narrowest_types(spark):
+    groups = {
+        "bigint": ["1", " -20 ", "+9223372036854775807", "", None], "double": ["1", "2.50", "9223372036854775808"], "date": ["2024-02-29", "2026-03-02"],
+        "timestamp": ["2026-03-02", "2026-03-02T23:59", "2026-03-02 00:00:01Z"],
+        "string": ["1", "2", "3", "2026-03-02"], None: ["", " ", None],
+    }
+    spoilt = {"30 February": ["2026-02-30"], "hour 24": ["2026-03-02 24:00"], "point": ["1."], "exponent": ["1e5"]}
+    rows = [(str(name), value) for name, values in {**groups, **spoilt}.items() for value in values]
+    found = spark.createDataFrame(rows, "name string, value string").groupBy("name").agg(narrowest_type("value").alias("type")).collect()
+    assert {r.name: r.type for r in found} == {**{str(name): name for name in groups}, **dict.fromkeys(spoilt, "string")}
+
+
+def test_schemas_of_two_snapshots(spark):
+    # Made-up snapshots: headways get a unit, a fare field goes, another comes and one loses its values. The timetable lacks columns.
+    def snapshot(fare, headway):
+        rows = [("f/FARE_PTRAM.xml", f"<a><FARE><ID>1</ID>{fare}</FARE><FARE/></a>"), ("g/frequencies.txt", f"trip_id,headway_secs\nx,{headway}\n"),
+                ("f/DATA_LAST_UPDATED_DATE.csv", "UPDATED\n2026-03-02\n")]
+        return spark.createDataFrame([(p, bytearray(text.encode())) for p, text in rows + rows[:1]], "path string, content binary")
+
+    old, new = snapshot("<PRICE>5.5</PRICE><NOTE>a</NOTE>", "600"), snapshot("<NOTE/><Price>5</Price>", "600s")
+    got = {tuple(r[:3]): tuple(r[3:]) for r in ff.compare_schemas(old, new).collect()}
+    assert got == {
+        ("fare", "peak_tram", "ID"): ("same", "bigint", "bigint"), ("fare", "peak_tram", "PRICE"): ("removed", "double", None),
+        ("fare", "peak_tram", "Price"): ("added", None, "bigint"), ("fare", "peak_tram", "NOTE"): ("changed", "string", None),
+        ("frequencies", None, "trip_id"): ("same", "string", "string"), ("frequencies", None, "headway_secs"): ("changed", "bigint", "string"),
+        ("data_last_updated", None, "UPDATED"): ("same", "date", "date"),
+    }
