@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeforge.functions.text import TOKEN_RE, fold_term, has_cjk, segment_cjk, tokens
+from routeforge.session import materialize
 
 DEFAULT_WEIGHTS = {"code": 8.0, "en": 4.0, "tc": 2.0, "sc": 2.0}
 
@@ -73,27 +74,12 @@ def expand_terms(qterms: DataFrame, postings: DataFrame) -> DataFrame:
     return exact.select("qterm", "is_prefix", "term").unionByName(prefix.select("qterm", "is_prefix", "term"))
 
 
-def term_doc_stats(qterms: DataFrame, postings: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """Per query term and document: weighted frequency f; per query term: n docs."""
-    exp = expand_terms(qterms, postings)
+def term_hits(qterms: DataFrame, postings: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Per query term and document that holds it: the frequency ``f``, weighted by field."""
     w = F.lit(0.0)
     for field, weight in weights.items():
         w = F.when(F.col("field") == field, F.lit(float(weight))).otherwise(w)
-    hits = exp.join(postings, "term").groupBy("qterm", "is_prefix", "doc_id").agg(
-        F.sum(w * F.col("tf")).alias("f")
-    )
-    n = hits.groupBy("qterm", "is_prefix").agg(F.count(F.lit(1)).alias("n"))
-    return hits.join(n, ["qterm", "is_prefix"])
-
-
-def match_all_terms(qterms: DataFrame, stats: DataFrame) -> DataFrame:
-    """(request_id, doc_id) pairs where every term of the request hits the doc,
-    with the per-term rows kept for scoring."""
-    per = qterms.join(
-        stats, (qterms["term"] == stats["qterm"]) & (qterms["is_prefix"] == stats["is_prefix"])
-    ).select("request_id", "term_no", "doc_id", "f", "n")
-    need = qterms.groupBy("request_id").agg(F.count(F.lit(1)).alias("_terms"))
-    return per, need
+    return expand_terms(qterms, postings).join(postings, "term").groupBy("qterm", "is_prefix", "doc_id").agg(F.sum(w * F.col("tf")).alias("f"))
 
 
 def search(
@@ -104,40 +90,51 @@ def search(
     """Match (and rank) documents for text requests.
 
     ``requests`` has request_id, query_text and kind; ``docs`` has doc_id
-    and kind. Returns request_id, doc_id (and score and rank when scoring).
+    and kind. Returns request_id, doc_id (and the documents' columns, score
+    and rank when scoring).
+
+    What a term adds to a document's score is worked out once per term and
+    document, whatever the number of requests. A request then takes the
+    documents of its rarest term, and its other terms are looked up for those
+    documents alone, so a common term is read in full only by requests that
+    have no rarer one.
     """
-    weights = weights or DEFAULT_WEIGHTS
     qt = query_terms(requests)
-    stats = term_doc_stats(qt, postings, weights)
-    per, need = match_all_terms(qt, stats)
+    hits = materialize(term_hits(qt, postings, weights or DEFAULT_WEIGHTS))
+    found_in = hits.groupBy("qterm", "is_prefix").agg(F.count(F.lit(1)).alias("n"))
     n_docs = docs.count()
     avg_len = lengths.agg(F.avg("doc_len")).first()[0] or 0.0
-    per = per.join(lengths, "doc_id")
     idf = F.log((F.lit(n_docs) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     idf = F.when(idf > 0, idf).otherwise(F.lit(1e-6))
     norm = F.lit(1.2) * (F.lit(0.25) + F.lit(0.75) * F.col("doc_len") / F.lit(float(avg_len) if avg_len else 1.0))
-    contrib = idf * F.col("f") * 2.2 / (F.col("f") + norm)
-    # Sum the per-term contributions in query-term order, so the score does
-    # not depend on the order rows reach the aggregate (bounded by the
-    # request's term count).
-    terms = per.groupBy("request_id", "doc_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("term_no"), contrib.alias("c")))).alias("_cs")
-    )
-    agg = terms.select(
-        "request_id", "doc_id",
-        F.size(F.array_distinct(F.transform("_cs", lambda x: x["term_no"]))).alias("_hit"),
-        (-F.aggregate("_cs", F.lit(0.0), lambda acc, x: acc + x["c"])).alias("score"),
+    adds = materialize(hits.join(found_in, ["qterm", "is_prefix"]).join(lengths, "doc_id").join(docs.select("doc_id", "kind"), "doc_id").select(
+        "qterm", "is_prefix", "doc_id", "kind", (idf * F.col("f") * 2.2 / (F.col("f") + norm)).alias("c")
+    ))
+
+    term = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term_no", F.col("term").alias("qterm"), "is_prefix")
+    asked = qt.join(found_in.withColumnRenamed("qterm", "term"), ["term", "is_prefix"], "left").groupBy("request_id").agg(
+        F.array_sort(F.collect_list(term)).alias("terms")  # rarest first; bounded by the words of one request
+    ).where("terms[0].n > 0").join(requests.select("request_id", F.col("kind").alias("_kind")), "request_id").select(
+        "request_id", "_kind", F.col("terms")[0].alias("rarest"), F.expr("slice(terms, 2, size(terms))").alias("others")
+    ).select("request_id", "_kind", "others", "rarest.term_no", "rarest.qterm", "rarest.is_prefix")
+    first = asked.join(adds, ["qterm", "is_prefix"]).where(F.col("_kind").isNull() | (F.col("_kind") == F.col("kind"))).select(
+        "request_id", "doc_id", "others", F.struct("term_no", "c").alias("part")
     )
-    matched = agg.join(need, "request_id").where(F.col("_hit") == F.col("_terms"))
-    kinds = requests.select("request_id", F.col("kind").alias("_qkind"))
-    matched = matched.join(kinds, "request_id").join(docs, "doc_id").where(
-        F.col("_qkind").isNull() | (F.col("_qkind") == F.col("kind"))
+    pair = ["request_id", "doc_id"]
+    more = first.where(F.size("others") > 0).select(*pair, F.size("others").alias("_n"), "part", F.explode("others").alias("t")).select(
+        *pair, "_n", "part", F.col("t.term_no").alias("term_no"), F.col("t.qterm").alias("qterm"), F.col("t.is_prefix").alias("is_prefix")
+    ).join(adds.drop("kind"), ["qterm", "is_prefix", "doc_id"])
+    # Parts are added in the order of the request's terms, so the score doesn't depend on the order of rows.
+    parts = F.array_sort(F.array_append(F.collect_list(F.struct("term_no", "c")), F.first("part")))
+    several = more.groupBy(*pair).agg(F.first("_n").alias("_n"), parts.alias("parts")).where(F.size("parts") == F.col("_n") + 1)
+    matched = first.where(F.size("others") == 0).select(*pair, (-F.col("part.c")).alias("score")).unionByName(
+        several.select(*pair, (-F.aggregate("parts", F.lit(0.0), lambda total, part: total + part["c"])).alias("score"))
     )
     if not score:
-        return matched.select("request_id", "doc_id")
+        return matched.select(*pair)
     order = F.col("score").asc() if best_first else F.col("score").desc()
     w = Window.partitionBy("request_id").orderBy(order, F.col("doc_id").asc())
     ranked = matched.withColumn("rank", F.row_number().over(w).cast("int"))
     if k is not None:
         ranked = ranked.where(F.col("rank") <= k)
-    return ranked.drop("_hit", "_terms", "_qkind")
+    return ranked.join(docs, "doc_id")

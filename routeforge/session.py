@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,14 +39,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 _kept: list[str] = []
 
 
-def remove_intermediates(spark: SparkSession) -> int:
-    """Delete the intermediate tables that this process has written so far; returns their number.
+@contextmanager
+def short_lived_intermediates(spark: SparkSession):
+    """Delete the intermediate tables written inside the block at its end, such as those of one micro-batch."""
+    before = len(_kept)
+    try:
+        yield
+    finally:
+        remove_intermediates(spark, before)
+
+
+def remove_intermediates(spark: SparkSession, keep: int = 0) -> int:
+    """Delete the intermediate tables that this process has written, but for the first ``keep``; returns their number.
 
     For long sessions, once the results of earlier jobs are stored or no
     longer needed: a DataFrame that still reads from them fails afterwards.
     """
     removed = 0
-    while _kept:
+    while len(_kept) > keep:
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_kept.pop())
         removed += path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
     return removed

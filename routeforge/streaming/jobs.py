@@ -12,7 +12,7 @@ from routeforge.plans.fares import Fares, quote_requests
 from routeforge.plans.network import Network
 from routeforge.plans.queries import request_route
 from routeforge.plans.serving import SEARCH_FIELDS, Serving
-from routeforge.session import scratch_path
+from routeforge.session import scratch_path, short_lived_intermediates
 from routeforge.sources.tables import Feed
 from routeforge.streaming.common import first_arrivals, read_output, run_to_end, table_stream, work_dir
 
@@ -85,10 +85,11 @@ def stream_search_requests(spark: SparkSession, root: str, path: str | None = No
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         fresh = first_arrivals(batch, batch_id, f"{base}/handled")
-        ranked = search(fresh, postings, doc_meta, lengths, k=k).select(
-            "request_id", "rank", "doc_id", "kind", "ref_id", "mode_id", "operator_id", "score"
-        )
-        ranked.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        with short_lived_intermediates(spark):
+            ranked = search(fresh, postings, doc_meta, lengths, k=k).select(
+                "request_id", "rank", "doc_id", "kind", "ref_id", "mode_id", "operator_id", "score"
+            )
+            ranked.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         fresh.unpersist()
 
     src = table_stream(spark, f"{root}/search_requests.parquet", max_files_per_trigger)
@@ -117,8 +118,9 @@ def stream_ingest_feed_files(spark: SparkSession, root: str, path: str | None =
         handled = read_output(spark, reports, ddl).where((F.col("batch_id") < batch_id) & F.col("snapshot").isin(snapshots))
         fresh = batch.dropDuplicates(keys).join(handled.select(*keys), keys, "left_anti").persist()
         folder = scratch_path(spark, "records")
-        report = ff.write_records(fresh, folder, tuple(keys)).withColumn("records_folder", F.lit(folder))
-        report.write.mode("overwrite").partitionBy("snapshot").parquet(f"{reports}/batch_id={batch_id}")
+        with short_lived_intermediates(spark):
+            report = ff.write_records(fresh, folder, tuple(keys)).withColumn("records_folder", F.lit(folder))
+            report.write.mode("overwrite").partitionBy("snapshot").parquet(f"{reports}/batch_id={batch_id}")
         fresh.unpersist()
 
     src = table_stream(spark, f"{root}/feed_files.parquet", max_files_per_trigger)

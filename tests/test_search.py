@@ -1,4 +1,6 @@
+import random
 import sqlite3
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,3 +54,21 @@ def test_scores_match_sqlite_fts5(spark):
 def test_segmented_query(spark):
     df = spark.createDataFrame([("測試站",)], "q string")
     assert df.select(segment_cjk(F.col("q"))).first()[0] == "測 試 站"
+
+
+def test_matches_equal_a_plain_loop(spark):
+    # Made-up words: "a" is in nearly all texts, "z" in one. Queries repeat words, mix prefixes and name words nobody has.
+    draw = random.Random(3)
+    words = ["a"] * 12 + ["ab", "b", "bc", "c", "cab"]
+    texts = {i: [draw.choice(words) for _ in range(draw.randint(1, 6))] for i in range(60)} | {60: ["a", "z"]}
+    queries = ["a", "a b", "b a", "a*", "b* a c*", "z a", "a a", "a nobody", "cab ab a", "nobody", ""]
+    docs = spark.createDataFrame([(i, "pr"[i % 2], " ".join(t)) for i, t in texts.items()], "doc_id long, kind string, en string")
+    asked = [(n, q, kind) for n, (q, kind) in enumerate(product(queries, (None, "p")))]
+    requests = spark.createDataFrame(asked, "request_id long, query_text string, kind string")
+    got = search(requests, build_postings(docs, "doc_id", ["en"]), docs.select("doc_id", "kind"), doc_lengths(docs, "doc_id", ["en"]), k=None).collect()
+    fits = lambda term, word: word.startswith(term[:-1]) if term.endswith("*") else word == term
+    want = {
+        (n, i) for n, q, kind in asked for i, text in texts.items()
+        if q and kind in (None, "pr"[i % 2]) and all(any(fits(term, word) for word in text) for term in q.split())
+    }
+    assert len(got) == len(want) and {(r.request_id, r.doc_id) for r in got} == want
