@@ -82,7 +82,8 @@ def shrunk(groups: DataFrame, parent: list[str]) -> DataFrame:
     )
     # E[spread] = chance / n_all * (k + rho * (n_all - k)) for groups that share a mean
     per_row = F.col("chance") / F.col("n_all")
-    rho = (F.col("spread") / per_row - F.col("k")) / (F.col("n_all") - F.col("k"))
+    # groups of one page each tell nothing of their spread
+    rho = F.try_divide(F.col("spread") / per_row - F.col("k"), F.col("n_all") - F.col("k"))
     bounded = F.least(F.greatest(F.coalesce(rho, F.lit(0.01)), F.lit(0.001)), F.lit(0.9))
     strength = level.select(((1 - bounded) / bounded).alias("strength"))
     return (
