@@ -365,7 +365,9 @@ def score_texts(docs: DataFrame, train: Column, scratch: str, block_bytes: int =
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), docs["text"].alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    pack_blocks(rows, block_bytes).write.parquet(f"{scratch}/blocks")
+    # By default a writer looks at its memory after a hundred rows, which here may be gigabytes; readers load a row group whole.
+    sizes = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1, "parquet.block.size": 2 * block_bytes}
+    pack_blocks(rows, block_bytes).write.options(**sizes).parquet(f"{scratch}/blocks")
     blocks = spark.read.parquet(f"{scratch}/blocks")
     listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "x")).select("block", "place", "x.words", "x.counts")
     listed.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n")).write.parquet(f"{scratch}/lexicon")

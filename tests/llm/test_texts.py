@@ -7,6 +7,7 @@ from itertools import combinations
 from zlib import crc32
 
 import numpy as np
+import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
 from routeforge.llm import bpe, chat, contextmix, decontaminate, jaccard
@@ -168,6 +169,15 @@ def test_scores_of_texts(spark, tmp_path):
     assert all(r.score < 0 and math.isfinite(r.score) for r in out)
 
 
+def test_blocks_are_read_one_by_one(spark, tmp_path):
+    # made-up texts in one task: its memory must follow the block, not how many blocks it writes or reads
+    docs = spark.createDataFrame([(i, f"word{i} " * 900) for i in range(60)], "doc_id long, text string").coalesce(1)
+    contextmix.score_texts(docs, docs["doc_id"] > 9, str(tmp_path / "a"), block_bytes=20_000)
+    (part,) = (tmp_path / "a" / "blocks").glob("*.parquet")
+    stored = pq.ParquetFile(part).metadata
+    assert stored.num_rows > 10 and max(stored.row_group(i).num_rows for i in range(stored.num_row_groups)) <= 3
+
+
 def learned(texts):
     """A language model of texts given as lists of words, by the steps that its job takes."""
     learner = contextmix.Learner()
