@@ -42,8 +42,6 @@ WORD_BITS, LETTER_BITS = 10, 8
 GATES = 16
 #: The end of a text, as a word.
 END = b""
-#: The shared weights are few and settle early, so they are fitted to one in so many symbols of every text.
-THIN = 4
 #: Size of a step of a text's own weights.
 RATE = 0.3
 BLOCK_SCHEMA = "block long, doc_ids array<long>, train array<boolean>, sizes array<long>, bytes array<long>, words array<string>, counts array<long>, tokens binary"
@@ -170,25 +168,26 @@ class Model:
 
     def guesses(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each predictor's guess with a constant, and the gate."""
-        found = self.slots[slots]
+        found = self.slots.take(slots)
         inputs = np.ones((ORDERS + 1, slots.shape[1]), np.float32)
         np.multiply(found >> 2, np.float32(1 / 256), out=inputs[:ORDERS])
-        return inputs, (found[-2] & 3) * 4 + (found[-1] & 3)
+        return inputs, ((found[-2] & 3) * 4 + (found[-1] & 3)).astype(np.intp)
 
     def learn(self, symbols: Symbols, counts: np.ndarray, rate: float = 0.05, group: int = 1 << 14) -> np.ndarray:
-        """Weights that took a step after every group of symbols' bits, against the errors in every ``THIN``-th symbol.
+        """Weights that took a step after every group of symbols' bits, against the errors in all of them.
 
         All bits are then added to ``counts``.
         """
         weights, contexts = self.weights.copy(), symbols.contexts()
         for at in range(0, len(symbols.hashes), group):
             for bit, slots in symbols.each_bit(contexts, slice(at, at + group)):
-                inputs, gate = self.guesses(slots[:, ::THIN])
-                mixed = np.einsum("ij,ij->j", weights.T[:, gate], inputs)
-                error = bit[::THIN].astype(np.float32) - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
+                inputs, gate = self.guesses(slots)
+                mixed = np.einsum("ij,ij->j", weights.T.take(gate, axis=1), inputs)
+                error = bit.astype(np.float32) - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
                 number = np.maximum(np.bincount(gate, minlength=GATES), 1)
+                inputs *= error
                 for i in range(ORDERS + 1):
-                    weights[:, i] += rate * np.bincount(gate, error * inputs[i], GATES) / number
+                    weights[:, i] += rate * np.bincount(gate, inputs[i], GATES) / number
                 np.add.at(counts, (slots * np.uint32(2) + bit).ravel(), np.uint32(1))
         return weights
 
@@ -213,7 +212,7 @@ class Model:
             for bit, slots in symbols.each_bit(contexts, now):
                 inputs, gate = self.guesses(slots)
                 side = np.float32(1) - np.float32(2) * bit.astype(np.float32)
-                mixed = np.einsum("ij,ij->j", self.weights.T[:, gate] + own, inputs)
+                mixed = np.einsum("ij,ij->j", self.weights.T.take(gate, axis=1) + own, inputs)
                 right = 1 / (1 + np.exp(np.clip(mixed * side, -30, 30)))  # the probability given to the bit that came
                 chance *= right
                 inputs *= (right - 1) * side

@@ -178,6 +178,15 @@ def test_blocks_are_read_one_by_one(spark, tmp_path):
     assert stored.num_rows > 10 and max(stored.row_group(i).num_rows for i in range(stored.num_row_groups)) <= 3
 
 
+def test_shared_weights_learn_from_every_word():
+    hashes, counts = np.random.default_rng(4).integers(0, 1 << 32, 50), np.zeros(2 * contextmix.ORDERS << contextmix.SLOT_BITS, np.uint32)
+    weights = contextmix.Model.of_counts(counts).learn(contextmix.Symbols.of_words(hashes, np.array([50])), counts)
+    constant = 0.0  # the only input before anything was counted
+    for left in reversed(range(contextmix.WORD_BITS)):
+        constant += 0.05 * np.mean((hashes >> left & 1) - 1 / (1 + math.exp(-constant)))
+    assert abs(weights[0, -1] - constant) < 1e-5
+
+
 def learned(texts):
     """A language model of texts given as lists of words, by the steps that its job takes."""
     learner = contextmix.Learner()
