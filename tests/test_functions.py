@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from routeforge.functions.keys import leading_int, mode_from_file, norm_route_id
-from routeforge.functions.text import clean, fold_term, normalize_search_text, segment_cjk
+from routeforge.functions.text import WHITE_SPACE, clean, fold_term, normalize_search_text, segment_cjk, strip_all
 
 
 def one(spark, expr, value, ddl="v string"):
@@ -47,3 +47,11 @@ def test_mode_from_file(spark):
     assert one(spark, mode_from_file, "ROUTE_PTRAM.xml") == "peak_tram"
     assert one(spark, mode_from_file, "batch-1/stop_gmb.XML") == "gmb"
     assert one(spark, mode_from_file, "COMPANY.xml") is None
+
+
+def test_stripping_several_columns_equals_plain_stripping(spark):
+    texts = ["", "a", "~!", "\x7f", "é", "é b", "碼頭", "、", "\u2fff", None]
+    rows = [(t, t and t + ws, t and ws + t) for t in texts for ws in WHITE_SPACE]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    got = [r[0] for r in df.select(strip_all(["a", "b", "c"])).collect()]
+    assert got == [[t and t.strip() for t in row] for row in rows]
