@@ -4,6 +4,9 @@ import pytest
 from small_feed import FEED
 
 from routeforge import jobs
+from routeforge.plans.layers import FARES, Canonical
+from routeforge.plans.network import Network
+from routeforge.sources.tables import Feed
 
 BAND, ALL_DAY = ("06:00:00", "09:00:00"), ("07:00:00", "25:00:00")
 ROUTES = {"route_short_name": "1A"}
@@ -116,3 +119,16 @@ def test_the_grid_origin_in_degrees(spark, feed_root):
     at = jobs.project_grid_to_wgs84(spark, feed_root).where("x = 836694").first()
     assert at.lat == pytest.approx(22 + 18 / 60 + 38.18 / 3600, abs=2e-6)
     assert at.lon == pytest.approx(114 + 10 / 60 + 51.60 / 3600, abs=1e-5)
+
+
+def test_fares_are_parsed_once_for_all_their_tables(spark, table_dir):
+    class CountingFeed(Feed):
+        reads = 0
+
+        def records(self, name):
+            self.reads += name == "fare_records"
+            return super().records(name)
+
+    feed = CountingFeed(spark, table_dir(FEED))
+    tables = Canonical(Network(feed)).tables(FARES)
+    assert (tables["fare_rules"].count(), tables["fare_orphans"].count(), feed.reads) == (5, 1, 1)
