@@ -6,6 +6,7 @@ from small_feed import FEED
 from routeforge import jobs
 from routeforge.plans.layers import FARES, Canonical
 from routeforge.plans.network import Network
+from routeforge.plans.snapshot import SnapshotBuild
 from routeforge.sources.tables import Feed
 
 BAND, ALL_DAY = ("06:00:00", "09:00:00"), ("07:00:00", "25:00:00")
@@ -132,3 +133,11 @@ def test_fares_are_parsed_once_for_all_their_tables(spark, table_dir):
     feed = CountingFeed(spark, table_dir(FEED))
     tables = Canonical(Network(feed)).tables(FARES)
     assert (tables["fare_rules"].count(), tables["fare_orphans"].count(), feed.reads) == (5, 1, 1)
+
+
+def test_a_build_parses_its_fares_once(spark, feed_root, tmp_path, monkeypatch):
+    reads, records = [], Feed.records
+    monkeypatch.setattr(Feed, "records", lambda feed, name: reads.append(name) or records(feed, name))
+    build = SnapshotBuild(spark, feed_root, str(tmp_path), "2026-03-02", orphan_patterns="quarantine")
+    assert build.normalize(str(tmp_path / "canonical")) > 0 and build.serve(str(tmp_path / "serving")) > 0
+    assert reads.count("fare_records") == 1
