@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from routeforge.functions.text import segment_cjk
+from routeforge.operators import search as operator
 from routeforge.operators.search import build_postings, doc_lengths, search
 
 FIELDS = ["code", "en", "tc", "sc"]
@@ -72,3 +73,30 @@ def test_matches_equal_a_plain_loop(spark):
         if q and kind in (None, "pr"[i % 2]) and all(any(fits(term, word) for word in text) for term in q.split())
     }
     assert len(got) == len(want) and {(r.request_id, r.doc_id) for r in got} == want
+
+
+def _word_requests(spark):
+    # Made-up texts: every document holds "a", every other one also "b"; lengths repeat, so many scores are equal.
+    docs = spark.createDataFrame(
+        [(i, "pr"[i % 3 == 0], "a " * (1 + i % 4) + "b" * (i % 2)) for i in range(90)], "doc_id long, kind string, en string")
+    asked = [(n, ["a", "a b", "b*"][n % 3], [None, "p", "r"][n % 4 % 3]) for n in range(24)]
+    requests = spark.createDataFrame(asked, "request_id long, query_text string, kind string")
+    return requests, build_postings(docs, "doc_id", ["en"]), docs.select("doc_id", "kind"), doc_lengths(docs, "doc_id", ["en"])
+
+
+def test_matches_are_not_shuffled(spark):
+    plan = search(*_word_requests(spark), score=False)._jdf.queryExecution().executedPlan().toString()
+    after_matching = plan.split("MapInArrow")[0]
+    assert "Exchange" not in after_matching and "Join" not in after_matching
+
+
+def test_best_of_small_blocks_equal_the_best_of_all(spark, monkeypatch):
+    given = _word_requests(spark)
+    every = {(r.request_id, r.rank): (r.doc_id, r.score) for r in search(*given, k=None).collect()}
+    monkeypatch.setattr(operator, "BLOCK_DOCS", {False: 7, True: 7})
+    monkeypatch.setattr(operator, "PART_REQUESTS", 5)
+    monkeypatch.setattr(operator, "BATCH_MATCHES", 3)
+    best = {(r.request_id, r.rank): (r.doc_id, r.score) for r in search(*given, k=4).collect()}
+    assert len(best) == 24 * 4 and best == {key: found for key, found in every.items() if key[1] <= 4}
+    matches = [tuple(r) for r in search(*given, score=False).collect()]
+    assert sorted(matches) == sorted((request, doc) for (request, _), (doc, _) in every.items())
