@@ -100,3 +100,9 @@ def test_best_of_small_blocks_equal_the_best_of_all(spark, monkeypatch):
     assert len(best) == 24 * 4 and best == {key: found for key, found in every.items() if key[1] <= 4}
     matches = [tuple(r) for r in search(*given, score=False).collect()]
     assert sorted(matches) == sorted((request, doc) for (request, _), (doc, _) in every.items())
+
+
+def test_a_block_sends_only_its_best_documents(spark):
+    # Half of the requests ask for any kind and so reach the blocks of both; the others reach one.
+    given = _word_requests(spark)
+    assert operator._match(*given, operator.DEFAULT_WEIGHTS, k=2, best_first=True, score=True).count() == 12 * 2 * 2 + 12 * 2
