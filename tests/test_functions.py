@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from routeforge.functions.casts import all_plain, read_valid, strict_cast
 from routeforge.functions.keys import leading_int, mode_from_file, norm_route_id
 from routeforge.functions.text import WHITE_SPACE, clean, fold_term, normalize_search_text, segment_cjk, strip_all
 
@@ -47,6 +48,8 @@ def test_mode_from_file(spark):
     assert one(spark, mode_from_file, "ROUTE_PTRAM.xml") == "peak_tram"
     assert one(spark, mode_from_file, "batch-1/stop_gmb.XML") == "gmb"
     assert one(spark, mode_from_file, "COMPANY.xml") is None
+    assert one(spark, mode_from_file, "a_b\\FARE_x_y.z.xml") == "x_y.z"
+    assert one(spark, mode_from_file, "a.b_c") is None
 
 
 def test_stripping_several_columns_equals_plain_stripping(spark):
@@ -55,3 +58,15 @@ def test_stripping_several_columns_equals_plain_stripping(spark):
     df = spark.createDataFrame(rows, "a string, b string, c string")
     got = [r[0] for r in df.select(strip_all(["a", "b", "c"])).collect()]
     assert got == [[t and t.strip() for t in row] for row in rows]
+
+
+def test_values_that_pass_the_quick_check_read_as_their_type(spark):
+    texts = [
+        "", "1", "+2", "1.5", "1.", ".", " 4", "5\u3000", "\x016", "2147483648", "999999999", "1e3", "1d", "NaN", "1\n", "é", None,
+        "2026-01-31", "2026-02-30", "2026-04-31", "2026-01-02T24:00:00", "2026-01-02T03:04:05", "2026-01-02T03:04:05.5Z ",
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    for kind in ("int", "double", "timestamp"):
+        found = df.select("v", all_plain({"v": kind}, ["v"]).alias("plain"), strict_cast("v", kind).alias("strict"), read_valid("v", kind).alias("read")).collect()
+        assert any(r.plain for r in found) and all(r.strict is not None for r in found if r.plain)
+        assert all(r.read == r.strict for r in found if r.strict is not None)
